@@ -7,6 +7,8 @@ one partial row per task, never as one oversized group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,15 @@ def player_cohort_flags(games: DataFrame, cohort: PlayerCohort = PlayerCohort())
 
 
 def build_player_games(games: DataFrame, cohort: PlayerCohort = PlayerCohort(),
-                       key: str | None = "game_seq") -> DataFrame:
-    """Per-game table of the player cohort with bucketed ratings (flag, then drop)."""
+                       keep: Sequence[str] = ("game_seq",)) -> DataFrame:
+    """Per-game table of the player cohort with bucketed ratings (flag, then drop).
+
+    Columns in ``keep`` that ``games`` has are carried in front.
+    """
     kept = apply_cohort(with_buckets(games), cohort.predicates(), drop=True)
     cols = ["ID", "MarkAsDeleted", "White", "Black", "Result", "WhiteEloRange",
             "BlackEloRange", "WhiteRatingDiff", "BlackRatingDiff"]
-    return kept.select(*([key] if key and key in kept.columns else []), *cols)
+    return kept.select(*[c for c in keep if c in kept.columns], *cols)
 
 
 def _side(color: str) -> Column:
@@ -54,13 +59,14 @@ def side_view(player_games: DataFrame, color: str) -> DataFrame:
     )
 
 
-def appearances(player_games: DataFrame, key: str | None = "game_seq") -> DataFrame:
+def appearances(player_games: DataFrame, keep: Sequence[str] = ("game_seq",)) -> DataFrame:
     """Two rows per game (White's, then Black's), duplicates kept.
 
     This is the UNION ALL of the two side views done as one generator over a
-    single scan, so the input is read once.
+    single scan, so the input is read once. Columns in ``keep`` that the input
+    has are carried in front.
     """
-    keys = [key] if key and key in player_games.columns else []
+    keys = [c for c in keep if c in player_games.columns]
     return player_games.select(*keys, F.inline(F.array(_side("White"), _side("Black"))))
 
 

@@ -8,6 +8,7 @@ is then recorded as the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,8 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def input_key(path: str) -> str:
+    """Short stable name for an input location, to keep state of different inputs apart."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
