@@ -12,7 +12,7 @@ from pawnstorm.plans.player_job import run_player_job
 from pawnstorm.plans.timing_job import run_timing_job
 from pawnstorm.plans.workspace import input_key, output_dir, table_path
 from pawnstorm.sources.pgn import read_pgn_games
-from pawnstorm.sources.tables import with_row_identity
+from pawnstorm.sources.tables import read_csv, with_row_identity, write_csv
 
 SUMMARY = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 
@@ -43,12 +43,10 @@ def run_monthly_batch(spark: SparkSession, pgn_games_path: str, out_dir: str) ->
     run_cluster_job(spark, with_row_identity(moves), out_dir)
 
     reports = run_player_job(spark, records, out_dir)
-    reports.win_rates.write.mode("overwrite").option("header", True).csv(f"{out_dir}/win_rates")
-    reports.rating_progress.write.mode("overwrite").option("header", True).csv(f"{out_dir}/rating_progress")
-    win_rates = spark.read.schema(schemas.WIN_RATES).option("header", True).csv(f"{out_dir}/win_rates")
-    progress = spark.read.schema(schemas.RATING_PROGRESS).option("header", True).csv(
-        f"{out_dir}/rating_progress"
-    )
+    write_csv(reports.win_rates, f"{out_dir}/win_rates")
+    write_csv(reports.rating_progress, f"{out_dir}/rating_progress")
+    win_rates = read_csv(spark, f"{out_dir}/win_rates", schemas.WIN_RATES)
+    progress = read_csv(spark, f"{out_dir}/rating_progress", schemas.RATING_PROGRESS)
 
     counts = [
         ("moves", moves.count()),

@@ -16,13 +16,26 @@ from pawnstorm import schemas
 # File names a result folder's data files match; markers and checksums do not.
 PART_FILE_GLOB = "*part*.csv"
 
+# Spark writes an empty string as "" and NULL as an empty field. Reading with a
+# null marker that never occurs in the data (the NUL character) keeps the two
+# apart, so '' reads back as '' and NULL as NULL.
+NULL_MARKER = "\u0000"
+
+
+def _typed_reader(spark: SparkSession, schema: StructType):
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("nullValue", NULL_MARKER)
+    )
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a headed CSV table, with ``schema`` or, if none is given, inferred types."""
-    reader = spark.read.option("header", True)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return _typed_reader(spark, schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -37,13 +50,7 @@ def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> Dat
     markers, checksums and other files are skipped, and an empty part adds no
     rows. A folder without part files gives an empty table with ``schema``.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("pathGlobFilter", PART_FILE_GLOB)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    return _typed_reader(spark, schema).option("pathGlobFilter", PART_FILE_GLOB).csv(path)
 
 
 def read_moves(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Every job with a reference SQL statement returns exactly what the SQL returns."""
+"""Every job with a DuckDB statement of its result returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
 import pytest
 
 from pawnstorm.plans import cluster_job, incremental, monthly, move_job, player_job, timing_job
-from pawnstorm.plans import reference_sql as S
+from pawnstorm.plans import duckdb_sql as S
 from pawnstorm.streaming import jobs as streaming
 from tests.conftest import assert_same_rows
 
@@ -60,7 +60,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, duck, sf001):
+def test_matches_sql(name, spark, duck, sf001):
     job, sql = CASES[name]
     actual = job(spark, sf001).toPandas()
     expected = duck.execute(sql).fetchdf()
