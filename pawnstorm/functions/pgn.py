@@ -29,13 +29,31 @@ def tag_pattern(name: str) -> str:
     return r'(?m)^\[' + re.escape(name) + r' "([^"\r\n]*)"\]'
 
 
+def tag_region(pgn: Column | str) -> Column:
+    """The part of a record that holds all its tag lines.
+
+    Tag lines precede the movetext, which is most of a record's text, so the
+    tag patterns only need to search the text before the first line starting
+    with '1.'. A record with a line starting with '[' after that point (a tag
+    written after the moves, or a wrapped movetext line) is searched whole, so
+    the first occurrence of every tag is still found.
+    """
+    pgn = _col(pgn)
+    head = F.substring_index(pgn, "\n1.", 1)
+    tags_after = F.position(F.lit("\n["), pgn, F.length(head) + F.lit(1)) > F.lit(0)
+    return F.when(tags_after, pgn).otherwise(head)
+
+
 def has_tag(pgn: Column | str, name: str) -> Column:
-    """True when the record carries the tag ``name``."""
+    """True when the record (or its tag region) carries the tag ``name``."""
     return _col(pgn).rlike(tag_pattern(name))
 
 
 def tag_value(pgn: Column | str, name: str, missing: str | None = "") -> Column:
-    """Value of the first ``[name "..."]`` line, or ``missing`` when absent."""
+    """Value of the first ``[name "..."]`` line, or ``missing`` when absent.
+
+    ``pgn`` is a whole record or its ``tag_region``.
+    """
     pgn = _col(pgn)
     value = F.regexp_extract(pgn, tag_pattern(name), 1)
     if missing == "":

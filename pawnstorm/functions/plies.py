@@ -15,6 +15,10 @@ PLY_PATTERN = (
     r"[0-9]+\.+\s\S+\s\{\s\[%eval -?[0-9]+(?:\.[0-9]+)?\]\s\[%clk [0-9]+:[0-9]+:[0-9]+\]\s\}"
 )
 
+# The characters the pattern's \s matches: tab, line feed, vertical tab,
+# form feed and carriage return (the space itself needs no mapping).
+WHITESPACE = "\t\n\x0b\x0c\r"
+
 # Cheap substring every annotated ply contains; tested before the regex.
 EVAL_MARKER = "[%eval "
 CLOCK_MARKER = "[%clk "
@@ -54,29 +58,35 @@ def clock_seconds(h: Column, m: Column, s: Column) -> Column:
     return total.try_cast("int")
 
 
-def decode_ply(text: Column, index: Column) -> Column:
-    """Struct of one matched ply text and its 1-based position in the game.
+def ply_tokens(text: Column) -> Column:
+    """The eight tokens of one matched ply text.
 
     A matched text splits on single white-space characters into exactly eight
     tokens: ``<n><dots>``, move, ``{``, ``[%eval``, ``<E>]``, ``[%clk``,
-    ``<H:M:S>]`` and ``}``.
+    ``<H:M:S>]`` and ``}``. White space is first mapped to plain spaces so the
+    split is on one literal character, not a pattern compiled per ply.
     """
-    tok = F.split(text, r"\s")
+    return F.split(F.translate(text, WHITESPACE, " " * len(WHITESPACE)), " ")
+
+
+def decode_ply(tok: Column, index: Column) -> Column:
+    """Struct of one ply, from its tokens (``ply_tokens``) and 1-based position."""
     number_dots = tok.getItem(0)
-    number = F.substring_index(number_dots, ".", 1)
-    black = number_dots.endswith("..")
-    eval_text = F.substring_index(tok.getItem(4), "]", 1)
-    clock = F.split(F.substring_index(tok.getItem(6), "]", 1), ":")
+    clock = tok.getItem(6)
+    hours = F.substring_index(clock, ":", 1)
+    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1)
+    seconds = F.substring_index(F.substring_index(clock, ":", -1), "]", 1)
     return F.struct(
         index.alias("ply_index"),
-        number.try_cast("int").alias("MoveNumber"),
-        F.when(black, F.lit("Black")).otherwise(F.lit("White")).alias("MoveColor"),
+        F.substring_index(number_dots, ".", 1).try_cast("int").alias("MoveNumber"),
+        F.when(number_dots.endswith(".."), F.lit("Black")).otherwise(F.lit("White")).alias("MoveColor"),
         tok.getItem(1).alias("Move"),
-        eval_text.cast("double").alias("Centipawns"),
-        clock_seconds(clock.getItem(0), clock.getItem(1), clock.getItem(2)).alias("TimePressure"),
+        F.substring_index(tok.getItem(4), "]", 1).cast("double").alias("Centipawns"),
+        clock_seconds(hours, minutes, seconds).alias("TimePressure"),
     )
 
 
 def annotated_plies(movetext: Column | str) -> Column:
     """Array of decoded annotated plies in movetext order (see ``decode_ply``)."""
-    return F.transform(ply_matches(movetext), lambda m, i: decode_ply(m, i + 1))
+    tokens = F.transform(ply_matches(movetext), ply_tokens)
+    return F.transform(tokens, lambda t, i: decode_ply(t, i + 1))

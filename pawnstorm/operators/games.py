@@ -16,6 +16,18 @@ GAME_COLUMNS = [
 ]
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once before later filters run.
+
+    The optimizer pushes a filter below the projection that computes the
+    columns it tests and substitutes their expressions, so a cohort filter
+    would run each tag pattern again. Emitting the row through a one-element
+    generator makes the columns plain generator outputs that a filter can
+    only read; the plan stays one narrow stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def extract_games(records: DataFrame, keep: Sequence[str] = ("game_seq",),
                   drop_without_movetext: bool = True) -> DataFrame:
     """Build the typed games table from a DataFrame with a ``pgn`` column.
@@ -27,21 +39,23 @@ def extract_games(records: DataFrame, keep: Sequence[str] = ("game_seq",),
     gives no row unless ``drop_without_movetext`` is false. Columns listed in
     ``keep`` (when present) are carried through in front.
     """
-    pgn = F.col("pgn")
     carried = [c for c in keep if c in records.columns]
-    games = records.select(
+    located = records.select(*carried, "pgn", P.tag_region("pgn").alias("_tags"))
+    tags = F.col("_tags")
+    parsed = located.select(
         *carried,
-        P.game_id(P.tag_value(pgn, "Site")).alias("ID"),
-        P.tag_value(pgn, "White").alias("White"),
-        P.tag_value(pgn, "Black").alias("Black"),
-        P.tag_value(pgn, "Result").alias("Result"),
-        P.parse_int(P.tag_value(pgn, "WhiteElo")).alias("WhiteElo"),
-        P.parse_int(P.tag_value(pgn, "BlackElo")).alias("BlackElo"),
-        F.coalesce(P.parse_int(P.tag_value(pgn, "WhiteRatingDiff")), F.lit(0)).alias("WhiteRatingDiff"),
-        F.coalesce(P.parse_int(P.tag_value(pgn, "BlackRatingDiff")), F.lit(0)).alias("BlackRatingDiff"),
-        P.tag_value(pgn, "TimeControl").alias("TimeControl"),
-        P.movetext(pgn).alias("Movetext"),
+        P.game_id(P.tag_value(tags, "Site")).alias("ID"),
+        P.tag_value(tags, "White").alias("White"),
+        P.tag_value(tags, "Black").alias("Black"),
+        P.tag_value(tags, "Result").alias("Result"),
+        P.parse_int(P.tag_value(tags, "WhiteElo")).alias("WhiteElo"),
+        P.parse_int(P.tag_value(tags, "BlackElo")).alias("BlackElo"),
+        F.coalesce(P.parse_int(P.tag_value(tags, "WhiteRatingDiff")), F.lit(0)).alias("WhiteRatingDiff"),
+        F.coalesce(P.parse_int(P.tag_value(tags, "BlackRatingDiff")), F.lit(0)).alias("BlackRatingDiff"),
+        P.tag_value(tags, "TimeControl").alias("TimeControl"),
+        P.movetext("pgn").alias("Movetext"),
     )
+    games = materialise(parsed)
     if drop_without_movetext:
         games = games.filter(F.col("Movetext").isNotNull())
     return games
@@ -54,16 +68,17 @@ QUARANTINE_REASONS = ("no_movetext", "no_site", "bad_rating", "bad_time_control"
 def record_problems(pgn: str = "pgn") -> F.Column:
     """Array of the reasons a raw record cannot be parsed cleanly (empty if none)."""
     text = F.col(pgn)
-    white = P.parse_int(P.tag_value(text, "WhiteElo"))
-    black = P.parse_int(P.tag_value(text, "BlackElo"))
-    tc = P.tag_value(text, "TimeControl")
+    tags = P.tag_region(text)
+    white = P.parse_int(P.tag_value(tags, "WhiteElo"))
+    black = P.parse_int(P.tag_value(tags, "BlackElo"))
+    tc = P.tag_value(tags, "TimeControl")
     checks = [
         ("no_movetext", P.movetext(text).isNull()),
-        ("no_site", ~P.has_tag(text, "Site")),
+        ("no_site", ~P.has_tag(tags, "Site")),
         ("bad_rating", white.isNull() | black.isNull()),
         (
             "bad_time_control",
-            ~P.has_tag(text, "TimeControl") | ~((tc == "-") | tc.rlike(TIME_CONTROL_PATTERN)),
+            ~P.has_tag(tags, "TimeControl") | ~((tc == "-") | tc.rlike(TIME_CONTROL_PATTERN)),
         ),
     ]
     return F.filter(

@@ -15,7 +15,7 @@ from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_rows
 from pawnstorm.plans.workspace import output_dir, table_path
-from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, with_row_identity, write_csv
+from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
 
 ROW_KEY = ("_row_file", "_row_index")
 SAMPLE_FRACTION = 0.001
@@ -89,7 +89,7 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_moves(spark: SparkSession, folder: str) -> DataFrame:
-    return with_row_identity(_moves(spark, folder))
+    return read_moves(spark, table_path(folder, "moves"), row_identity=True)
 
 
 def scaled_features(spark: SparkSession, folder: str) -> DataFrame:

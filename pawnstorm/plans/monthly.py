@@ -12,7 +12,7 @@ from pawnstorm.plans.player_job import run_player_job
 from pawnstorm.plans.timing_job import run_timing_job
 from pawnstorm.plans.workspace import input_key, output_dir, table_path
 from pawnstorm.sources.pgn import read_pgn_games
-from pawnstorm.sources.tables import read_csv, with_row_identity, write_csv
+from pawnstorm.sources.tables import read_csv, read_moves, write_csv
 
 SUMMARY = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 
@@ -37,10 +37,10 @@ def run_monthly_batch(spark: SparkSession, pgn_games_path: str, out_dir: str) ->
     records = read_pgn_games(spark, pgn_games_path)
     moves_out = f"{out_dir}/moves"
     moves_from_records(records).write.mode("overwrite").parquet(moves_out)
-    moves = spark.read.schema(schemas.MOVES).parquet(moves_out)
+    moves = read_moves(spark, moves_out)
 
     stats = run_timing_job(spark, moves, f"{out_dir}/thinking_time_stats")
-    run_cluster_job(spark, with_row_identity(moves), out_dir)
+    run_cluster_job(spark, read_moves(spark, moves_out, row_identity=True), out_dir)
 
     reports = run_player_job(spark, records, out_dir)
     write_csv(reports.win_rates, f"{out_dir}/win_rates")

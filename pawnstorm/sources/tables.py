@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawnstorm import schemas
+from pawnstorm.sources.pgn import spread
 
 # File names a result folder's data files match; markers and checksums do not.
 PART_FILE_GLOB = "*part*.csv"
@@ -53,9 +54,16 @@ def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> Dat
     return _typed_reader(spark, schema).option("pathGlobFilter", PART_FILE_GLOB).csv(path)
 
 
-def read_moves(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the per-move table (Parquet) with its declared schema."""
-    return spark.read.schema(schemas.MOVES).parquet(path)
+def read_moves(spark: SparkSession, path: str, row_identity: bool = False) -> DataFrame:
+    """Scan the per-move table (Parquet) with its declared schema.
+
+    With ``row_identity`` the rows carry ``_row_file`` and ``_row_index``
+    (see ``with_row_identity``), taken at the scan.
+    """
+    df = spark.read.schema(schemas.MOVES).parquet(path)
+    if row_identity:
+        df = with_row_identity(df)
+    return spread(df)
 
 
 def read_moves_csv(spark: SparkSession, path: str) -> DataFrame:

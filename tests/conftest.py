@@ -42,12 +42,23 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duckdb_over(sf001)
     yield con
     con.close()
 

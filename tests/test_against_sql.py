@@ -7,7 +7,7 @@ import pytest
 from pawnstorm.plans import cluster_job, incremental, monthly, move_job, player_job, timing_job
 from pawnstorm.plans import duckdb_sql as S
 from pawnstorm.streaming import jobs as streaming
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duckdb_over, odd_dir
 
 CASES = {
     "frame_pgn_lines": (move_job.frame_pgn_lines_report, S.FRAME_PGN_LINES_SQL),
@@ -65,3 +65,18 @@ def test_matches_sql(name, spark, duck, sf001):
     actual = job(spark, sf001).toPandas()
     expected = duck.execute(sql).fetchdf()
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    con = duckdb_over(odd_dir())
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(name, spark, odd_duck):
+    job, sql = CASES[name]
+    actual = job(spark, odd_dir()).toPandas()
+    expected = odd_duck.execute(sql).fetchdf()
+    assert_same_rows(actual, expected)
