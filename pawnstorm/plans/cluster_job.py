@@ -15,6 +15,7 @@ from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_rows
 from pawnstorm.plans.workspace import output_dir, table_path
+from pawnstorm.sources.pgn import spread
 from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
 
 ROW_KEY = ("_row_file", "_row_index")
@@ -59,8 +60,8 @@ def fit_move_clustering(moves: DataFrame, features: Sequence[str] = C.FEATURES,
     with_derived = C.with_features(moves, derived)
     ranges = C.feature_ranges(with_derived, features)
     prepared = C.scale_features(with_derived, features, ranges)
-    model = C.fit_clusters(prepared.select(*["scaled_" + f for f in features]),
-                           ["scaled_" + f for f in features], k=k, seed=seed, max_iter=max_iter)
+    points = spread(prepared.select(*["scaled_" + f for f in features]))
+    model = C.fit_clusters(points, ["scaled_" + f for f in features], k=k, seed=seed, max_iter=max_iter)
     return MoveClustering(model=model, ranges=ranges, features=tuple(features))
 
 

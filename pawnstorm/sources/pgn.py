@@ -21,24 +21,26 @@ from pawnstorm import schemas
 EVENT_PREFIX = '[Event "'
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that has fewer partitions than the session has cores.
-
-    A Parquet file is split only at row-group boundaries, so a small feed of
-    one row group is read by one task, and parsing it would use one core.
-    Such a scan is redistributed round-robin over the default parallelism
-    (a shuffle of a few megabytes). A large input already has at least one
-    partition per core and is returned unchanged, with no shuffle.
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Spread a batch input that has fewer partitions than the session has cores.
+
+    A Parquet file is split only at row-group boundaries, so a small file of
+    one row group is read by one task, and CPU-heavy work on it (parsing
+    text, fitting k-means) would use one core. Such an input is redistributed
+    over the default parallelism: hashed on ``by`` when given (a unique key
+    spreads evenly and needs no sort), else round-robin. A large input
+    already has at least one partition per core and is returned unchanged,
+    with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *by) if by else df.repartition(cores)
 
 
 def read_pgn_games(spark: SparkSession, path: str) -> DataFrame:
     """Scan a game feed stored as Parquet with its declared schema."""
-    return spread(spark.read.schema(schemas.PGN_GAMES).parquet(path))
+    return spread(spark.read.schema(schemas.PGN_GAMES).parquet(path), "game_seq")
 
 
 def read_pgn_lines(spark: SparkSession, path: str) -> DataFrame:

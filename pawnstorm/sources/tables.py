@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawnstorm import schemas
-from pawnstorm.sources.pgn import spread
 
 # File names a result folder's data files match; markers and checksums do not.
 PART_FILE_GLOB = "*part*.csv"
@@ -61,9 +60,7 @@ def read_moves(spark: SparkSession, path: str, row_identity: bool = False) -> Da
     (see ``with_row_identity``), taken at the scan.
     """
     df = spark.read.schema(schemas.MOVES).parquet(path)
-    if row_identity:
-        df = with_row_identity(df)
-    return spread(df)
+    return with_row_identity(df) if row_identity else df
 
 
 def read_moves_csv(spark: SparkSession, path: str) -> DataFrame:
