@@ -70,3 +70,39 @@ def thinking_time_series(stats: DataFrame, starting_time: int = 900, max_move: i
         for stat in ("Average", "10th", "90th", "StdDev"):
             cols.append(F.col(f"{color}_{stat}").alias(f"{color}{stat}"))
     return pivoted.select(*cols)
+
+
+# Lower bounds, in seconds, of the thinking-time bands of ``gain_by_thinking_time``;
+# a band runs to the next bound, the last one is open, and the first catches negatives.
+THINKING_BANDS = (0, 5, 10, 30, 60, 120, 300)
+
+
+def thinking_band(thinking: str = "ThinkingTime", bounds: Sequence[int] = THINKING_BANDS) -> Column:
+    """Lower bound of the thinking-time band holding each move (negatives in the first)."""
+    t = F.col(thinking)
+    band = F.lit(bounds[0])
+    for b in bounds[1:]:
+        band = F.when(t >= F.lit(b), F.lit(b)).otherwise(band)
+    return band.cast("int")
+
+
+def mover_gain(gain: str = "CentipawnsGain", color: str = "MoveColor") -> Column:
+    """Evaluation change from the mover's side: White's view as stored, negated for Black."""
+    g = F.col(gain).cast("double")
+    return F.when(F.col(color) == F.lit("Black"), -g).otherwise(g)
+
+
+def gain_by_thinking_time(moves: DataFrame, bounds: Sequence[int] = THINKING_BANDS,
+                          loss: float = 1.0) -> DataFrame:
+    """How the evaluation changes with the time a move took, per band and colour.
+
+    Per (band, MoveColor): moves, the mean evaluation change from the mover's side,
+    and the share of moves that lose at least ``loss`` pawns. One hash aggregation
+    with partial aggregation, so its cost grows with the rows, not the groups.
+    """
+    g = mover_gain()
+    return moves.groupBy(thinking_band(bounds=bounds).alias("ThinkingBand"), "MoveColor").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.avg(g).alias("AverageMoverGain"),
+        F.avg(F.when(g <= F.lit(-loss), F.lit(1.0)).otherwise(F.lit(0.0))).alias("LossShare"),
+    )

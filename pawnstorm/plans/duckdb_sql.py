@@ -449,3 +449,17 @@ UNION ALL SELECT 'thinking_time_stats', (SELECT count(*) FROM stats)
 UNION ALL SELECT 'win_rates', (SELECT count(*) FROM rates)
 UNION ALL SELECT 'player_stats', (SELECT count(*) FROM player_stats)
 UNION ALL SELECT 'rating_progress', (SELECT count(*) FROM progress)"""
+
+GAIN_BY_THINKING_TIME_SQL = """
+WITH m AS (
+  SELECT MoveColor,
+         CASE WHEN ThinkingTime >= 300 THEN 300 WHEN ThinkingTime >= 120 THEN 120
+              WHEN ThinkingTime >= 60 THEN 60 WHEN ThinkingTime >= 30 THEN 30
+              WHEN ThinkingTime >= 10 THEN 10 WHEN ThinkingTime >= 5 THEN 5 ELSE 0 END AS ThinkingBand,
+         CASE WHEN MoveColor = 'Black' THEN -CAST(CentipawnsGain AS DOUBLE)
+              ELSE CAST(CentipawnsGain AS DOUBLE) END AS g
+  FROM moves
+)
+SELECT CAST(ThinkingBand AS INTEGER) AS ThinkingBand, MoveColor, count(*) AS moves,
+       avg(g) AS AverageMoverGain, avg(CASE WHEN g <= -1.0 THEN 1.0 ELSE 0.0 END) AS LossShare
+FROM m GROUP BY ThinkingBand, MoveColor"""

@@ -63,3 +63,8 @@ def thinking_time_by_elo_band(spark: SparkSession, folder: str) -> DataFrame:
 def thinking_time_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """White and Black series per move number for 900-second games."""
     return TT.thinking_time_series(TT.thinking_time_stats(_moves(spark, folder)))
+
+
+def gain_by_thinking_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation change from the mover's side per thinking-time band and colour."""
+    return TT.gain_by_thinking_time(_moves(spark, folder))
