@@ -91,8 +91,12 @@ def frame_pgn_lines(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:
         start_no.alias("start_no"),
     )
 
-    # Latest start before each bucket, from per-bucket summaries.
-    summaries = numbered.groupBy("source_file", "bucket").agg(F.max("start_no").alias("last_start"))
+    # Latest start before each bucket, from per-bucket summaries. Only start
+    # lines matter here, and the prefix test is pushed down to the scan.
+    starts = lines.filter(F.col("value").startswith(EVENT_PREFIX)).select(
+        "source_file", F.floor(F.col("line_no") / F.lit(bucket_lines)).alias("bucket"), "line_no"
+    )
+    summaries = starts.groupBy("source_file", "bucket").agg(F.max("line_no").alias("last_start"))
     earlier = Window.partitionBy("source_file").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
