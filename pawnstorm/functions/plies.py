@@ -58,6 +58,11 @@ def clock_seconds(h: Column, m: Column, s: Column) -> Column:
     return total.try_cast("int")
 
 
+def eval_score(text: Column) -> Column:
+    """A signed evaluation such as '-0.5' as a double (narrow to float only at the end)."""
+    return text.cast("double")
+
+
 def ply_tokens(text: Column) -> Column:
     """The eight tokens of one matched ply text.
 
@@ -81,7 +86,7 @@ def decode_ply(tok: Column, index: Column) -> Column:
         F.substring_index(number_dots, ".", 1).try_cast("int").alias("MoveNumber"),
         F.when(number_dots.endswith(".."), F.lit("Black")).otherwise(F.lit("White")).alias("MoveColor"),
         tok.getItem(1).alias("Move"),
-        F.substring_index(tok.getItem(4), "]", 1).cast("double").alias("Centipawns"),
+        eval_score(F.substring_index(tok.getItem(4), "]", 1)).alias("Centipawns"),
         clock_seconds(hours, minutes, seconds).alias("TimePressure"),
     )
 

@@ -32,6 +32,11 @@ def increment(tc: Column | str) -> Column:
     return F.regexp_extract(_col(tc), TIME_CONTROL_PATTERN, 2).try_cast("int")
 
 
+def time_control(tc: Column | str) -> Column:
+    """Struct of ``StartingTime`` and ``Increment`` parsed from 'base+increment' seconds."""
+    return F.struct(starting_time(tc).alias("StartingTime"), increment(tc).alias("Increment"))
+
+
 def speed_class(base: Column | str) -> Column:
     """'Rapid' for 600 or 900, 'Classical' for 1800, '' for any other base, NULL for NULL."""
     base = _col(base)

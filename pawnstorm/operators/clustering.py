@@ -64,12 +64,19 @@ def scale_features(df: DataFrame, cols: Sequence[str] = FEATURES,
     return df
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES,
+                      output: str = "features") -> DataFrame:
+    """Pack ``cols`` into one ML vector column; a NULL feature is an error."""
+    return VectorAssembler(inputCols=list(cols), outputCol=output).transform(df)
+
+
 def fit_clusters(df: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 1,
                  max_iter: int = 20) -> PipelineModel:
     """Fit vector assembly and k-means (Euclidean, k-means|| start) on ``cols``.
 
     A NULL feature is an error, as in MLlib. Fewer than ``k`` distinct points
-    give fewer centres.
+    give fewer centres. The fitted model assembles the vector itself, so it
+    applies to any frame with ``cols``.
     """
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",

@@ -30,10 +30,13 @@ PLY_COLUMNS = ["ply_index", "MoveNumber", "MoveColor", "Move", "Centipawns", "Ti
 
 def with_time_control(games: DataFrame) -> DataFrame:
     """Add ``StartingTime``, ``Increment`` and ``Type`` parsed from ``TimeControl``."""
-    base = T.starting_time("TimeControl")
-    return games.withColumn("StartingTime", base).withColumn(
-        "Increment", T.increment("TimeControl")
-    ).withColumn("Type", T.speed_class("StartingTime"))
+    parsed = games.withColumn("_tc", T.time_control("TimeControl"))
+    return parsed.select(
+        *[c for c in games.columns if c not in ("StartingTime", "Increment", "Type")],
+        F.col("_tc.StartingTime").alias("StartingTime"),
+        F.col("_tc.Increment").alias("Increment"),
+        T.speed_class(F.col("_tc.StartingTime")).alias("Type"),
+    )
 
 
 def annotated_ply_rows(games: DataFrame, key: str = "game_seq") -> DataFrame:
