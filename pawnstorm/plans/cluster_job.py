@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pawnstorm import schemas
 from pawnstorm.operators import clustering as C
@@ -15,6 +17,7 @@ from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_rows
 from pawnstorm.plans.workspace import output_dir, table_path
+from pawnstorm.sinks import exists, mark
 from pawnstorm.sources.pgn import spread
 from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
 
@@ -65,16 +68,65 @@ def fit_move_clustering(moves: DataFrame, features: Sequence[str] = C.FEATURES,
     return MoveClustering(model=model, ranges=ranges, features=tuple(features))
 
 
+RANGES = StructType([
+    StructField("feature", StringType(), False),
+    StructField("lo", DoubleType(), True),
+    StructField("hi", DoubleType(), True),
+])
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Hash of the names, sizes and modification times of the files ``df`` reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        entries.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(entries).encode()).hexdigest()[:16]
+
+
+def stored_clustering(spark: SparkSession, moves: DataFrame, store: str,
+                      features: Sequence[str] = C.FEATURES,
+                      derived: Mapping[str, Column] | None = None, k: int = 10,
+                      seed: int = 1, max_iter: int = 20) -> MoveClustering:
+    """The clustering of ``moves``, fitted once per input and settings and then reused.
+
+    The fitted pipeline and the feature ranges are saved under ``store`` in a
+    folder named by the input files' fingerprint and the settings, so every
+    report over the same moves table (centres, points, sizes, members,
+    unscaled centres) describes the same fit, and a report after the first
+    reads the saved model instead of fitting again. A changed input file gives
+    a new fingerprint and a new fit. ``derived`` features are told apart by name.
+    """
+    settings = f"{input_fingerprint(spark, moves)}|{list(features)}|{sorted(derived or {})}|{k}|{seed}|{max_iter}"
+    folder = f"{store.rstrip('/')}/{hashlib.sha1(settings.encode()).hexdigest()[:16]}"
+    if exists(spark, folder + "/_FIT_COMPLETE"):
+        model = PipelineModel.load(folder + "/model")
+        rows = spark.read.schema(RANGES).parquet(folder + "/ranges").collect()
+        ranges = {r.feature: (r.lo, r.hi) for r in rows}
+        return MoveClustering(model=model, ranges=ranges, features=tuple(features))
+    fit = fit_move_clustering(moves, features, derived, k, seed, max_iter)
+    fit.model.write().overwrite().save(folder + "/model")
+    ranges = [(f, None if lo is None else float(lo), None if hi is None else float(hi))
+              for f, (lo, hi) in fit.ranges.items()]
+    spark.createDataFrame(ranges, RANGES).coalesce(1).write.mode("overwrite").parquet(folder + "/ranges")
+    mark(spark, folder + "/_FIT_COMPLETE")
+    return fit
+
+
 def run_cluster_job(spark: SparkSession, moves: DataFrame, out_dir: str,
                     fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED,
-                    sample_key: Sequence[str] = ROW_KEY) -> DataFrame:
+                    sample_key: Sequence[str] = ROW_KEY, store: str | None = None) -> DataFrame:
     """Fit the clustering, write its centres and a seeded sample of labelled points.
 
     The sample is drawn before scoring, so only the kept rows are labelled.
-    Both outputs are headed CSV folders that a rerun replaces. Returns the
-    centres read back from the written folder.
+    Both outputs are headed CSV folders that a rerun replaces. With ``store``
+    the fit is shared with other reports over the same input
+    (``stored_clustering``). Returns the centres read back from the written folder.
     """
-    fit = fit_move_clustering(moves)
+    fit = stored_clustering(spark, moves, store) if store else fit_move_clustering(moves)
     centers_out = f"{out_dir}/cluster_centers"
     write_csv(fit.centers(spark), centers_out)
     kept = sample_rows(moves, fraction, seed, key=list(sample_key))
@@ -93,6 +145,13 @@ def _keyed_moves(spark: SparkSession, folder: str) -> DataFrame:
     return read_moves(spark, table_path(folder, "moves"), row_identity=True)
 
 
+def _fit(spark: SparkSession, folder: str, features: Sequence[str] = C.FEATURES,
+         derived: Mapping[str, Column] | None = None) -> MoveClustering:
+    """The folder's shared clustering fit (see ``stored_clustering``)."""
+    return stored_clustering(spark, _moves(spark, folder), output_dir(spark, "clustering_fits"),
+                             features, derived)
+
+
 def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every move's rating, evaluation and thinking time, min-max scaled."""
     scaled = C.scale_features(_moves(spark, folder))
@@ -103,13 +162,13 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def move_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Whole clustering job; writes centres and the point sample, returns centres."""
-    return run_cluster_job(spark, _keyed_moves(spark, folder), output_dir(spark, "move_clustering"))
+    return run_cluster_job(spark, _keyed_moves(spark, folder), output_dir(spark, "move_clustering"),
+                           store=output_dir(spark, "clustering_fits"))
 
 
 def cluster_move_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every move's scaled features and nearest-centre label."""
-    moves = _moves(spark, folder)
-    return fit_move_clustering(moves).points(moves)
+    return _fit(spark, folder).points(_moves(spark, folder))
 
 
 def cluster_members(spark: SparkSession, folder: str, cluster: int = 0,
@@ -120,28 +179,26 @@ def cluster_members(spark: SparkSession, folder: str, cluster: int = 0,
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Number of moves per cluster of the fit."""
-    moves = _moves(spark, folder)
-    fit = fit_move_clustering(moves)
-    return C.cluster_sizes(fit.assign(moves), fit.centers(spark))
+    fit = _fit(spark, folder)
+    return C.cluster_sizes(fit.assign(_moves(spark, folder)), fit.centers(spark))
 
 
 def cluster_centers_unscaled(spark: SparkSession, folder: str) -> DataFrame:
     """Centres translated back into ratings, pawns and seconds."""
-    fit = fit_move_clustering(_moves(spark, folder))
+    fit = _fit(spark, folder)
     return C.unscale_centers(fit.centers(spark), fit.ranges, fit.features)
 
 
 def cluster_moves_by_mover_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The clustering with the mover's own rating as the first feature."""
     features = ("MoverElo", "Centipawns", "ThinkingTime")
-    fit = fit_move_clustering(_moves(spark, folder), features, derived={"MoverElo": C.mover_elo()})
-    return fit.centers(spark)
+    return _fit(spark, folder, features, derived={"MoverElo": C.mover_elo()}).centers(spark)
 
 
 def cluster_points_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded 0.1% sample of labelled scaled points, written as headed CSV."""
     moves = _keyed_moves(spark, folder)
-    fit = fit_move_clustering(moves)
+    fit = _fit(spark, folder)
     kept = sample_rows(moves, SAMPLE_FRACTION, SAMPLE_SEED, key=list(ROW_KEY))
     out = output_dir(spark, "cluster_points_sample", "points")
     write_csv(fit.points(kept), out)
@@ -150,8 +207,7 @@ def cluster_points_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_chart_views(spark: SparkSession, folder: str) -> DataFrame:
     """Each centre projected onto the three feature pairs of the charts."""
-    fit = fit_move_clustering(_moves(spark, folder))
-    return C.feature_pairs(fit.centers(spark))
+    return C.feature_pairs(_fit(spark, folder).centers(spark))
 
 
 def sample_moves(spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION,

@@ -46,12 +46,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
     target, fs = _hadoop_path(spark, path)
     return bool(fs.exists(target))
 
 
-def _mark(spark: SparkSession, path: str) -> None:
+def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (a metadata write, no Spark job)."""
     target, fs = _hadoop_path(spark, path)
     fs.create(target, True).close()
@@ -60,7 +61,7 @@ def _mark(spark: SparkSession, path: str) -> None:
 def _batch_state(spark: SparkSession, log_path: str, batch_id: str) -> str | None:
     """'committed', 'prepared' or None for a batch of a table's log."""
     for state in ("committed", "prepared"):
-        if _exists(spark, f"{log_path}/{batch_id}.{state}"):
+        if exists(spark, f"{log_path}/{batch_id}.{state}"):
             return state
     return None
 
@@ -123,7 +124,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
         merged = combine(stored.unionByName(new_rows)).withColumn(BUCKET, key_bucket(key, n_buckets))
         # One task per touched bucket; size n_buckets so a bucket fits a task.
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/merged")
-        _mark(spark, f"{log_path}/{batch_id}.prepared")
+        mark(spark, f"{log_path}/{batch_id}.prepared")
     if _buckets_in(spark, staging + "/merged"):
         staged = spark.read.schema(StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])).parquet(
             staging + "/merged"
@@ -134,5 +135,5 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
             .partitionBy(BUCKET)
             .parquet(path)
         )
-    _mark(spark, f"{log_path}/{batch_id}.committed")
+    mark(spark, f"{log_path}/{batch_id}.committed")
     return True

@@ -171,3 +171,19 @@ def test_read_result_parts_skips_other_files(spark, tmp_path):
     empty.mkdir()
     (empty / "_SUCCESS").write_text("")
     assert read_result_parts(spark, str(empty), schemas.THINKING_TIME_STATS).count() == 0
+
+
+def test_reports_share_the_fit_of_the_clustering_job(spark, sf001):
+    centres = cluster_job.move_clustering(spark, sf001).orderBy("cluster").collect()
+    table = np.array([[r[c] for c in C.FEATURES] for r in centres])
+    views = cluster_job.cluster_chart_views(spark, sf001).filter("view = 'time_elo'").collect()
+    assert sorted((v.label, v.x, v.y) for v in views) == [
+        (r.cluster, r.ThinkingTime, r.WhiteElo) for r in centres]
+    points = cluster_job.cluster_move_points(spark, sf001).toPandas()
+    xyz = points[["scaled_" + c for c in C.FEATURES]].to_numpy(dtype=np.float64)
+    d = ((xyz[:, None, :] - table[None, :, :]) ** 2).sum(axis=2)
+    chosen = d[np.arange(len(d)), points["prediction"].to_numpy()]
+    assert (chosen <= d.min(axis=1) + 1e-5).all()
+    sizes = cluster_job.cluster_sizes(spark, sf001).collect()
+    assert sorted(r.cluster for r in sizes) == [r.cluster for r in centres]
+    assert sum(r.points for r in sizes) == len(points)
