@@ -77,9 +77,9 @@ def thinking_time_series(stats: DataFrame, starting_time: int = 900, max_move: i
 THINKING_BANDS = (0, 5, 10, 30, 60, 120, 300)
 
 
-def thinking_band(thinking: str = "ThinkingTime", bounds: Sequence[int] = THINKING_BANDS) -> Column:
-    """Lower bound of the thinking-time band holding each move (negatives in the first)."""
-    t = F.col(thinking)
+def time_band(column: str = "ThinkingTime", bounds: Sequence[int] = THINKING_BANDS) -> Column:
+    """Lower bound of the band of ``bounds`` holding each value (negatives in the first)."""
+    t = F.col(column)
     band = F.lit(bounds[0])
     for b in bounds[1:]:
         band = F.when(t >= F.lit(b), F.lit(b)).otherwise(band)
@@ -92,17 +92,35 @@ def mover_gain(gain: str = "CentipawnsGain", color: str = "MoveColor") -> Column
     return F.when(F.col(color) == F.lit("Black"), -g).otherwise(g)
 
 
-def gain_by_thinking_time(moves: DataFrame, bounds: Sequence[int] = THINKING_BANDS,
-                          loss: float = 1.0) -> DataFrame:
-    """How the evaluation changes with the time a move took, per band and colour.
+# Lower bounds, in seconds, of the clock-left bands of ``gain_by_time_pressure``.
+PRESSURE_BANDS = (0, 10, 30, 60, 120, 300, 600)
 
-    Per (band, MoveColor): moves, the mean evaluation change from the mover's side,
-    and the share of moves that lose at least ``loss`` pawns. One hash aggregation
-    with partial aggregation, so its cost grows with the rows, not the groups.
+
+def gain_by_band(moves: DataFrame, band: Column, name: str, loss: float = 1.0) -> DataFrame:
+    """Per (``band``, MoveColor): moves, mean mover-side evaluation change, share losing ``loss``.
+
+    One hash aggregation with partial aggregation, so its cost grows with the
+    rows, not the groups.
     """
     g = mover_gain()
-    return moves.groupBy(thinking_band(bounds=bounds).alias("ThinkingBand"), "MoveColor").agg(
+    return moves.groupBy(band.alias(name), "MoveColor").agg(
         F.count(F.lit(1)).alias("moves"),
         F.avg(g).alias("AverageMoverGain"),
         F.avg(F.when(g <= F.lit(-loss), F.lit(1.0)).otherwise(F.lit(0.0))).alias("LossShare"),
     )
+
+
+def gain_by_time_pressure(moves: DataFrame, bounds: Sequence[int] = PRESSURE_BANDS,
+                          loss: float = 1.0) -> DataFrame:
+    """How the evaluation changes with the clock left after a move, per band and colour."""
+    return gain_by_band(moves, time_band("TimePressure", bounds), "PressureBand", loss)
+
+
+def gain_by_thinking_time(moves: DataFrame, bounds: Sequence[int] = THINKING_BANDS,
+                          loss: float = 1.0) -> DataFrame:
+    """How the evaluation changes with the time a move took, per band and colour.
+
+    Per (band, MoveColor): moves, the mean evaluation change from the mover's side,
+    and the share of moves that lose at least ``loss`` pawns.
+    """
+    return gain_by_band(moves, time_band(bounds=bounds), "ThinkingBand", loss)

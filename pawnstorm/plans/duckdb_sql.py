@@ -463,3 +463,17 @@ WITH m AS (
 SELECT CAST(ThinkingBand AS INTEGER) AS ThinkingBand, MoveColor, count(*) AS moves,
        avg(g) AS AverageMoverGain, avg(CASE WHEN g <= -1.0 THEN 1.0 ELSE 0.0 END) AS LossShare
 FROM m GROUP BY ThinkingBand, MoveColor"""
+
+GAIN_BY_TIME_PRESSURE_SQL = """
+WITH m AS (
+  SELECT MoveColor,
+         CASE WHEN TimePressure >= 600 THEN 600 WHEN TimePressure >= 300 THEN 300
+              WHEN TimePressure >= 120 THEN 120 WHEN TimePressure >= 60 THEN 60
+              WHEN TimePressure >= 30 THEN 30 WHEN TimePressure >= 10 THEN 10 ELSE 0 END AS PressureBand,
+         CASE WHEN MoveColor = 'Black' THEN -CAST(CentipawnsGain AS DOUBLE)
+              ELSE CAST(CentipawnsGain AS DOUBLE) END AS g
+  FROM moves
+)
+SELECT CAST(PressureBand AS INTEGER) AS PressureBand, MoveColor, count(*) AS moves,
+       avg(g) AS AverageMoverGain, avg(CASE WHEN g <= -1.0 THEN 1.0 ELSE 0.0 END) AS LossShare
+FROM m GROUP BY PressureBand, MoveColor"""

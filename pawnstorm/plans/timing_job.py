@@ -68,3 +68,8 @@ def thinking_time_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 def gain_by_thinking_time(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluation change from the mover's side per thinking-time band and colour."""
     return TT.gain_by_thinking_time(_moves(spark, folder))
+
+
+def gain_by_time_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation change from the mover's side per band of clock left and colour."""
+    return TT.gain_by_time_pressure(_moves(spark, folder))

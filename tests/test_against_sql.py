@@ -57,6 +57,7 @@ CASES = {
     "hourly_games_with_lateness": (streaming.hourly_games_with_lateness, S.HOURLY_GAMES_WITH_LATENESS_SQL),
     "monthly_batch_run": (monthly.monthly_batch_run, S.MONTHLY_BATCH_RUN_SQL),
     "gain_by_thinking_time": (timing_job.gain_by_thinking_time, S.GAIN_BY_THINKING_TIME_SQL),
+    "gain_by_time_pressure": (timing_job.gain_by_time_pressure, S.GAIN_BY_TIME_PRESSURE_SQL),
 }
 
 
