@@ -22,12 +22,12 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new folder of its own; a
-    cluster session without it is an error, since a machine-local folder is
-    not visible to executors.
+    A checkpoint folder set on the context counts too. A local session
+    without either gets a new folder of its own; a cluster session without
+    one is an error, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(_CONF, None)
+    root = sc.getConf().get(_CONF, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     app = sc.applicationId
