@@ -187,3 +187,12 @@ def test_reports_share_the_fit_of_the_clustering_job(spark, sf001):
     sizes = cluster_job.cluster_sizes(spark, sf001).collect()
     assert sorted(r.cluster for r in sizes) == [r.cluster for r in centres]
     assert sum(r.points for r in sizes) == len(points)
+
+
+def test_input_fingerprint_follows_the_files(spark, tmp_path):
+    out = str(tmp_path / "t")
+    spark.range(100).repartition(4).write.parquet(out)
+    first = cluster_job.input_fingerprint(spark, spark.read.parquet(out))
+    assert cluster_job.input_fingerprint(spark, spark.read.parquet(out)) == first
+    spark.range(101).repartition(4).write.mode("overwrite").parquet(out)
+    assert cluster_job.input_fingerprint(spark, spark.read.parquet(out)) != first
