@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pawnstorm.operators import games as G
 from pawnstorm.operators import timing as TT
 from pawnstorm.plans.workspace import table_path
@@ -11,6 +13,12 @@ from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.sources.tables import read_moves
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Plans are checked against the files, not tables other tests cached."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
