@@ -85,10 +85,11 @@ def daily_distinct_players(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     grow with the number of distinct handles; ``rsd`` is its relative
     standard deviation.
     """
-    day = F.try_to_date(P.tag_value("pgn", "UTCDate"), "yyyy.MM.dd")
-    handles = records.select(
+    tags = records.select(P.tag_region("pgn").alias("_tags"))
+    day = F.try_to_date(P.tag_value("_tags", "UTCDate"), "yyyy.MM.dd")
+    handles = tags.select(
         day.alias("day"),
-        F.explode(F.array(P.tag_value("pgn", "White"), P.tag_value("pgn", "Black"))).alias("handle"),
+        F.explode(F.array(P.tag_value("_tags", "White"), P.tag_value("_tags", "Black"))).alias("handle"),
     )
     return handles.filter(F.col("day").isNotNull() & (F.col("handle") != "")).groupBy("day").agg(
         F.approx_count_distinct("handle", rsd).alias("players")
