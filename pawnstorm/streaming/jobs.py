@@ -340,8 +340,9 @@ def start_hourly_games(stream: DataFrame, out: str, checkpoint: str,
     emitted once and its state dropped. A late record for a closed window is
     never dropped: it is emitted as a row of late counts for that window.
     """
+    tags = P.tag_region("pgn")
     ev = F.try_to_timestamp(
-        F.concat_ws(" ", P.tag_value("pgn", "UTCDate"), P.tag_value("pgn", "UTCTime")),
+        F.concat_ws(" ", P.tag_value(tags, "UTCDate"), P.tag_value(tags, "UTCTime")),
         F.lit("yyyy.MM.dd HH:mm:ss"),
     )
     start = F.date_trunc("hour", ev)
