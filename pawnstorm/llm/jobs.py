@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import packing, sharding, simhash
+from pawnstorm.llm import decontamination, packing, sharding, simhash, toxicity
 from pawnstorm.plans.workspace import table_path
 
 
@@ -33,3 +33,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in character sequences of 2048, 4096 or 8192."""
     return packing.pack_documents(_read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels.
+
+    ``held_out`` marks the documents whose labels the fit never saw.
+    """
+    docs = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, _read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, word for word or with other numbers and names."""
+    docs = _read(spark, folder, "documents")
+    found = decontamination.contaminated(docs.select(F.col("doc_id").alias("key"), "text"), _read(spark, folder, "benchmark"))
+    return found.select(F.col("key").alias("doc_id"), "item_id", "share")
