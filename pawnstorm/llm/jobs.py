@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import decontamination, packing, sharding, simhash, toxicity
+from pawnstorm.llm import decontamination, packing, quality, secret_scan, sharding, simhash, toxicity
 from pawnstorm.plans.workspace import table_path
 
 
@@ -52,3 +52,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     found = decontamination.contaminated(docs.select(F.col("doc_id").alias("key"), "text"), _read(spark, folder, "benchmark"))
     return found.select(F.col("key").alias("doc_id"), "item_id", "share")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from its text and from its source and the source's language section."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    scored = quality.quality_scores(docs, _read(spark, folder, "labels"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every confirmed secret with its document and place."""
+    docs = _read(spark, folder, "documents").select(F.col("doc_id").alias("key"), "text")
+    return secret_scan.secrets(docs).withColumnRenamed("key", "doc_id")
