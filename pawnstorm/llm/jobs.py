@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import decontamination, packing, quality, secret_scan, sharding, simhash, toxicity
+from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity
 from pawnstorm.plans.workspace import table_path
 
 
@@ -65,3 +65,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every confirmed secret with its document and place."""
     docs = _read(spark, folder, "documents").select(F.col("doc_id").alias("key"), "text")
     return secret_scan.secrets(docs).withColumnRenamed("key", "doc_id")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are cut out."""
+    left = repeated_passages.remove_repeats(_read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
