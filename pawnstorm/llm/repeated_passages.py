@@ -1,11 +1,12 @@
 """Removal of passages that an earlier document already has, byte for byte.
 
 Every string of ``LENGTH`` bytes holds a landmark: the 20-byte piece of it with
-the smallest hash. Equal strings have equal landmarks, so neighbouring strings
-with one landmark travel together as one slice, and all slices of a landmark
-meet in one task. A suffix array of the slices, made by induced sorting, then
-brings equal strings side by side. Landmarks that only one document has never
-leave their document.
+the smallest hash. Equal strings have equal landmarks, so strings
+whose landmark no other document has never leave their document. The others are
+sent in segments of a few landmarks. All but the first holder of a segment lose
+it whole. The segments' first copies are cut into slices of one landmark each,
+all slices of a landmark meet in one task, and a suffix array of them, made by
+induced sorting, brings equal strings side by side.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ FILTER_BITS = 27
 # Bytes of slices sorted at once, short of one landmark with more.
 SORTED_BYTES = 1 << 21
 
+# Landmarks per segment, on average.
+SEGMENT_RUNS = 8
+
 _CODES = byte_codes(3)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -112,10 +116,11 @@ def _shared_landmarks(docs: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _slices(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """A row for each run of strings whose landmark is in ``shared``.
+def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
+    """Stretches of strings whose landmarks are in ``shared``, cut where a landmark says so.
 
-    ``slice`` has the bytes of the run, only once for equal ones of a block.
+    Copied text is thus cut alike in every document. ``segment`` has the bytes of
+    the stretch, only once for equal ones of a block.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,25 +129,53 @@ def _slices(docs: DataFrame, shared: np.ndarray) -> DataFrame:
             for first, data, starts, at, count, marks, text in _runs(texts):
                 bit = (marks >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 hit = np.flatnonzero(shared[bit >> 3] >> (7 - (bit & 7)) & 1)
-                raw, seen, name, piece = data.tobytes(), set(), [], []
-                for a, z in zip(at[hit].tolist(), (at[hit] + count[hit] + LENGTH - 1).tolist()):
-                    part = raw[a:z]
-                    key = xxhash.xxh64_intdigest(part)
-                    name.append(key)
-                    piece.append(None if key in seen else part)
-                    seen.add(key)
-                text = text[hit]
+                if not len(hit):
+                    continue
+                at, count, marks, text = at[hit], count[hit], marks[hit], text[hit]
+                joined = (at[1:] == at[:-1] + count[:-1]) & (text[1:] == text[:-1]) & (marks[1:] % np.uint64(SEGMENT_RUNS) != 0)
+                new = np.flatnonzero(np.append(True, ~joined))
+                at, text = at[new], text[new]
+                strings = np.add.reduceat(count, new)
+                name, piece = _named(data.tobytes(), at, strings)
                 crc = np.array([zlib.crc32((texts.iloc[first + i] or "").encode("utf-8", "surrogatepass")) for i in range(len(starts))], np.int64)
-                if len(hit):
-                    yield pd.DataFrame({"mark": (marks[hit] >> np.uint64(40)).astype(np.int32), "name": np.array(name, np.uint64).view(np.int64), "doc_id": ids[first + text], "crc": crc[text], "at": at[hit] - starts[text], "slice": piece})
+                yield pd.DataFrame({"name": name, "doc_id": ids[first + text], "crc": crc[text], "at": at - starts[text], "strings": strings, "segment": piece})
+
+    return docs.select("doc_id", "text").mapInPandas(cut, "name long, doc_id long, crc long, at long, strings long, segment binary")
+
+
+def _named(raw: bytes, at: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, list[bytes | None]]:
+    """Hash of the bytes of each stretch, and the bytes where the hash is new."""
+    seen, name, piece = set(), [], []
+    for a, z in zip(at.tolist(), (at + strings + LENGTH - 1).tolist()):
+        part = raw[a:z]
+        key = xxhash.xxh64_intdigest(part)
+        name.append(key)
+        piece.append(None if key in seen else part)
+        seen.add(key)
+    return np.array(name, np.uint64).view(np.int64), piece
+
+
+def _slices(segments: DataFrame) -> DataFrame:
+    """A row for each landmark's strings in ``segments(name, segment, first)``.
+
+    ``slice`` has their bytes, only once for equal ones of a block.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            names, firsts = b["name"].to_numpy(), b["first"].to_numpy()
+            for first, data, starts, at, count, marks, text in _runs(b["segment"]):
+                part, piece = _named(data.tobytes(), at, count)
+                row = first + text
+                yield pd.DataFrame({"mark": (marks >> np.uint64(40)).astype(np.int32), "part": part, "name": names[row], "first": firsts[row], "at": at - starts[text], "slice": piece})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "mark int, name long, doc_id long, crc long, at long, slice binary")
+    return segments.mapInPandas(cut, "mark int, part long, name long, first long, at long, slice binary")
 
 
 def _first_holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each slice, runs of its strings with the smallest ID of a document that has them.
 
-    ``batches`` are sorted by landmark and have ``mark, name, slice, first``.
+    ``batches`` are sorted by landmark and have ``mark, part, slice, first``.
     """
     held: list[pd.DataFrame] = []
     size = 0
@@ -185,7 +218,7 @@ def _sorted_holders(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         start = np.flatnonzero(inside & ((place == 0) | (np.append(-1, holder[:-1]) != holder)))
         stop = np.append(start[1:], len(data))
         stop = np.minimum(stop, (np.cumsum(n) - LENGTH + 1)[owner[start]])
-        yield pd.DataFrame({"mark": part["mark"].to_numpy()[owner[start]], "name": part["name"].to_numpy()[owner[start]], "from": place[start], "to": place[start] + stop - start, "holder": holder[start]})
+        yield pd.DataFrame({"mark": part["mark"].to_numpy()[owner[start]], "part": part["part"].to_numpy()[owner[start]], "from": place[start], "to": place[start] + stop - start, "holder": holder[start]})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -196,13 +229,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     repeats or without an ID have no row.
     """
     known = docs.where("doc_id is not null")
-    slices = save(_slices(known, _shared_landmarks(known)), "slices")
-    first = slices.groupBy("mark", "name").agg(F.min("doc_id").alias("first"), F.max("slice").alias("slice"))
-    by_mark = first.repartition("mark").sortWithinPartitions("mark").select("mark", "name", "slice", "first")
-    holders = by_mark.mapInPandas(_first_holders, "mark int, name long, `from` int, `to` int, holder long")
-    found = slices.drop("slice").join(holders, ["mark", "name"]).where("holder < doc_id")
-    span = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))
-    return found.groupBy("doc_id", "crc").agg(F.collect_list(span).alias("spans"))
+    segments = save(_segments(known, _shared_landmarks(known)), "segments")
+    firsts = save(segments.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("segment").alias("segment")), "first-segments")
+
+    # A segment's first holder may still repeat parts of other segments.
+    slices = _slices(firsts)
+    by_mark = slices.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("slice").alias("slice")).repartition("mark").sortWithinPartitions("mark")
+    holders = by_mark.mapInPandas(_first_holders, "mark int, part long, `from` long, `to` long, holder long")
+    earlier = slices.drop("slice").join(holders, ["mark", "part"]).where("holder < first")
+    ends = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))
+    inner = earlier.groupBy("name").agg(F.collect_list(ends).alias("inner"))
+
+    found = segments.drop("segment").join(firsts.select("name", "first").join(inner, "name", "left"), "name").where("doc_id > first or inner is not null")
+    whole = F.array(F.struct(F.col("at").alias("from"), (F.col("at") + F.col("strings") + LENGTH - 1).alias("to")))
+    parts = F.transform("inner", lambda s: F.struct((F.col("at") + s["from"]).alias("from"), (F.col("at") + s["to"]).alias("to")))
+    spans = found.select("doc_id", "crc", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(parts)).alias("span"))
+    return spans.groupBy("doc_id", "crc").agg(F.collect_list("span").alias("spans"))
 
 
 def _remainder(raw: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:

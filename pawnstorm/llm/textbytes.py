@@ -14,7 +14,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def blocks(texts: Iterable[str | None], pad: int, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(texts: Iterable[str | bytes | None], pad: int, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first, data, starts)`` for runs of texts joined by ``pad`` spaces.
 
     ``first`` is the run's first text, ``data`` its UTF-8 bytes and ``starts``
@@ -24,7 +24,7 @@ def blocks(texts: Iterable[str | None], pad: int, size: int = BLOCK) -> Iterator
     gap = b" " * pad
     first, held, total = 0, [], 0
     for i, text in enumerate(texts):
-        raw = (text or "").encode("utf-8", "surrogatepass")
+        raw = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
         if held and total + len(raw) > size:
             yield first, *_joined(held, gap)
             first, held, total = i, [], 0
