@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already has, byte for byte.
 
-Every string of ``LENGTH`` bytes holds a landmark: the 20-byte piece of it with
+Every string of ``LENGTH`` bytes holds a landmark: the 26-byte piece of it with
 the smallest hash. Equal strings have equal landmarks, so strings
 whose landmark no other document has never leave their document. The others are
 sent in segments of a few landmarks. All but the first holder of a segment lose
@@ -25,7 +25,7 @@ from pawnstorm.llm.suffixes import common_prefixes, suffix_array
 from pawnstorm.llm.textbytes import blocks, byte_codes
 
 LENGTH = 50
-LANDMARK = 20
+LANDMARK = 26
 
 # Landmarks are counted in this many parts, and marked in a table of fixed size.
 PARTS = 256
@@ -59,7 +59,9 @@ def _landmarks(data: np.ndarray) -> np.ndarray:
         step = min(width, left)
         hashed = np.minimum(hashed[:-step], hashed[step:])
         width, left = width + step, left - step
-    return hashed
+    # The smallest of many hashes is small: spread them again.
+    hashed = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashed ^ (hashed >> np.uint64(32))
 
 
 def _runs(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
