@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity
+from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity, vectors
 from pawnstorm.plans.workspace import table_path
 
 
@@ -71,3 +71,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of earlier documents are cut out."""
     left = repeated_passages.remove_repeats(_read(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding, for cosines of 0.93 and more within a label."""
+    found = vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"), radius=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

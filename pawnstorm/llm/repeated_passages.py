@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, byte for byte.
 
-Every string of ``LENGTH`` bytes holds a landmark: the 26-byte piece of it with
-the smallest hash. Equal strings have equal landmarks, so strings
+Every string of ``LENGTH`` bytes holds a landmark: the piece of it, of a given
+size, with the smallest hash. Equal strings have equal landmarks, so strings
 whose landmark no other document has never leave their document. The others are
 sent in segments of a few landmarks. All but the first holder of a segment lose
 it whole. The segments' first copies are cut into slices of one landmark each,
@@ -25,7 +25,10 @@ from pawnstorm.llm.suffixes import common_prefixes, suffix_array
 from pawnstorm.llm.textbytes import blocks, byte_codes
 
 LENGTH = 50
-LANDMARK = 26
+
+# Bytes of a landmark: long ones tell copied text from common phrases, short ones
+# are fewer and keep longer slices together.
+RARE, WIDE = 32, 20
 
 # Landmarks are counted in this many parts, and marked in a table of fixed size.
 PARTS = 256
@@ -35,26 +38,28 @@ FILTER_BITS = 27
 SORTED_BYTES = 1 << 21
 
 # Landmarks per segment, on average.
-SEGMENT_RUNS = 8
+SEGMENT_RUNS = 5
 
 _CODES = byte_codes(3)
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _landmarks(data: np.ndarray) -> np.ndarray:
-    """For each string of :data:`LENGTH` bytes, the hash of its landmark."""
+def _landmarks(data: np.ndarray, piece: int) -> np.ndarray:
+    """For each string of :data:`LENGTH` bytes, the hash of its landmark of ``piece`` bytes."""
     total, size = _CODES[data], 1
-    hashed = np.zeros(len(data) - LANDMARK + 1, np.uint64)
+    hashed = np.zeros(len(data) - piece + 1, np.uint64)
     at = 0
-    for bit in (1, 2, 4, 8, 16):  # LANDMARK is the sum of some of these
-        if LANDMARK & bit:
+    for bit in (1, 2, 4, 8, 16, 32):  # the piece is the sum of some of these
+        if piece & bit:
             hashed += total[at : at + len(hashed)] * np.uint64(pow(_BASE, at, 1 << 64))
             at += bit
+        if bit * 2 > piece:
+            break
         total = total[:-size] + total[size:] * np.uint64(pow(_BASE, size, 1 << 64))
         size *= 2
     hashed = (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
     hashed ^= hashed >> np.uint64(29)
-    width, left = 1, LENGTH - LANDMARK
+    width, left = 1, LENGTH - piece
     while left:
         step = min(width, left)
         hashed = np.minimum(hashed[:-step], hashed[step:])
@@ -64,10 +69,10 @@ def _landmarks(data: np.ndarray) -> np.ndarray:
     return hashed ^ (hashed >> np.uint64(32))
 
 
-def _runs(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _runs(texts: pd.Series, piece: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block: its first text, bytes and text starts, and each run's first string, count and landmark."""
     for first, data, starts in blocks(texts, LENGTH):
-        marks = _landmarks(data)
+        marks = _landmarks(data, piece)
         ends = np.append(starts[1:] - LENGTH, len(data) - LENGTH)
         text = np.repeat(np.arange(len(starts)), np.maximum(ends - starts - LENGTH + 1, 0))
         if not len(text):
@@ -88,7 +93,7 @@ def _shared_landmarks(docs: DataFrame) -> np.ndarray:
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for _, _, starts, _, _, marks, text in _runs(b["text"]):
+            for _, _, starts, _, _, marks, text in _runs(b["text"], RARE):
                 order = np.lexsort((text, marks))
                 marks, text = marks[order], text[order]
                 once = np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]))
@@ -128,7 +133,7 @@ def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             ids, texts = b["doc_id"].to_numpy(), b["text"]
-            for first, data, starts, at, count, marks, text in _runs(texts):
+            for first, data, starts, at, count, marks, text in _runs(texts, RARE):
                 bit = (marks >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 hit = np.flatnonzero(shared[bit >> 3] >> (7 - (bit & 7)) & 1)
                 if not len(hit):
@@ -166,7 +171,7 @@ def _slices(segments: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             names, firsts = b["name"].to_numpy(), b["first"].to_numpy()
-            for first, data, starts, at, count, marks, text in _runs(b["segment"]):
+            for first, data, starts, at, count, marks, text in _runs(b["segment"], WIDE):
                 part, piece = _named(data.tobytes(), at, count)
                 row = first + text
                 yield pd.DataFrame({"mark": (marks >> np.uint64(40)).astype(np.int32), "part": part, "name": names[row], "first": firsts[row], "at": at - starts[text], "slice": piece})
