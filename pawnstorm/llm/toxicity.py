@@ -93,18 +93,19 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, strength: float
     size = len(SIZES) << TABLE_BITS
     labels = np.asarray(labels, float)
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    gram = np.concatenate([*features, np.empty(0, np.int32)]).astype(np.int64)
-    toxic = np.bincount(gram, labels[row], size)
-    clean = np.bincount(gram, minlength=size) - toxic
+    toxic, clean = np.zeros(size), np.zeros(size)
+    for grams, label in zip(features, labels):  # a text's n-grams are distinct
+        (toxic if label else clean)[grams] += 1
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / (len(labels) - labels.sum() + 2))
     kept = np.flatnonzero((toxic + clean >= LEAST_TEXTS) & (np.abs(ratio) >= LEAST_RATIO))
     if not 0 < labels.sum() < len(labels) or not len(kept):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0, np.float32), bias)
-    number = np.full(size, -1)
+    number = np.full(size, -1, np.int32)
     number[kept] = np.arange(len(kept))
-    held = number[gram] >= 0
-    row, col = row[held], number[gram[held]]
+    # Most n-grams tell nothing and are left out before the texts are joined.
+    columns = [c[c >= 0] for c in (number[grams] for grams in features)]
+    row = np.repeat(np.arange(len(columns), dtype=np.int32), [len(c) for c in columns])
+    col = np.concatenate(columns)
     value = ratio[kept][col]
 
     weight, first, second = (np.zeros(len(kept) + 1) for _ in range(3))
@@ -130,10 +131,10 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROW
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"toxic": b["toxic"], "grams": text_features(b["text"])})
+            yield pd.DataFrame({"toxic": b["toxic"], "grams": [g.tobytes() for g in text_features(b["text"])]})
 
-    got = sample.mapInPandas(featured, "toxic int, grams array<int>").toPandas()
-    return fit_weights(list(got["grams"]), got["toxic"].to_numpy())
+    got = sample.mapInPandas(featured, "toxic int, grams binary").toPandas()
+    return fit_weights([np.frombuffer(g, np.int32) for g in got["grams"]], got["toxic"].to_numpy())
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
