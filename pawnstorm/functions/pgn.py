@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 _SIGNED_INT = r"^[+-]?[0-9]+$"
 
 # The movetext line: the first line of the record that starts with "1.",
-# without its line end (a CRLF record keeps no trailing CR).
-MOVETEXT_PATTERN = r"(?m)^(1\.[^\r\n]*)"
+# without its line end (a CRLF record keeps no trailing CR). Only LF ends a line (?d):
+# Unicode separators inside a value do not.
+MOVETEXT_PATTERN = r"(?dm)^(1\.[^\r\n]*)"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def tag_pattern(name: str) -> str:
     """Pattern of a tag line for the exact tag ``name`` (EventDate is not Event)."""
-    return r'(?m)^\[' + re.escape(name) + r' "([^"\r\n]*)"\]'
+    return r'(?dm)^\[' + re.escape(name) + r' "([^"\r\n]*)"\]'
 
 
 def tag_region(pgn: Column | str) -> Column:

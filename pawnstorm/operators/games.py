@@ -87,15 +87,20 @@ def record_problems(pgn: str = "pgn") -> F.Column:
     )
 
 
+def with_problems(records: DataFrame, pgn: str = "pgn") -> DataFrame:
+    """``records`` with the array of :func:`record_problems`, for ``split_quarantine``."""
+    return records.withColumn("_problems", record_problems(pgn))
+
+
 def split_quarantine(records: DataFrame, pgn: str = "pgn") -> tuple[DataFrame, DataFrame]:
     """Split raw records into (quarantine rows, clean records).
 
     Quarantine rows carry every input column except the text, plus ``reason``:
     one row per failed check. Clean records are the input rows that fail no
-    check, unchanged.
+    check, unchanged. Records that ``with_problems`` has checked are not checked again.
     """
-    checked = records.withColumn("_problems", record_problems(pgn))
-    other = [c for c in records.columns if c != pgn]
+    checked = records if "_problems" in records.columns else with_problems(records, pgn)
+    other = [c for c in records.columns if c not in (pgn, "_problems")]
     quarantine = checked.filter(F.size("_problems") > 0).select(
         *other, F.explode("_problems").alias("reason")
     )

@@ -17,16 +17,14 @@ def uniform_draw(key: Sequence[str | Column], seed: int) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 1,
-                key: Sequence[str | Column] | None = None) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, without replacement.
-
-    With ``key``, the draw is a hash of the key and the seed, so the same seed
-    keeps the same rows under any partitioning and a different seed gives an
-    independent sample; the key must tell rows apart (repeats included) for
-    their draws to be independent. Without ``key`` this is Spark's own
-    ``sample``, which is seeded per partition.
+def sample_table(df: DataFrame, fraction: float = 0.001, seed: int = 1) -> DataFrame:
+    """Keep each row with probability ``fraction``, the same rows however the table is stored.
+
+    The draw is a hash of the row's values, and for exact repeats of the number of
+    the repeat, so repeats are kept or dropped independently. Repeats are counted
+    before the shuffle, and one row stands for all of them until the draw.
     """
-    if key is None:
-        return df.sample(False, fraction, seed)
-    return df.filter(uniform_draw(key, seed) < F.lit(fraction))
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    return copies.filter(uniform_draw([*columns, "_copy"], seed) < F.lit(fraction)).select(*columns)

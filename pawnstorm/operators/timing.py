@@ -58,7 +58,7 @@ def thinking_time_series(stats: DataFrame, starting_time: int = 900, max_move: i
     colour at base time ``starting_time``; a colour without a group gives NULLs.
     The pivot values are fixed, so no extra pass discovers them.
     """
-    sel = stats.filter((F.col("StartingTime") == starting_time) & (F.col("MoveNumber") <= max_move))
+    sel = stats.filter((F.col("StartingTime") == starting_time) & (F.col("MoveNumber") <= max_move) & F.col("MoveColor").isin("White", "Black"))
     pivoted = sel.groupBy("MoveNumber").pivot("MoveColor", ["White", "Black"]).agg(
         F.first("AverageThinkingTime").alias("Average"),
         F.first("10thPercentileThinkingTime").alias("10th"),

@@ -16,13 +16,11 @@ from pawnstorm import schemas
 from pawnstorm.operators import clustering as C
 from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
-from pawnstorm.operators.sampling import sample_rows
-from pawnstorm.plans.workspace import output_dir, table_path
-from pawnstorm.sinks import exists, mark
-from pawnstorm.sources.pgn import spread
+from pawnstorm.operators.sampling import sample_table
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.sinks import exists, mark, replace_table
 from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
 
-ROW_KEY = ("_row_file", "_row_index")
 SAMPLE_FRACTION = 0.001
 SAMPLE_SEED = 1
 
@@ -64,7 +62,7 @@ def fit_move_clustering(moves: DataFrame, features: Sequence[str] = C.FEATURES,
     with_derived = C.with_features(moves, derived)
     ranges = C.feature_ranges(with_derived, features)
     prepared = C.scale_features(with_derived, features, ranges)
-    points = spread(prepared.select(*["scaled_" + f for f in features]))
+    points = prepared.select(*["scaled_" + f for f in features])
     model = C.fit_clusters(points, ["scaled_" + f for f in features], k=k, seed=seed, max_iter=max_iter)
     return MoveClustering(model=model, ranges=ranges, features=tuple(features))
 
@@ -108,20 +106,22 @@ def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
-def stored_clustering(spark: SparkSession, moves: DataFrame, store: str,
+def stored_clustering(spark: SparkSession, path: str, store: str,
                       features: Sequence[str] = C.FEATURES,
                       derived: Mapping[str, Column] | None = None, k: int = 10,
                       seed: int = 1, max_iter: int = 20) -> MoveClustering:
-    """The clustering of ``moves``, fitted once per input and settings and then reused.
+    """The clustering of the whole moves table at ``path``, fitted once per input and settings and then reused.
 
     The fitted pipeline and the feature ranges are saved under ``store`` in a
     folder named by the input files' fingerprint and the settings, so every
     report over the same moves table (centres, points, sizes, members,
     unscaled centres) describes the same fit, and a report after the first
     reads the saved model instead of fitting again. A changed input file gives
-    a new fingerprint and a new fit. ``derived`` features are told apart by name.
+    a new fingerprint and a new fit, and so do other expressions in ``derived``.
     """
-    settings = f"{input_fingerprint(spark, moves)}|{list(features)}|{sorted(derived or {})}|{k}|{seed}|{max_iter}"
+    moves = read_moves(spark, path)
+    made = {name: str(value) for name, value in sorted((derived or {}).items())}
+    settings = f"{input_fingerprint(spark, moves)}|{list(features)}|{made}|{k}|{seed}|{max_iter}"
     folder = f"{store.rstrip('/')}/{hashlib.sha1(settings.encode()).hexdigest()[:16]}"
     if exists(spark, folder + "/_FIT_COMPLETE"):
         model = PipelineModel.load(folder + "/model")
@@ -139,18 +139,17 @@ def stored_clustering(spark: SparkSession, moves: DataFrame, store: str,
 
 def run_cluster_job(spark: SparkSession, moves: DataFrame, out_dir: str,
                     fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED,
-                    sample_key: Sequence[str] = ROW_KEY, store: str | None = None) -> DataFrame:
+                    fit: MoveClustering | None = None) -> DataFrame:
     """Fit the clustering, write its centres and a seeded sample of labelled points.
 
     The sample is drawn before scoring, so only the kept rows are labelled.
-    Both outputs are headed CSV folders that a rerun replaces. With ``store``
-    the fit is shared with other reports over the same input
-    (``stored_clustering``). Returns the centres read back from the written folder.
+    Both outputs are headed CSV folders that a rerun replaces. A ``fit`` made
+    before (``stored_clustering``) is used instead of a new one. Returns the centres read back from the written folder.
     """
-    fit = stored_clustering(spark, moves, store) if store else fit_move_clustering(moves)
+    fit = fit or fit_move_clustering(moves)
     centers_out = f"{out_dir}/cluster_centers"
     write_csv(fit.centers(spark), centers_out)
-    kept = sample_rows(moves, fraction, seed, key=list(sample_key))
+    kept = sample_table(moves, fraction, seed)
     write_csv(fit.points(kept), f"{out_dir}/cluster_points_sample")
     return read_csv(spark, centers_out, schemas.CLUSTER_CENTERS)
 
@@ -162,14 +161,10 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
     return read_moves(spark, table_path(folder, "moves"))
 
 
-def _keyed_moves(spark: SparkSession, folder: str) -> DataFrame:
-    return read_moves(spark, table_path(folder, "moves"), row_identity=True)
-
-
 def _fit(spark: SparkSession, folder: str, features: Sequence[str] = C.FEATURES,
          derived: Mapping[str, Column] | None = None) -> MoveClustering:
     """The folder's shared clustering fit (see ``stored_clustering``)."""
-    return stored_clustering(spark, _moves(spark, folder), output_dir(spark, "clustering_fits"),
+    return stored_clustering(spark, table_path(folder, "moves"), output_dir(spark, "clustering_fits"),
                              features, derived)
 
 
@@ -183,8 +178,8 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def move_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Whole clustering job; writes centres and the point sample, returns centres."""
-    return run_cluster_job(spark, _keyed_moves(spark, folder), output_dir(spark, "move_clustering"),
-                           store=output_dir(spark, "clustering_fits"))
+    return run_cluster_job(spark, _moves(spark, folder), output_dir(spark, "move_clustering", input_key(folder)),
+                           fit=_fit(spark, folder))
 
 
 def cluster_move_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,10 +213,10 @@ def cluster_moves_by_mover_rating(spark: SparkSession, folder: str) -> DataFrame
 
 def cluster_points_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded 0.1% sample of labelled scaled points, written as headed CSV."""
-    moves = _keyed_moves(spark, folder)
+    moves = _moves(spark, folder)
     fit = _fit(spark, folder)
-    kept = sample_rows(moves, SAMPLE_FRACTION, SAMPLE_SEED, key=list(ROW_KEY))
-    out = output_dir(spark, "cluster_points_sample", "points")
+    kept = sample_table(moves, SAMPLE_FRACTION, SAMPLE_SEED)
+    out = output_dir(spark, "cluster_points_sample", input_key(folder), "points")
     write_csv(fit.points(kept), out)
     return read_csv(spark, out, schemas.CLUSTER_POINTS)
 
@@ -234,7 +229,7 @@ def cluster_chart_views(spark: SparkSession, folder: str) -> DataFrame:
 def sample_moves(spark: SparkSession, folder: str, fraction: float = SAMPLE_FRACTION,
                  seed: int = SAMPLE_SEED) -> DataFrame:
     """A seeded 0.1% sample of the per-move rows, the same under any partitioning."""
-    kept = sample_rows(_keyed_moves(spark, folder), fraction, seed, key=list(ROW_KEY))
+    kept = sample_table(_moves(spark, folder), fraction, seed)
     return kept.select(*schemas.MOVES_COLUMNS)
 
 
@@ -245,7 +240,7 @@ def result_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 def moves_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-move table as headed CSV and read it back with its schema."""
-    out = output_dir(spark, "moves_csv_round_trip", "moves")
+    out = output_dir(spark, "moves_csv_round_trip", input_key(folder), "moves")
     write_csv(_moves(spark, folder), out)
     return read_moves_csv(spark, out)
 
@@ -257,8 +252,8 @@ def dedupe_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking a per-move rule, with the rule; written to a quarantine table."""
-    out = output_dir(spark, "validate_moves", "quarantine")
-    Q.validate_moves(_moves(spark, folder)).write.mode("overwrite").parquet(out)
+    out = output_dir(spark, "validate_moves", input_key(folder), "quarantine")
+    replace_table(Q.validate_moves(_moves(spark, folder)), out)
     return spark.read.parquet(out)
 
 

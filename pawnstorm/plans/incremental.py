@@ -77,9 +77,8 @@ def merge_player_totals(spark: SparkSession, table: str, plays: DataFrame, batch
     return upsert(spark, table, PL.player_totals(plays), ["player"], add, batch_id, n_buckets)
 
 
-def _games_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    records = read_pgn_games(spark, table_path(folder, "pgn_games"))
-    return G.extract_games(records, keep=("game_seq", "arrived_at"))
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_pgn_games(spark, table_path(folder, "pgn_games"))
 
 
 # ---------------------------------------------------------------- entry points
@@ -96,16 +95,22 @@ def upsert_games(spark: SparkSession, folder: str) -> DataFrame:
     merging batch two twice) changes nothing.
     """
     table = output_dir(spark, "upsert_games", input_key(folder), "games")
-    games = _games_with_arrival(spark, folder)
+    records = _records(spark, folder)
+    parsed = lambda some: G.extract_games(some, keep=("game_seq", "arrived_at"))
     first = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.lit(SPLIT_AT))
-    merge_games(spark, table, games.filter(first), "batch-1")
-    merge_games(spark, table, games.filter(~first), "batch-2")
+    merge_games(spark, table, parsed(records.filter(first)), "batch-1")
+    merge_games(spark, table, parsed(records.filter(~first)), "batch-2")
     return read_keyed(spark, table, GAMES_TABLE)
 
 
+def utc_date(time: str) -> F.Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def daily_appearances(records: DataFrame) -> DataFrame:
     """Player-cohort appearances of raw records with the UTC date they arrived (``day``)."""
-    games = G.extract_games(records.withColumn("day", F.to_date("arrived_at")), keep=("game_seq", "day"))
+    games = G.extract_games(records.withColumn("day", utc_date("arrived_at")), keep=("game_seq", "day"))
     return PL.appearances(PL.build_player_games(games, keep=("day",)), keep=("day",))
 
 
@@ -113,7 +118,7 @@ def incremental_player_stats(spark: SparkSession, folder: str, n_buckets: int =
     """Build the per-player table day by day from arrival days, then report it.
 
     Appearances are written once, partitioned by arrival day (records without
-    an arrival time belong to the first day). Each day's partition is then
+    an arrival time come before the first day). Each day's partition is then
     merged into a stored totals table in day order; a day already merged is
     skipped, so a rerun is a no-op.
     """
@@ -125,11 +130,8 @@ def incremental_player_stats(spark: SparkSession, folder: str, n_buckets: int =
     # Calendar days present: at most a few dozen values reach the driver.
     days = sorted(r.day for r in plays.select("day").distinct().collect() if r.day is not None)
     table = f"{work}/player_totals"
-    for i, day in enumerate(days):
-        todays = plays.filter(F.col("day") == F.lit(day))
-        if i == 0:
-            todays = plays.filter((F.col("day") == F.lit(day)) | F.col("day").isNull())
-        merge_player_totals(spark, table, todays, f"day={day.isoformat()}", n_buckets)
-    if not days:
-        merge_player_totals(spark, table, plays, "day=none", n_buckets)
+    # A batch of their own, so that a day that turns up later does not count them again.
+    merge_player_totals(spark, table, plays.filter("day is null"), "day=none", n_buckets)
+    for day in days:
+        merge_player_totals(spark, table, plays.filter(F.col("day") == F.lit(day)), f"day={day.isoformat()}", n_buckets)
     return PL.stats_from_totals(read_keyed(spark, table, PLAYER_TOTALS))

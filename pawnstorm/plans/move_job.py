@@ -7,6 +7,7 @@ themselves.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from pawnstorm.functions.pgn import movetext
 from pawnstorm.operators import games as G
 from pawnstorm.operators import moves as M
 from pawnstorm.operators import reports as R
-from pawnstorm.plans.workspace import output_dir, table_path
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.sinks import replace_table
 from pawnstorm.sources.pgn import frame_pgn_lines, read_pgn_games, read_pgn_lines
 from pawnstorm.sources.tables import read_moves_csv, write_csv
 
@@ -49,13 +51,13 @@ def framed_records(spark: SparkSession, lines_path: str) -> DataFrame:
 def pgn_to_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Whole move job over the game feed; writes and returns the moves table."""
     records = read_pgn_games(spark, table_path(folder, "pgn_games"))
-    return run_move_job(spark, records, output_dir(spark, "pgn_to_moves", "moves"))
+    return run_move_job(spark, records, output_dir(spark, "pgn_to_moves", input_key(folder), "moves"))
 
 
 def pgn_lines_to_moves(spark: SparkSession, folder: str) -> DataFrame:
     """The move job over a dump stored as lines, framing records first."""
     records = framed_records(spark, table_path(folder, "pgn_lines"))
-    return run_move_job(spark, records, output_dir(spark, "pgn_lines_to_moves", "moves"))
+    return run_move_job(spark, records, output_dir(spark, "pgn_lines_to_moves", input_key(folder), "moves"))
 
 
 def frame_pgn_lines_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +67,9 @@ def frame_pgn_lines_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_games_table(spark: SparkSession, folder: str) -> DataFrame:
     """Typed games of the feed, written as a Parquet table and returned from it."""
-    out = output_dir(spark, "extract_games", "games")
+    out = output_dir(spark, "extract_games", input_key(folder), "games")
     games = G.extract_games(read_pgn_games(spark, table_path(folder, "pgn_games")))
-    games.write.mode("overwrite").parquet(out)
+    replace_table(games, out)
     return spark.read.schema(schemas.GAMES).parquet(out)
 
 
@@ -111,11 +113,13 @@ def quarantine_pgn_records(spark: SparkSession, folder: str) -> DataFrame:
     returns the quarantine table.
     """
     records = read_pgn_games(spark, table_path(folder, "pgn_games"))
-    quarantine, clean = G.split_quarantine(records)
-    q_out = output_dir(spark, "quarantine_pgn_records", "quarantine")
-    c_out = output_dir(spark, "quarantine_pgn_records", "clean_records")
-    quarantine.select("game_seq", "reason").write.mode("overwrite").parquet(q_out)
-    clean.write.mode("overwrite").parquet(c_out)
+    checked = G.with_problems(records).persist(StorageLevel.DISK_ONLY)
+    quarantine, clean = G.split_quarantine(checked)
+    q_out = output_dir(spark, "quarantine_pgn_records", input_key(folder), "quarantine")
+    c_out = output_dir(spark, "quarantine_pgn_records", input_key(folder), "clean_records")
+    replace_table(quarantine.select("game_seq", "reason"), q_out)
+    replace_table(clean, c_out)
+    checked.unpersist()
     return spark.read.parquet(q_out)
 
 

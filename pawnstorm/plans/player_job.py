@@ -13,7 +13,8 @@ from pawnstorm.operators import games as G
 from pawnstorm.operators import players as PL
 from pawnstorm.operators import reports as R
 from pawnstorm.plans.move_job import framed_records
-from pawnstorm.plans.workspace import output_dir, table_path
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.sinks import replace_table
 from pawnstorm.sources.pgn import read_pgn_games
 
 
@@ -46,10 +47,10 @@ def run_player_job(spark: SparkSession, records: DataFrame, out_dir: str,
     rating progress is computed from the written table.
     """
     pg_out = f"{out_dir}/player_games"
-    player_games_from_records(records, cohort).write.mode("overwrite").parquet(pg_out)
+    replace_table(player_games_from_records(records, cohort), pg_out)
     plays = PL.appearances(spark.read.schema(schemas.PLAYER_GAMES).parquet(pg_out))
     stats_out = f"{out_dir}/player_stats"
-    PL.player_stats(plays).write.mode("overwrite").parquet(stats_out)
+    replace_table(PL.player_stats(plays), stats_out)
     stats = spark.read.schema(schemas.PLAYER_STATS).parquet(stats_out)
     return PlayerReports(
         win_rates=PL.win_rates(plays).orderBy("eloRange"),
@@ -95,7 +96,7 @@ def pgn_to_win_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pgn_to_rating_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Whole player job, second report: rating gained per average bucket."""
-    out = output_dir(spark, "pgn_to_rating_progress")
+    out = output_dir(spark, "pgn_to_rating_progress", input_key(folder))
     return run_player_job(spark, _records(spark, folder), out).rating_progress
 
 
@@ -134,6 +135,6 @@ def pgn_lines_to_win_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pgn_lines_to_rating_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The rating-progress report over a dump stored as lines; writes player_stats."""
-    out = output_dir(spark, "pgn_lines_to_rating_progress")
+    out = output_dir(spark, "pgn_lines_to_rating_progress", input_key(folder))
     records = framed_records(spark, table_path(folder, "pgn_lines"))
     return run_player_job(spark, records, out).rating_progress

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawnstorm import schemas
 from pawnstorm.operators import timing as TT
 from pawnstorm.plans.move_job import moves_from_records
-from pawnstorm.plans.workspace import output_dir, table_path
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
 from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.sources.tables import read_csv, read_moves, write_csv
 
@@ -32,14 +32,14 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def thinking_time_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole timing job over the per-move table."""
-    out = output_dir(spark, "thinking_time_report", "thinking_time_stats")
+    out = output_dir(spark, "thinking_time_report", input_key(folder), "thinking_time_stats")
     return run_timing_job(spark, _moves(spark, folder), out)
 
 
 def pgn_to_thinking_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Move and timing jobs chained, straight from the game feed."""
     records = read_pgn_games(spark, table_path(folder, "pgn_games"))
-    out = output_dir(spark, "pgn_to_thinking_time_stats", "thinking_time_stats")
+    out = output_dir(spark, "pgn_to_thinking_time_stats", input_key(folder), "thinking_time_stats")
     return run_timing_job(spark, moves_from_records(records), out)
 
 

@@ -9,6 +9,7 @@ untouched. A log of batch ids makes re-applying a batch a no-op.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,9 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType,
     full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     if buckets is not None:
         df = df.filter(F.col(BUCKET).isin(list(buckets)))
@@ -58,6 +61,45 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(target, True).close()
 
 
+# Tables that this process wrote itself, whose replaced versions it may delete.
+_WRITTEN: set[str] = set()
+
+
+def replace_table(df: DataFrame, path: str, format: str = "parquet", **options) -> None:
+    """Write ``df`` beside ``path`` and put it there only once it is complete.
+
+    If the write fails, the earlier table stays as it was. A version written by
+    an earlier run is kept next to the new one, under a name with ``_replaced``.
+    """
+    spark = df.sparkSession
+    mine = uuid.uuid4().hex
+    fresh, fs = _hadoop_path(spark, f"{path}_new-{mine}")
+    aside, _ = _hadoop_path(spark, f"{path}_replaced-{mine}")
+    target, _ = _hadoop_path(spark, path)
+    df.write.format(format).options(**options).save(fresh.toString())
+    replaced = fs.exists(target) and fs.rename(target, aside)
+    if not fs.rename(fresh, target):
+        raise OSError(f"cannot move the new table to {path}")
+    if replaced and path in _WRITTEN:
+        fs.delete(aside, True)
+    _WRITTEN.add(path)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def _stored_buckets(spark: SparkSession, log_path: str, wanted: int) -> int:
+    """The table's bucket count, fixed by its first batch; ``wanted`` for a new table."""
+    target, fs = _hadoop_path(spark, log_path)
+    names = [st.getPath().getName() for st in fs.listStatus(target)] if fs.exists(target) else []
+    counts = [int(n.split("=")[1]) for n in names if n.startswith("buckets=")]
+    if not counts:
+        mark(spark, f"{log_path}/buckets={wanted}")
+    return counts[0] if counts else wanted
+
+
 def _batch_state(spark: SparkSession, log_path: str, batch_id: str) -> str | None:
     """'committed', 'prepared' or None for a batch of a table's log."""
     for state in ("committed", "prepared"):
@@ -66,20 +108,13 @@ def _batch_state(spark: SparkSession, log_path: str, batch_id: str) -> str | Non
     return None
 
 
-def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Ids of the batches committed to a table."""
-    target, fs = _hadoop_path(spark, log_path)
-    if not fs.exists(target):
-        return set()
-    names = [st.getPath().getName() for st in fs.listStatus(target)]
-    return {n[: -len(".committed")] for n in names if n.endswith(".committed")}
-
-
 def _buckets_in(spark: SparkSession, path: str) -> list[int]:
     """Bucket numbers present in a bucket-partitioned folder, from its file listing."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error) and error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return []
     found = set()
     for f in files:
@@ -105,7 +140,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
     is a folder of empty marker files next to the table. A rerun
     of a committed batch does nothing; a rerun after a failure in between
     re-applies the same staged buckets, so sums are never added twice.
-    Returns whether the table was written.
+    ``n_buckets`` counts only for a table's first batch, which fixes it. The
+    staging folder goes once the batch is committed. Returns whether the table
+    was written.
     """
     log_path = path.rstrip("/") + "_batches"
     staging = f"{path.rstrip('/')}_staging/{batch_id}"
@@ -113,6 +150,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
     if state == "committed":
         return False
     schema = updates.schema
+    n_buckets = _stored_buckets(spark, log_path, n_buckets)
     if state != "prepared":
         (
             updates.withColumn(BUCKET, key_bucket(key, n_buckets))
@@ -122,8 +160,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
         new_rows = read_keyed(spark, staging + "/updates", schema)
         stored = read_keyed(spark, path, schema, touched)
         merged = combine(stored.unionByName(new_rows)).withColumn(BUCKET, key_bucket(key, n_buckets))
-        # One task per touched bucket; size n_buckets so a bucket fits a task.
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/merged")
+        # A bucket goes to one task, a large one to several.
+        merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging + "/merged")
         mark(spark, f"{log_path}/{batch_id}.prepared")
     if _buckets_in(spark, staging + "/merged"):
         staged = spark.read.schema(StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])).parquet(
@@ -136,4 +174,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str
             .parquet(path)
         )
     mark(spark, f"{log_path}/{batch_id}.committed")
+    if state != "prepared":  # else an earlier run made it
+        folder, fs = _hadoop_path(spark, staging)
+        fs.delete(folder, True)
     return True

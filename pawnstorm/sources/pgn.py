@@ -21,26 +21,9 @@ from pawnstorm import schemas
 EVENT_PREFIX = '[Event "'
 
 
-def spread(df: DataFrame, *by: str) -> DataFrame:
-    """Spread a batch input that has fewer partitions than the session has cores.
-
-    A Parquet file is split only at row-group boundaries, so a small file of
-    one row group is read by one task, and CPU-heavy work on it (parsing
-    text, fitting k-means) would use one core. Such an input is redistributed
-    over the default parallelism: hashed on ``by`` when given (a unique key
-    spreads evenly and needs no sort), else round-robin. A large input
-    already has at least one partition per core and is returned unchanged,
-    with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *by) if by else df.repartition(cores)
-
-
 def read_pgn_games(spark: SparkSession, path: str) -> DataFrame:
     """Scan a game feed stored as Parquet with its declared schema."""
-    return spread(spark.read.schema(schemas.PGN_GAMES).parquet(path), "game_seq")
+    return spark.read.schema(schemas.PGN_GAMES).parquet(path)
 
 
 def read_pgn_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,20 +34,17 @@ def read_pgn_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_pgn_text(spark: SparkSession, path: str) -> DataFrame:
     """Scan PGN text files in parallel, one row per game record.
 
-    The text reader splits on the record separator ``[Event "`` itself, so a
-    game is never cut at a split boundary. The separator is put back so each
-    record reads like a feed record. Text before a file's first game is dropped.
-    Columns: ``source_file``, ``pgn``.
+    A game starts at each line that begins with ``[Event "``, whatever comments
+    hold. The text reader splits on that line start itself, so a game is never
+    cut where a file is split. The separator is put back so each record reads like
+    a feed record. Text before a file's first game is dropped unless its first
+    line could be an event name. Columns: ``source_file``, ``pgn``.
     """
-    raw = spark.read.option("lineSep", EVENT_PREFIX).text(path)
-    return (
-        raw.select(
-            F.col("_metadata.file_name").alias("source_file"),
-            F.concat(F.lit(EVENT_PREFIX), F.col("value")).alias("pgn"),
-        )
-        # The piece before a file's first separator is not a game.
-        .filter(F.col("pgn").rlike(r'^\[Event "[^"\r\n]*"\]'))
-    )
+    raw = spark.read.option("lineSep", "\n" + EVENT_PREFIX).text(path)
+    # Only a file's first game still has its own prefix.
+    record = F.when(F.col("value").startswith(EVENT_PREFIX), F.col("value")).otherwise(F.concat(F.lit(EVENT_PREFIX), F.col("value")))
+    named = raw.select(F.col("_metadata.file_name").alias("source_file"), record.alias("pgn"))
+    return named.filter(F.col("pgn").rlike(r'^\[Event "[^\n]*"'))
 
 
 def frame_pgn_lines(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:

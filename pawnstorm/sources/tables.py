@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pawnstorm import schemas
+from pawnstorm.sinks import replace_table
 
 # File names a result folder's data files match; markers and checksums do not.
 PART_FILE_GLOB = "*part*.csv"
@@ -39,8 +40,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as a headed CSV folder, replacing earlier output at ``path``.
+
+    Strings keep their outer white space.
+    """
+    replace_table(df, path, "csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -53,28 +57,11 @@ def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> Dat
     return _typed_reader(spark, schema).option("pathGlobFilter", PART_FILE_GLOB).csv(path)
 
 
-def read_moves(spark: SparkSession, path: str, row_identity: bool = False) -> DataFrame:
-    """Scan the per-move table (Parquet) with its declared schema.
-
-    With ``row_identity`` the rows carry ``_row_file`` and ``_row_index``
-    (see ``with_row_identity``), taken at the scan.
-    """
-    df = spark.read.schema(schemas.MOVES).parquet(path)
-    return with_row_identity(df) if row_identity else df
+def read_moves(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the per-move table (Parquet) with its declared schema."""
+    return spark.read.schema(schemas.MOVES).parquet(path)
 
 
 def read_moves_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a per-move table written as headed CSV, with its declared schema."""
     return read_csv(spark, path, schemas.MOVES)
-
-
-def with_row_identity(df: DataFrame) -> DataFrame:
-    """Add ``_row_file`` and ``_row_index``: a Parquet row's file and position.
-
-    The pair names a row independently of how files are split into tasks, so
-    seeded choices keyed on it give the same rows under any partitioning, and
-    exact repeats stored twice still get different keys.
-    """
-    return df.withColumn("_row_file", F.col("_metadata.file_name")).withColumn(
-        "_row_index", F.col("_metadata.row_index")
-    )

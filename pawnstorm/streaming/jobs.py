@@ -18,10 +18,12 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from pawnstorm import schemas
@@ -33,7 +35,7 @@ from pawnstorm.plans.incremental import PLAYER_TOTALS, merge_player_totals
 from pawnstorm.plans.move_job import moves_from_records
 from pawnstorm.plans.player_job import appearances_from_records
 from pawnstorm.plans.workspace import input_key, output_dir
-from pawnstorm.sinks import read_keyed
+from pawnstorm.sinks import exists, is_missing, read_keyed, replace_table
 
 FEED_FILES = "pgn_games.parquet"
 
@@ -76,7 +78,9 @@ def _read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFram
     full = StructType(list(schema.fields) + [StructField("epoch", LongType())])
     try:
         return spark.read.schema(full).parquet(path).drop("epoch")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -119,7 +123,7 @@ def start_win_rates(stream: DataFrame, result_out: str, checkpoint: str,
     totals = PL.win_rates(appearances_from_records(stream))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_out)
+        replace_table(batch.coalesce(1), result_out)
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -150,7 +154,9 @@ def start_player_stats(stream: DataFrame, table: str, checkpoint: str,
     plays = appearances_from_records(stream)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_player_totals(batch.sparkSession, table, batch, f"epoch={epoch}", n_buckets)
+        # Epochs start again with a new checkpoint; the query's ID lives in the checkpoint.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_player_totals(batch.sparkSession, table, batch, f"query={query}-epoch={epoch}", n_buckets)
 
     writer = plays.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now).start()
@@ -182,7 +188,7 @@ def start_thinking_time_stats(stream: DataFrame, result_out: str, checkpoint: st
     stats = TT.thinking_time_stats(moves_from_records(stream))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_out)
+        replace_table(batch.coalesce(1), result_out)
 
     writer = (
         stats.writeStream.outputMode("complete")
@@ -268,9 +274,11 @@ def start_quarantine_records(stream: DataFrame, quarantine_out: str, games_out:
     """Route each batch's unparsable records to a quarantine table, the rest to games."""
 
     def route(batch: DataFrame, epoch: int) -> None:
-        quarantine, clean = G.split_quarantine(batch)
+        checked = G.with_problems(batch).persist(StorageLevel.DISK_ONLY)
+        quarantine, clean = G.split_quarantine(checked)
         write_epoch(quarantine.select(*QUARANTINE.fieldNames()), quarantine_out, epoch)
         write_epoch(G.extract_games(clean, keep=("game_seq", "arrived_at")), games_out, epoch)
+        checked.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
     return _trigger(writer, available_now).start()
@@ -342,10 +350,10 @@ def start_hourly_games(stream: DataFrame, out: str, checkpoint: str,
     """
     tags = P.tag_region("pgn")
     ev = F.try_to_timestamp(
-        F.concat_ws(" ", P.tag_value(tags, "UTCDate"), P.tag_value(tags, "UTCTime")),
-        F.lit("yyyy.MM.dd HH:mm:ss"),
+        F.concat_ws(" ", P.tag_value(tags, "UTCDate"), P.tag_value(tags, "UTCTime"), F.lit("+0000")),
+        F.lit("yyyy.MM.dd HH:mm:ss Z"),
     )
-    start = F.date_trunc("hour", ev)
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(ev) / 3600) * 3600)
     end = start + F.expr(f"INTERVAL {int(WINDOW.total_seconds())} SECONDS")
     deadline = end + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
     rows = (
@@ -367,11 +375,10 @@ def start_hourly_games(stream: DataFrame, out: str, checkpoint: str,
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of the windows still open, read from the job's state store."""
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except Exception:
+    """Counts of the windows still open, read from the job's state store; none before its first batch."""
+    if not exists(spark, checkpoint + "/commits/0"):
         return spark.createDataFrame([], HOURLY)
+    state = spark.read.format("statestore").load(checkpoint)
     return state.select(
         F.col("key.window_start").alias("window_start"),
         F.col("value.groupState.window_end").alias("window_end"),
@@ -384,7 +391,9 @@ def hourly_result(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
     """Emitted windows plus the windows still open, one row per window."""
     try:
         emitted = spark.read.schema(HOURLY).parquet(out)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         emitted = spark.createDataFrame([], HOURLY)
     both = emitted.unionByName(open_windows(spark, checkpoint))
     return both.groupBy("window_start", "window_end").agg(

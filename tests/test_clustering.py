@@ -20,7 +20,7 @@ from pawnstorm import schemas
 from pawnstorm.operators import clustering as C
 from pawnstorm.operators import games as G
 from pawnstorm.operators import reports as R
-from pawnstorm.operators.sampling import sample_rows
+from pawnstorm.operators.sampling import sample_table
 from pawnstorm.plans import cluster_job, move_job
 from pawnstorm.plans.workspace import table_path
 from pawnstorm.sources.pgn import read_pgn_games
@@ -126,13 +126,12 @@ def test_mover_rating_clustering(spark, sf001):
 
 
 def test_sample_is_seeded_and_bounded(spark, sf001):
-    moves = read_moves(spark, table_path(sf001, "moves"), row_identity=True)
-    key = ["_row_file", "_row_index"]
-    one = sample_rows(moves.repartition(1), 0.01, 7, key=key).select(*key).collect()
-    many = sample_rows(moves.repartition(7), 0.01, 7, key=key).select(*key).collect()
-    assert sorted(one) == sorted(many)
-    other = sample_rows(moves, 0.01, 8, key=key).select(*key).collect()
-    assert sorted(one) != sorted(other)
+    moves = read_moves(spark, table_path(sf001, "moves"))
+    one = sample_table(moves.repartition(1), 0.01, 7).collect()
+    many = sample_table(moves.repartition(7), 0.01, 7).collect()
+    assert sorted(map(str, one)) == sorted(map(str, many))
+    other = sample_table(moves, 0.01, 8).collect()
+    assert sorted(map(str, one)) != sorted(map(str, other))
     n = moves.count()
     bound = 4 * math.sqrt(n * 0.01 * 0.99)
     assert abs(len(one) - n * 0.01) <= bound

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pawnstorm.operators import games as G
 from pawnstorm.operators import players as PL
 from pawnstorm.plans import incremental as INC
-from pawnstorm.sinks import read_keyed
+from pawnstorm.plans.workspace import table_path
+from pawnstorm.sinks import exists, read_keyed
+from pawnstorm.sources.pgn import read_pgn_games
 from tests.conftest import assert_same_rows
 
 
@@ -18,7 +21,7 @@ def test_upsert_games_rerun_is_a_no_op(spark, sf001):
 
 
 def test_merging_a_batch_twice_or_under_a_new_id_keeps_the_newest(spark, sf001, tmp_path):
-    games = INC._games_with_arrival(spark, sf001)
+    games = G.extract_games(read_pgn_games(spark, table_path(sf001, "pgn_games")), keep=("game_seq", "arrived_at"))
     table = str(tmp_path / "games")
     early = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.lit(INC.SPLIT_AT))
     assert INC.merge_games(spark, table, games.filter(early), "one")
@@ -54,3 +57,23 @@ def test_totals_added_once_per_batch(spark, tmp_path):
              for r in PL.stats_from_totals(read_keyed(spark, table, INC.PLAYER_TOTALS)).collect()}
     # a: buckets 15, 16, 15, 16 -> floor(15.5) = 15; changes 4 - 2 + 4 - 2 = 4.
     assert stats == {"a": (15, 4), "b": (9, 1)}
+
+
+def test_bucket_count_is_fixed_by_the_first_batch_and_staging_goes(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    plays = spark.range(20).selectExpr("concat('p', id) player", "1 eloRange", "1 ratingDiff", "'White' color", "0 win")
+    INC.merge_player_totals(spark, table, plays, "one", n_buckets=8)
+    INC.merge_player_totals(spark, table, plays, "two", n_buckets=16)
+    rows = read_keyed(spark, table, INC.PLAYER_TOTALS).collect()
+    assert len(rows) == 20 and {r.appearances for r in rows} == {2}
+    assert not exists(spark, table + "_staging/one") and not exists(spark, table + "_staging/two")
+
+
+def test_utc_date_in_any_session_time_zone(spark):
+    time = spark.sql("select timestamp '2024-09-02 01:00:00+00:00' t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert str(time.select(INC.utc_date("t")).first()[0]) == "2024-09-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,4 +1,4 @@
-"""Physical plans: scans read only the columns a job uses, and small inputs are the ones spread."""
+"""Physical plans: scans read only the columns a job uses and are not shuffled."""
 
 from __future__ import annotations
 
@@ -38,9 +38,6 @@ def test_parsing_reads_only_the_record_text(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_small_feed_is_spread_by_key_and_large_scans_are_not(spark, sf001):
-    feed = read_pgn_games(spark, table_path(sf001, "pgn_games"))
-    assert feed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert "hashpartitioning(game_seq" in _plan(feed)
-    moves = read_moves(spark, table_path(sf001, "moves"))
-    assert "Exchange" not in _plan(moves)
+def test_scans_are_never_shuffled_by_size(spark, sf001):
+    assert "Exchange" not in _plan(read_pgn_games(spark, table_path(sf001, "pgn_games")))
+    assert "Exchange" not in _plan(read_moves(spark, table_path(sf001, "moves")))
