@@ -54,8 +54,10 @@ def corpus_statistics(docs: DataFrame) -> DataFrame:
                     pairs += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
                 words.update(w for w in raw.split() if 1 < len(w) <= DICTIONARY_LENGTH and w.isalpha())
         some = np.flatnonzero(pairs)
-        yield pd.DataFrame({"kind": "pair", "item": some.astype(str), "n": pairs[some]})
-        yield pd.DataFrame({"kind": "word", "item": [w.decode() for w in words], "n": list(words.values())})
+        if len(some):
+            yield pd.DataFrame({"kind": "pair", "item": [str(i) for i in some], "n": pairs[some]})
+        if words:
+            yield pd.DataFrame({"kind": "word", "item": [w.decode() for w in words], "n": list(words.values())})
 
     return docs.select("text").mapInPandas(counted, "kind string, item string, n long").groupBy("kind", "item").agg(F.sum("n").alias("n"))
 

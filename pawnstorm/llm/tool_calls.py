@@ -31,11 +31,12 @@ def ordered_calls(calls: DataFrame) -> DataFrame:
     places = save(calls.select(*_KEY, F.struct(F.col("turn").alias("turn"), F.lit(0).cast("long").alias("step")).alias("place"), F.lit(False).alias("moved"), F.lit(False).alias("circular")), "call-places")
     while True:
         behind = F.struct(F.col("place.turn").alias("turn"), (F.col("place.step") + 1).alias("step"))
-        earliest = needs.join(places.where("not circular").select("conv_id", F.col("call_id").alias("needed"), behind.alias("behind")), ["conv_id", "needed"]).groupBy(*_KEY).agg(F.max("behind").alias("behind"))
-        early = save(earliest.join(places.where("not circular"), _KEY).where(F.col("behind") > F.col("place")).select(*_KEY, "behind"), "early-calls")
+        needed = places.select("conv_id", F.col("call_id").alias("needed"), behind.alias("behind"), F.col("circular").alias("stuck"))
+        earliest = needs.join(needed, ["conv_id", "needed"]).groupBy(*_KEY).agg(F.max("behind").alias("behind"), F.max("stuck").alias("stuck"))
+        early = save(earliest.join(places.where("not circular"), _KEY).where(F.col("stuck") | (F.col("behind") > F.col("place"))).select(*_KEY, "behind", "stuck"), "early-calls")
         if early.isEmpty():
             return calls.join(places.select(*_KEY, F.col("place.turn").alias("after_turn"), F.col("place.step").alias("after_step"), "circular"), _KEY)
-        places = places.join(early, _KEY, "left").select(*_KEY, F.coalesce("behind", "place").alias("place"), (F.col("moved") | F.col("behind").isNotNull()).alias("moved"), "circular")
+        places = places.join(early, _KEY, "left").select(*_KEY, F.greatest("behind", "place").alias("place"), (F.col("moved") | F.col("behind").isNotNull()).alias("moved"), (F.col("circular") | F.coalesce("stuck", F.lit(False))).alias("circular"))
         moves = places.where("moved").groupBy("conv_id").agg(F.count("*").alias("moves"))
         places = save(places.join(moves, "conv_id", "left").withColumn("circular", F.col("circular") | F.coalesce(F.col("place.step") > F.col("moves"), F.lit(False))).drop("moves"), "call-places")
 
