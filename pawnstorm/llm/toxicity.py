@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from pawnstorm.llm.storage import save
 from pawnstorm.llm.textbytes import blocks, byte_codes, fold_case
 
 SIZES = (4, 5)
@@ -133,8 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROW
         for b in batches:
             yield pd.DataFrame({"toxic": b["toxic"], "grams": [g.tobytes() for g in text_features(b["text"])]})
 
-    got = sample.mapInPandas(featured, "toxic int, grams binary").toPandas()
-    return fit_weights([np.frombuffer(g, np.int32) for g in got["grams"]], got["toxic"].to_numpy())
+    # Read part by part, so that the sample is held only once.
+    rows = [(r["toxic"], np.frombuffer(r["grams"], np.int32)) for r in save(sample.mapInPandas(featured, "toxic int, grams binary"), "toxicity-sample").toLocalIterator()]
+    return fit_weights([grams for _, grams in rows], np.array([toxic for toxic, _ in rows]))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
