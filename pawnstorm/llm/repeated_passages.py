@@ -4,8 +4,9 @@ Every string of ``LENGTH`` bytes holds a landmark: the piece of it, of a given
 size, with the smallest hash. Equal strings have equal landmarks, so strings
 whose landmark no other document has never leave their document. The others are
 sent in segments of a few landmarks. All but the first holder of a segment lose
-it whole. The segments' first copies are cut into slices of one landmark each,
-all slices of a landmark meet in one task, and a suffix array of them, made by
+it whole. The segments' first copies are cut into slices of one landmark each.
+Strings with a longer landmark that no other segment has stay where they are.
+All slices of a landmark meet in one task, and a suffix array of them, made by
 induced sorting, brings equal strings side by side.
 """
 
@@ -27,8 +28,9 @@ from pawnstorm.llm.textbytes import blocks, byte_codes
 LENGTH = 50
 
 # Bytes of a landmark: long ones tell copied text from common phrases, short ones
-# are fewer and keep longer slices together.
-RARE, WIDE = 32, 20
+# are fewer and keep longer slices together. Texts are told apart by RARE, the
+# much fewer segments by STRICT, and slices are cut by WIDE.
+RARE, STRICT, WIDE = 32, 40, 20
 
 # Landmarks are counted in this many parts, and marked in a table of fixed size.
 PARTS = 256
@@ -38,7 +40,7 @@ FILTER_BITS = 27
 SORTED_BYTES = 1 << 21
 
 # Landmarks per segment, on average.
-SEGMENT_RUNS = 5
+SEGMENT_RUNS = 10
 
 _CODES = byte_codes(3)
 _BASE = 0x9E3779B97F4A7C15
@@ -84,8 +86,8 @@ def _runs(texts: pd.Series, piece: int) -> Iterator[tuple[int, np.ndarray, np.nd
         yield first, data, starts, at[new], np.diff(np.append(new, len(at))), marks[new], text[new]
 
 
-def _shared_landmarks(docs: DataFrame) -> np.ndarray:
-    """Bit table of the landmarks that more than one text has, of the same size for any corpus.
+def _shared_landmarks(texts: DataFrame, piece: int) -> np.ndarray:
+    """Bit table of the landmarks that more than one of ``texts(text)`` has, of the same size for any corpus.
 
     Rows of packed hashes are shuffled by part. A hash that stands twice in a part
     is shared, as each block of texts sends those of one text once, of more twice.
@@ -93,7 +95,7 @@ def _shared_landmarks(docs: DataFrame) -> np.ndarray:
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for _, _, starts, _, _, marks, text in _runs(b["text"], RARE):
+            for _, _, starts, _, _, marks, text in _runs(b["text"], piece):
                 order = np.lexsort((text, marks))
                 marks, text = marks[order], text[order]
                 once = np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]))
@@ -116,13 +118,25 @@ def _shared_landmarks(docs: DataFrame) -> np.ndarray:
             bits[marks[1:][marks[1:] == marks[:-1]] >> np.uint32(32 - width)] = True
             yield pd.DataFrame({"part": [part], "bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
 
-    parts = docs.select("text").mapInPandas(sent, "part int, marks binary").repartition("part").mapInPandas(marked, "part int, bits binary")
+    parts = texts.mapInPandas(sent, "part int, marks binary").repartition("part").mapInPandas(marked, "part int, bits binary")
     out = np.zeros((PARTS, 1 << (width - 3)), np.uint8)
     for row in parts.toLocalIterator():
         out[row["part"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return out.reshape(-1)
 
 
+def _in_table(marks: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Places of the landmarks that the bit ``table`` has."""
+    bit = (marks >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)) & 1)
+
+
+def _strings(at: np.ndarray, count: np.ndarray, runs: np.ndarray, size: int) -> np.ndarray:
+    """Whether a string of one of ``runs`` starts at each of ``size`` places."""
+    at, count = at[runs], count[runs]
+    return np.cumsum(np.bincount(at, minlength=size + 1) - np.bincount(at + count, minlength=size + 1))[:size] > 0
+
+
 def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
     """Stretches of strings whose landmarks are in ``shared``, cut where a landmark says so.
 
@@ -134,8 +148,7 @@ def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
         for b in batches:
             ids, texts = b["doc_id"].to_numpy(), b["text"]
             for first, data, starts, at, count, marks, text in _runs(texts, RARE):
-                bit = (marks >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                hit = np.flatnonzero(shared[bit >> 3] >> (7 - (bit & 7)) & 1)
+                hit = _in_table(marks, shared)
                 if not len(hit):
                     continue
                 at, count, marks, text = at[hit], count[hit], marks[hit], text[hit]
@@ -162,16 +175,25 @@ def _named(raw: bytes, at: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray,
     return np.array(name, np.uint64).view(np.int64), piece
 
 
-def _slices(segments: DataFrame) -> DataFrame:
+def _slices(segments: DataFrame, shared: np.ndarray) -> DataFrame:
     """A row for each landmark's strings in ``segments(name, segment, first)``.
 
+    Strings whose longer landmark is not in ``shared`` are left out.
     ``slice`` has their bytes, only once for equal ones of a block.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             names, firsts = b["name"].to_numpy(), b["first"].to_numpy()
-            for first, data, starts, at, count, marks, text in _runs(b["segment"], WIDE):
+            strict = (_strings(at, count, _in_table(marks, shared), len(data)) for _, data, _, at, count, marks, _ in _runs(b["segment"], STRICT))
+            for kept, (first, data, starts, at, count, marks, text) in zip(strict, _runs(b["segment"], WIDE)):
+                run = np.repeat(np.arange(len(at)), count)
+                place = np.arange(len(run)) + np.repeat(at - np.cumsum(count) + count, count)
+                run, place = run[kept[place]], place[kept[place]]
+                if not len(run):
+                    continue
+                new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1)))
+                at, count, marks, text = place[new], np.diff(np.append(new, len(run))), marks[run[new]], text[run[new]]
                 part, piece = _named(data.tobytes(), at, count)
                 row = first + text
                 yield pd.DataFrame({"mark": (marks >> np.uint64(40)).astype(np.int32), "part": part, "name": names[row], "first": firsts[row], "at": at - starts[text], "slice": piece})
@@ -182,7 +204,9 @@ def _slices(segments: DataFrame) -> DataFrame:
 def _first_holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each slice, runs of its strings with the smallest ID of a document that has them.
 
-    ``batches`` are sorted by landmark and have ``mark, part, slice, first``.
+    ``batches`` are sorted by landmark and have ``mark, part, slice, first, last``:
+    the smallest and largest ID of the slice's segments. Runs that no segment of
+    the slice repeats from an earlier document are left out.
     """
     held: list[pd.DataFrame] = []
     size = 0
@@ -225,6 +249,8 @@ def _sorted_holders(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         start = np.flatnonzero(inside & ((place == 0) | (np.append(-1, holder[:-1]) != holder)))
         stop = np.append(start[1:], len(data))
         stop = np.minimum(stop, (np.cumsum(n) - LENGTH + 1)[owner[start]])
+        repeats = holder[start] < part["last"].to_numpy()[owner[start]]
+        start, stop = start[repeats], stop[repeats]
         yield pd.DataFrame({"mark": part["mark"].to_numpy()[owner[start]], "part": part["part"].to_numpy()[owner[start]], "from": place[start], "to": place[start] + stop - start, "holder": holder[start]})
 
 
@@ -236,12 +262,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     repeats or without an ID have no row.
     """
     known = docs.where("doc_id is not null")
-    segments = save(_segments(known, _shared_landmarks(known)), "segments")
+    segments = save(_segments(known, _shared_landmarks(known.select("text"), RARE)), "segments")
     firsts = save(segments.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("segment").alias("segment")), "first-segments")
 
     # A segment's first holder may still repeat parts of other segments.
-    slices = _slices(firsts)
-    by_mark = slices.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("slice").alias("slice")).repartition("mark").sortWithinPartitions("mark")
+    slices = _slices(firsts, _shared_landmarks(firsts.select(F.col("segment").alias("text")), STRICT))
+    # Dealt by landmark before the grouping, so that the bytes are shuffled once.
+    dealt = slices.select("mark", "part", "first", "slice").repartition("mark")
+    by_mark = dealt.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("first").alias("last"), F.max("slice").alias("slice")).sortWithinPartitions("mark")
     holders = by_mark.mapInPandas(_first_holders, "mark int, part long, `from` long, `to` long, holder long")
     earlier = slices.drop("slice").join(holders, ["mark", "part"]).where("holder < first")
     ends = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))

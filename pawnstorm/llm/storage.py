@@ -16,5 +16,5 @@ def save(df: DataFrame, name: str) -> DataFrame:
     after executors were lost. Every call makes a folder of its own.
     """
     path = output_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
