@@ -36,6 +36,9 @@ RARE, STRICT, WIDE = 32, 40, 20
 PARTS = 256
 FILTER_BITS = 27
 
+# Landmarks sent together: the more, the smaller the steps between sorted ones.
+SENT_MARKS = 1 << 22
+
 # Bytes of slices sorted at once, short of one landmark with more.
 SORTED_BYTES = 1 << 21
 
@@ -86,6 +89,17 @@ def _runs(texts: pd.Series, piece: int) -> Iterator[tuple[int, np.ndarray, np.nd
         yield first, data, starts, at[new], np.diff(np.append(new, len(at))), marks[new], text[new]
 
 
+def _packed(marks: np.ndarray) -> bytes:
+    """Sorted 32-bit ``marks`` as the steps between them, high bytes first, which are mostly zero."""
+    steps = np.diff(marks, prepend=np.uint32(0)).astype(">u4")
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view(">u4")
+    return np.cumsum(steps.reshape(-1), dtype=np.uint32)
+
+
 def _shared_landmarks(texts: DataFrame, piece: int) -> np.ndarray:
     """Bit table of the landmarks that more than one of ``texts(text)`` has, of the same size for any corpus.
 
@@ -93,27 +107,37 @@ def _shared_landmarks(texts: DataFrame, piece: int) -> np.ndarray:
     is shared, as each block of texts sends those of one text once, of more twice.
     """
 
+    def parted(held: list[np.ndarray]) -> pd.DataFrame:
+        marks = np.sort(np.concatenate(held))
+        cuts = np.searchsorted(marks, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56))
+        low = (marks >> np.uint64(24)).astype(np.uint32)
+        return pd.DataFrame({"part": np.arange(PARTS, dtype=np.int32), "marks": [_packed(low[a:z]) for a, z in zip([0, *cuts], [*cuts, len(marks)])]})
+
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for b in batches:
             for _, _, starts, _, _, marks, text in _runs(b["text"], piece):
-                order = np.lexsort((text, marks))
+                order = np.argsort(marks, kind="stable")  # texts stay in order
                 marks, text = marks[order], text[order]
                 once = np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]))
                 marks = marks[once]
-                marks = marks[np.append([True] * min(2, len(marks)), marks[2:] != marks[:-2])]
-                cuts = np.searchsorted(marks, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56))
-                parts = [(marks >> np.uint64(24)).astype(np.uint32)[a:z].tobytes() for a, z in zip([0, *cuts], [*cuts, len(marks)])]
-                yield pd.DataFrame({"part": np.arange(PARTS, dtype=np.int32), "marks": parts})
+                held.append(marks[np.append([True] * min(2, len(marks)), marks[2:] != marks[:-2])])
+                size += len(held[-1])
+                if size >= SENT_MARKS:
+                    yield parted(held)
+                    held, size = [], 0
+        if held:
+            yield parted(held)
 
     width = FILTER_BITS - PARTS.bit_length() + 1
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list[bytes]] = {}
+        held: dict[int, list[np.ndarray]] = {}
         for b in batches:
             for part, marks in zip(b["part"], b["marks"]):
-                held.setdefault(part, []).append(marks)
+                held.setdefault(part, []).append(_unpacked(marks))
         for part, some in held.items():
-            marks = np.sort(np.frombuffer(b"".join(some), np.uint32))
+            marks = np.sort(np.concatenate(some))
             bits = np.zeros(1 << width, bool)
             bits[marks[1:][marks[1:] == marks[:-1]] >> np.uint32(32 - width)] = True
             yield pd.DataFrame({"part": [part], "bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
@@ -251,7 +275,7 @@ def _sorted_holders(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         stop = np.minimum(stop, (np.cumsum(n) - LENGTH + 1)[owner[start]])
         repeats = holder[start] < part["last"].to_numpy()[owner[start]]
         start, stop = start[repeats], stop[repeats]
-        yield pd.DataFrame({"mark": part["mark"].to_numpy()[owner[start]], "part": part["part"].to_numpy()[owner[start]], "from": place[start], "to": place[start] + stop - start, "holder": holder[start]})
+        yield pd.DataFrame({"part": part["part"].to_numpy()[owner[start]], "from": place[start], "to": place[start] + stop - start, "holder": holder[start]})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -270,8 +294,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Dealt by landmark before the grouping, so that the bytes are shuffled once.
     dealt = slices.select("mark", "part", "first", "slice").repartition("mark")
     by_mark = dealt.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("first").alias("last"), F.max("slice").alias("slice")).sortWithinPartitions("mark")
-    holders = by_mark.mapInPandas(_first_holders, "mark int, part long, `from` long, `to` long, holder long")
-    earlier = slices.drop("slice").join(holders, ["mark", "part"]).where("holder < first")
+    holders = by_mark.mapInPandas(_first_holders, "part long, `from` long, `to` long, holder long")
+    earlier = slices.drop("mark", "slice").join(holders, "part").where("holder < first")
     ends = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))
     inner = earlier.groupBy("name").agg(F.collect_list(ends).alias("inner"))
 
