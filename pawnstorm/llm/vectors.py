@@ -3,8 +3,8 @@
 Vectors of one label are dealt to overlapping clusters of bounded size. Each
 cluster part gets its own pruned graph, the neighbour lists of a vector from all
 of them are united, and every vector then searches its home cluster from the
-medoid, widening the search while it finds vectors in range. Cosines of what is
-found are checked in double precision.
+medoid and from the dense groups closest to it, widening the search while it
+finds vectors in range. Cosines of what is found are checked in double precision.
 """
 
 from __future__ import annotations
@@ -32,6 +32,12 @@ OVERLAP = 0.15
 CANDIDATES, DEGREE, PRUNING = 48, 20, 1.2
 BEAM = 32
 
+# Neighbours kept for vectors well outside a dense group, so that a search can leave it.
+OUTSIDE = 5
+
+# Vectors in range from which a group counts as dense, and dense groups a search starts from.
+CROWD, STARTS = 8, 8
+
 
 def _units(embedding: pd.Series) -> np.ndarray:
     rows = np.stack(embedding.to_numpy()).astype(np.float64)
@@ -83,24 +89,21 @@ def _assigned(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<float>").alias("embedding"), "copies").mapInPandas(assign, schema)
 
 
-def pruned_graph(units: np.ndarray) -> np.ndarray:
-    """Neighbour table of ``units``, -1 where a row has fewer than ``DEGREE``.
+def _pruned(near: np.ndarray, allowed: np.ndarray, degree: int) -> np.ndarray:
+    """Up to ``degree`` of the closest ``allowed`` vectors of each row, -1 where there are fewer.
 
-    Of its closest vectors a node keeps the nearest, drops those much closer to
-    that one than to itself, and goes on with the rest.
+    A row keeps the nearest, drops those much closer to that one than to itself,
+    and goes on with the rest.
     """
-    n = len(units)
-    near = (units @ units.T).astype(np.float32)
-    np.fill_diagonal(near, -2)
-    k = min(CANDIDATES, n - 1)
-    if k < 1:
-        return np.full((n, 1), -1)
-    some = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    own = np.take_along_axis(near, some, axis=1)
+    n = len(near)
+    k, every = min(CANDIDATES, n - 1), np.arange(n)
+    ranked = np.where(allowed, near, -2)
+    some = np.argpartition(-ranked, k - 1, axis=1)[:, :k]
+    own = np.take_along_axis(ranked, some, axis=1)
     by = np.argsort(-own, axis=1, kind="stable")
     some, own = np.take_along_axis(some, by, axis=1), np.take_along_axis(own, by, axis=1)
-    alive, out, every = np.ones((n, k), bool), np.full((n, DEGREE), -1), np.arange(n)
-    for j in range(DEGREE):
+    alive, out = own > -2, np.full((n, degree), -1)
+    for j in range(degree):
         left = alive.any(axis=1)
         if not left.any():
             break
@@ -113,12 +116,53 @@ def pruned_graph(units: np.ndarray) -> np.ndarray:
     return out
 
 
+def pruned_graph(units: np.ndarray) -> np.ndarray:
+    """Neighbour table of ``units``, -1 where a row has fewer than ``DEGREE``.
+
+    Where the closest vectors all lie in one dense group, ``OUTSIDE`` places are
+    for vectors at least twice as far away as those.
+    """
+    n = len(units)
+    near = (units @ units.T).astype(np.float32)
+    np.fill_diagonal(near, -2)
+    if n < 2:
+        return np.full((n, 1), -1)
+    out = _pruned(near, near > -2, DEGREE)
+    k = min(CANDIDATES, n - 1)
+    edge = np.partition(near, n - k, axis=1)[:, n - k]
+    far = (near > -2) & (1 - near >= 4 * np.maximum(1 - edge, 1e-6)[:, None])
+    beyond = _pruned(near, far, OUTSIDE)
+    # Only a full row gives up places.
+    given = (beyond >= 0) & (out[:, -OUTSIDE:] >= 0).all(axis=1)[:, None]
+    free = out[:, -OUTSIDE:] < 0
+    out[:, -OUTSIDE:] = np.where(given | free, beyond, out[:, -OUTSIDE:])
+    return out
+
+
+def dense_starts(units: np.ndarray, radius: float) -> np.ndarray:
+    """Members that have every vector with ``CROWD`` others in range in their own range.
+
+    The neighbours of such vectors can all be of their own group, so that no
+    path leads there from elsewhere.
+    """
+    single = units.astype(np.float32)
+    close = single @ single.T >= radius
+    crowd = close.sum(axis=1)
+    open_ = crowd > CROWD
+    out = []
+    for i in np.argsort(-crowd, kind="stable"):
+        if open_[i]:
+            out.append(i)
+            open_ &= ~close[i]
+    return np.array(out, np.int64)
+
+
 def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: float, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(query, member)`` with a cosine of at least ``radius``.
 
-    A beam of the best members moves from the medoid through ``graph`` until it
-    has nothing new to look at. A query that is itself member ``known`` (else -1)
-    starts from there as well. From there on, the neighbours of everything in
+    A beam of the best members moves from the medoid and the closest
+    :func:`dense_starts` through ``graph`` until it has nothing new to look at. A
+    query that is itself member ``known`` (else -1) starts from there as well. From there on, the neighbours of everything in
     range are looked at too, as long as that brings more.
     """
     single, asked = units.astype(np.float32), queries.astype(np.float32)
@@ -137,6 +181,17 @@ def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: fl
         seen[own, known[own]] = True
         beam[own, 1], score[own, 1], fresh[own, 1] = known[own], 1, True
     slack = radius - 0.02
+    dense = dense_starts(units, radius)
+    if len(dense):
+        close = asked @ single[dense].T
+        top = np.argsort(-close, axis=1, kind="stable")[:, : min(STARTS, width - 2)]
+        for j in range(top.shape[1]):
+            at = dense[top[:, j]]
+            new = np.flatnonzero(~seen[rows, at])
+            at, value = at[new], close[new, top[new, j]]
+            seen[new, at] = True
+            beam[new, 2 + j], score[new, 2 + j], fresh[new, 2 + j] = at, value, True
+            found.append((new, at, value))
     while True:
         active = np.flatnonzero(fresh.any(axis=1))
         if not len(active):
@@ -233,10 +288,11 @@ def linked_nodes(nodes: DataFrame, radius: float) -> DataFrame:
     def lists(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
         graph = pruned_graph(_units(rows["embedding"]))
-        # Each edge is also followed backward.
+        # Edges are also followed backward, but not those in the places for leaving a
+        # group: whole groups share such a neighbour, and its list would hold them all.
         a, j = np.nonzero(graph >= 0)
-        b = graph[a, j]
-        pairs = np.unique(np.concatenate([a * len(ids) + b, b * len(ids) + a]))
+        b, back = graph[a, j], j < DEGREE - OUTSIDE
+        pairs = np.unique(np.concatenate([a * len(ids) + b, b[back] * len(ids) + a[back]]))
         a, b = np.divmod(pairs, len(ids))
         return pd.DataFrame({"node": ids, "near": np.split(ids[b], np.searchsorted(a, np.arange(1, len(ids))))})
 

@@ -232,6 +232,19 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.audited_recall(table, found) >= 0.95
 
 
+def test_vector_links_between_parts_of_a_cluster_with_dense_groups(spark):
+    rng = np.random.default_rng(3)
+    # Groups that lie close enough to one another to share clusters of several parts.
+    middle = rng.normal(size=32)
+    groups = [middle + 0.6 * rng.normal(size=32) for _ in range(34)]
+    rows = np.concatenate([g + 0.1 * rng.normal(size=(300, 32)) for g in groups]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    units = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    true = (units @ units.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table).collect()}
+    assert sum(found.values()) >= 0.98 * true.sum() and all(found[i] <= n + 1 for i, n in enumerate(true))
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: sharding.shard_documents(d)[0], simhash.near_duplicate_components, simhash.drop_near_duplicates, repeated_passages.remove_repeats,
     packing.pack_documents, secret_scan.mask_secrets, lambda d: vectors.near_duplicate_vectors(d.selectExpr("doc_id vec_id", "array(cast(1 as float)) embedding", "1 label")),
