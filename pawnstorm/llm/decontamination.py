@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders. Windows of five template
 tokens are joined with the benchmark's by hash. Where windows of one item line
-up in a document, what fills the placeholders must map one to one: each value of
-the item always stands for the same value in the document.
+up in a document, each value of the item must always stand for the same value in
+the document. Different values of the item may become the same one.
 """
 
 from __future__ import annotations
@@ -149,8 +149,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     pairs = F.filter(F.arrays_zip("asked", "fillings"), lambda p: p["asked"] != 0)
     lined = hits.withColumn("shift", F.col("at") - F.col("item_at")).groupBy("key", "item_id", "shift").agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     one_way = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")
-    other_way = F.size(F.array_distinct(F.transform("pairs", lambda p: p["fillings"]))) == F.size("pairs")
-    held = lined.where(one_way & other_way).groupBy("key", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("held"))
+    held = lined.where(one_way).groupBy("key", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("held"))
     return held.join(totals, "item_id").select("key", "item_id", (F.col("held") / F.col("total")).alias("share")).where(F.col("share") >= share)
 
 

@@ -154,6 +154,13 @@ def test_decontamination_sees_through_new_numbers_and_names(spark):
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
 
 
+def test_decontamination_lets_different_values_become_equal(spark):
+    item = "Anna packs 3 boxes with 5 balls each and then gives 2 of the boxes away to her friends"
+    rows = [(1, item.replace("3", "4").replace("5", "4")), (2, item.replace("boxes", "crates"))]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "key long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.key, r.item_id, r.share) for r in found.collect()] == [(1, 7, 1.0)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
