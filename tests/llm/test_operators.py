@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import defaultdict
 
@@ -220,6 +221,25 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert len(got) == 12
 
 
+def test_tool_calls_that_share_an_id_all_stay(spark):
+    schema = spark.createDataFrame([("add", "a", "number", True)], "name string, parameter string, type string, required boolean")
+    call = lambda conv, turn, name, a: (conv, turn, "call", name, "add", f'{{"a": {a}}}', None)
+    result = lambda conv, turn, name, content: (conv, turn, "result", name, None, None, content)
+    rows = [
+        call(1, 1, "x", 1), result(1, 2, "x", "one"), result(1, 3, "x", "more"), call(1, 4, "x", '"${x}"'), result(1, 5, "x", "two"), result(1, 5, "x", "two"),
+        call(2, 1, "y", 1), call(2, 1, "y", 2), result(2, 2, "y", "first"), result(2, 2, "y", "second"),
+        call(None, 1, "z", 1), call(None, 1, "z", 2), result(None, 2, "z", "?"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, kind string, call_id string, name string, arguments string, content string")
+    got = tool_calls.link_tool_calls(messages, schema).collect()
+    said = {(r.conv_id, r.use, r.status, json.loads(r.message).get("arguments"), json.loads(r.message).get("result")) for r in got if r.conv_id > 0}
+    assert said == {
+        (1, 1, "linked", '{"a":1}', "one"), (1, -2, "no call", None, "more"), (1, 2, "linked", '{"a":"${x}"}', "two"),
+        (2, 1, "linked", '{"a":1}', "first"), (2, 2, "linked", '{"a":2}', "second"),
+    }
+    assert not any(r.circular for r in got) and sorted(r.status for r in got if r.conv_id == -1) == ["no call", "no result", "no result"]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     base = rng.normal(size=(400, 16))
