@@ -23,6 +23,20 @@ CANDIDATE = re.compile(r"[A-Za-z0-9_\-+/=.~]{12,}")
 # Words that stand just before a secret in code and configuration.
 HINTS = ("key", "token", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential", "api", "private")
 
+# What is assigned to such a word or quoted behind it, with any characters: passwords
+# are often short or broken by signs.
+_EITHER_CASE = "|".join("".join(f"[{c.upper()}{c}]" for c in h) for h in HINTS)
+HINTED = re.compile(
+    rf"""(?:{_EITHER_CASE})[\w\-]{{0,25}}+["'`\])]{{0,3}}\s*+"""
+    # A hint that is followed by another with its own value announces nothing itself.
+    r"""(?:(?:[:=]+>?|,|\(|is\b)?+\s*+(?P<mark>["'`])(?P<quoted>(?:\\.|(?!(?P=mark))[^\\\n])+)(?P=mark)|"""
+    rf"""[:=]+>?[^\S\n]*+(?!(?:{_EITHER_CASE})[\w\-]{{0,25}}+["']?\s*+[:=])(?P<plain>[^\s"'`]\S+))"""
+)
+LEAST_HINTED = 6
+
+# A password by its form: assigned to a hint, unbroken, of letters, digits and signs.
+PASSWORD = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])(?=.*[!@#$%^&*?])[^\s(){}<>\[\]/;]{6,40}$"
+
 # Published forms of issued keys, and plain words: what a finding can be labelled by.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_\-]{35}|sk_live_[0-9A-Za-z]{24,}|[0-9a-f]{40})$"
 PLAIN = r"^([A-Za-z]?[a-z]+[.\-]*|[0-9.\-/+]+|[A-Z.\-]+|[a-z0-9.\-]+\.(com|org|net)[a-z0-9/.\-]*)$"
@@ -109,18 +123,27 @@ def findings(docs: DataFrame, surroundings: Surroundings) -> DataFrame:
     """``(key, start, found, measures...)``: every candidate in the whole texts of ``docs(key, text)``.
 
     ``start`` counts characters from 0. An assignment such as ``name=value`` is
-    searched from its value on. Null and empty texts have no candidates.
+    searched from its value on. What a hint announces is a candidate as a whole,
+    also if it is short or has other characters. Null and empty texts have no candidates.
     """
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
             for key, text in zip(b["key"], b["text"]):
+                places = set()
+                for m in HINTED.finditer(text or ""):
+                    start, end = m.span("quoted" if m["quoted"] else "plain")
+                    if m["plain"]:
+                        end = start + len(m["plain"].rstrip(".,;)]}\"'`"))
+                    if end - start >= LEAST_HINTED:
+                        places.add((start, end))
                 for m in CANDIDATE.finditer(text or ""):
                     start = m.start() + (m[0].rstrip("=").rfind("=") + 1)
                     end = start + len(text[start : m.end()].rstrip("."))
                     if end - start >= 12:
-                        rows.append((key, start, text[start:end], *surroundings.measure(text, start, end)))
+                        places.add((start, end))
+                rows += [(key, start, text[start:end], *surroundings.measure(text, start, end)) for start, end in sorted(places)]
             if rows:
                 yield pd.DataFrame(rows, columns=["key", "start", "found", *FEATURES])
 
@@ -128,8 +151,9 @@ def findings(docs: DataFrame, surroundings: Surroundings) -> DataFrame:
 
 
 def label_by_form(found: DataFrame) -> DataFrame:
-    """Findings whose form settles the matter: issued keys get ``label`` 1, plain words and numbers 0."""
-    label = F.when(F.col("found").rlike(ISSUED), 1.0).when(F.col("found").rlike(PLAIN), 0.0)
+    """Findings whose form settles the matter: issued keys and assigned passwords get ``label`` 1, plain words and numbers 0."""
+    password = F.col("found").rlike(PASSWORD) & (F.col("hinted") == 1) & (F.col("assigned") == 1)
+    label = F.when(F.col("found").rlike(ISSUED) | password, 1.0).when(F.col("found").rlike(PLAIN), 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 

@@ -200,6 +200,21 @@ def test_secrets_are_found_and_masked(spark):
     assert all(masked[100 + i].text == rows[60 + i][1] for i in range(60))
 
 
+def test_short_passwords_and_those_with_signs_are_masked(spark):
+    rng = random.Random(9)
+    secret = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    # Made-up keys and passwords.
+    passwords = ['password = "Winter2024!"', 'password = "Tr0ub4dor&3"', "DB_PASSWORD=Gr8#Lamp", "secret: password = Ab3!xyZ9", '"pwd": "x9$Kq!2v"']
+    rows = [(i, prose(rng, 40) + f' token = "{secret()}" ' + prose(rng, 5)) for i in range(60)]
+    rows += [(100 + i, prose(rng, 40) + ' key = "' + rng.choice(WORDS) + 'ing" ' + prose(rng, 5)) for i in range(60)]
+    rows += [(200 + i, prose(rng, 20) + " " + p + " " + prose(rng, 5)) for i, p in enumerate(passwords)]
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, p in enumerate(passwords):
+        value = p.split("=")[-1].split(": ")[-1].strip(' "')
+        assert value not in masked[200 + i] and "<SECRET>" in masked[200 + i]
+    assert all(masked[100 + i] == rows[60 + i][1] for i in range(60))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = spark.createDataFrame([("add", "a", "number", True), ("add", "b", "number", False)], "name string, parameter string, type string, required boolean")
     call = lambda turn, name, arguments, conv=1, tool="add": (conv, turn, "call", name, tool, arguments, None)
