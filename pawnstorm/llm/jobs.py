@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity, vectors
+from pawnstorm.llm import decontamination, nearest, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity, vectors
 from pawnstorm.plans.workspace import table_path
 
 
@@ -77,3 +77,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding, for cosines of 0.93 and more within a label."""
     found = vectors.near_duplicate_vectors(_read(spark, folder, "embeddings"), radius=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all of them."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
