@@ -78,3 +78,8 @@ def movetext(pgn: Column | str) -> Column:
     """First line starting with '1.', or NULL when the record has none."""
     # A match always starts with "1.", so '' means no such line.
     return F.nullif(F.regexp_extract(_col(pgn), MOVETEXT_PATTERN, 1), F.lit(""))
+
+
+def start_time(date: Column | str = "UTCDate", time: Column | str = "UTCTime") -> Column:
+    """A game's start from its date and time tags, NULL if they give no valid UTC time."""
+    return F.try_to_timestamp(F.concat_ws(" ", _col(date), _col(time), F.lit("+0000")), F.lit("yyyy.MM.dd HH:mm:ss Z"))

@@ -89,6 +89,17 @@ def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
+def with_nearest_centre(df: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``prediction``, the number of the centre nearest to ``cols``; NULL if one of them is NULL.
+
+    Plain column arithmetic over the few centres, so no row leaves the JVM.
+    """
+    distances = [sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre)), F.lit(0.0)) for centre in centres]
+    near = df.withColumn("_distances", F.array(*distances))
+    number = F.array_position("_distances", F.array_min("_distances")) - 1
+    return near.withColumn("prediction", number.cast("int")).drop("_distances")
+
+
 def cluster_points(assigned: DataFrame, cols: Sequence[str] = FEATURES,
                    prefix: str = "scaled_", extra: Sequence[str] = ()) -> DataFrame:
     """Scaled features as float columns beside ``prediction``."""

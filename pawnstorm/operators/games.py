@@ -29,7 +29,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def extract_games(records: DataFrame, keep: Sequence[str] = ("game_seq",),
-                  drop_without_movetext: bool = True) -> DataFrame:
+                  drop_without_movetext: bool = True, tags: Sequence[str] = ()) -> DataFrame:
     """Build the typed games table from a DataFrame with a ``pgn`` column.
 
     Tags are matched by exact name on their own line; the first occurrence
@@ -37,23 +37,25 @@ def extract_games(records: DataFrame, keep: Sequence[str] = ("game_seq",),
     integer gives NULL, and a missing or malformed rating change gives 0.
     ``Movetext`` is the first line starting with '1.'; a record without one
     gives no row unless ``drop_without_movetext`` is false. Columns listed in
-    ``keep`` (when present) are carried through in front.
+    ``keep`` (when present) are carried through in front, and the values of further
+    ``tags`` follow at the end, under their own names.
     """
     carried = [c for c in keep if c in records.columns]
     located = records.select(*carried, "pgn", P.tag_region("pgn").alias("_tags"))
-    tags = F.col("_tags")
+    value = lambda name: P.tag_value(F.col("_tags"), name)
     parsed = located.select(
         *carried,
-        P.game_id(P.tag_value(tags, "Site")).alias("ID"),
-        P.tag_value(tags, "White").alias("White"),
-        P.tag_value(tags, "Black").alias("Black"),
-        P.tag_value(tags, "Result").alias("Result"),
-        P.parse_int(P.tag_value(tags, "WhiteElo")).alias("WhiteElo"),
-        P.parse_int(P.tag_value(tags, "BlackElo")).alias("BlackElo"),
-        F.coalesce(P.parse_int(P.tag_value(tags, "WhiteRatingDiff")), F.lit(0)).alias("WhiteRatingDiff"),
-        F.coalesce(P.parse_int(P.tag_value(tags, "BlackRatingDiff")), F.lit(0)).alias("BlackRatingDiff"),
-        P.tag_value(tags, "TimeControl").alias("TimeControl"),
+        P.game_id(value("Site")).alias("ID"),
+        value("White").alias("White"),
+        value("Black").alias("Black"),
+        value("Result").alias("Result"),
+        P.parse_int(value("WhiteElo")).alias("WhiteElo"),
+        P.parse_int(value("BlackElo")).alias("BlackElo"),
+        F.coalesce(P.parse_int(value("WhiteRatingDiff")), F.lit(0)).alias("WhiteRatingDiff"),
+        F.coalesce(P.parse_int(value("BlackRatingDiff")), F.lit(0)).alias("BlackRatingDiff"),
+        value("TimeControl").alias("TimeControl"),
         P.movetext("pgn").alias("Movetext"),
+        *[value(name).alias(name) for name in tags],
     )
     games = materialise(parsed)
     if drop_without_movetext:

@@ -148,6 +148,38 @@ def lag_by_window(plies: DataFrame, game: str = "game_seq") -> DataFrame:
     ).withColumn("CentipawnsGain", (F.col("Centipawns") - prev_eval).cast("float"))
 
 
+def player_accuracy(games: DataFrame) -> DataFrame:
+    """Games, scored moves and mean evaluation loss per move of every handle.
+
+    A move is scored if the annotated ply before it is the half-move directly before.
+    Its loss is how far the evaluation fell from the mover's side, in pawns, 0 if it
+    did not fall. Each game sums its own moves first, so a busy handle is one row per
+    task in the shuffle.
+    """
+    plies = F.col("_plies")
+
+    def loss(ply: Column, i: Column) -> Column:
+        before = F.get(plies, i - 1)
+        white = ply["MoveColor"] == "White"
+        gap = ply["MoveNumber"] - before["MoveNumber"]
+        follows = (ply["MoveColor"] != before["MoveColor"]) & (gap == F.when(white, 1).otherwise(0))
+        fall = (before["Centipawns"] - ply["Centipawns"]) * F.when(white, 1).otherwise(-1)
+        return F.struct(white.alias("white"), F.when(follows, F.greatest(fall, F.lit(0.0))).alias("loss"))
+
+    annotated = games.filter(F.col("Movetext").contains(EVAL_MARKER)).select("White", "Black", annotated_plies("Movetext").alias("_plies"))
+    scored = annotated.select("White", "Black", F.filter(F.transform(plies, loss), lambda p: p["loss"].isNotNull()).alias("scored"))
+
+    def side(handle: str, mine: Column) -> Column:
+        total = F.aggregate(mine, F.lit(0.0), lambda s, p: s + p["loss"])
+        return F.struct(F.col(handle).alias("player"), F.size(mine).alias("moves"), total.alias("loss"))
+
+    both = F.array(side("White", F.filter("scored", lambda p: p["white"])), side("Black", F.filter("scored", lambda p: ~p["white"])))
+    # A handle that plays itself has one game, not two.
+    per_game = scored.select(F.inline(F.when(F.col("White") == F.col("Black"), F.array(side("White", F.col("scored")))).otherwise(both)))
+    return per_game.where("moves > 0").groupBy("player").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("moves").alias("scored_moves"), (F.sum("loss") / F.sum("moves")).alias("average_loss"))
+
+
 def ply_coverage(games: DataFrame) -> DataFrame:
     """Per game: clock comments, evaluations, mate scores and annotated plies."""
     mt = F.col("Movetext")
@@ -161,6 +193,6 @@ def ply_coverage(games: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "PLY_COLUMNS", "annotated_ply_rows", "build_moves", "has_annotated_ply", "lag_by_window",
+    "PLY_COLUMNS", "annotated_ply_rows", "build_moves", "has_annotated_ply", "lag_by_window", "player_accuracy",
     "expand_moves", "move_cohort_flags", "move_cohort_predicate", "ply_coverage", "with_time_control",
 ]

@@ -7,13 +7,14 @@ one partial row per task, never as one oversized group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawnstorm.functions.cohorts import PlayerCohort, apply_cohort
 from pawnstorm.functions.timing import rating_bucket
+from pawnstorm.operators.components import connected_components
 
 
 def with_buckets(games: DataFrame, width: int = 100) -> DataFrame:
@@ -126,3 +127,69 @@ def rating_progress(stats: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_pct")[0].cast("bigint").alias("95th_percentile_rating_diff"),
         F.col("_pct")[1].cast("bigint").alias("5th_percentile_rating_diff"),
     )
+
+
+def opening_win_rates(plays: DataFrame) -> DataFrame:
+    """Games, wins and draws per opening and rating bucket, and the win rate of each colour.
+
+    ``plays`` are appearances that carry ``ECO`` and ``Result``. A colour without
+    games in a group has a NULL rate.
+    """
+    of = lambda color: F.avg(F.when(F.col("color") == color, F.col("win")))
+    counted = plays.groupBy("ECO", "eloRange").agg(
+        F.count(F.lit(1)).alias("total_games"),
+        F.sum("win").cast("bigint").alias("total_wins"),
+        F.count_if(F.col("Result") == "1/2-1/2").alias("total_draws"),
+        of("White").alias("whiteWinRate"),
+        of("Black").alias("blackWinRate"),
+    )
+    rate = lambda n: F.col(n) / F.col("total_games")
+    return counted.select("ECO", "eloRange", "total_games", "total_wins", "total_draws", rate("total_wins").alias("winRate"),
+                          rate("total_draws").alias("drawRate"), "whiteWinRate", "blackWinRate")
+
+
+def busiest_players(plays: DataFrame) -> DataFrame:
+    """Games, share of all appearances and place by number of games of every handle.
+
+    Places follow from how many handles have each number of games. With n
+    appearances there are fewer than sqrt(2n) such numbers, so ranking these takes
+    one small sort and the players themselves are never sorted.
+    """
+    games = plays.groupBy("player").agg(F.count(F.lit(1)).alias("games"))
+    sizes = games.groupBy("games").agg(F.count(F.lit(1)).alias("handles"))
+    busier = Window.orderBy(F.desc("games")).rowsBetween(Window.unboundedPreceding, -1)
+    total = Window.partitionBy()
+    places = sizes.select(
+        "games",
+        (F.coalesce(F.sum("handles").over(busier), F.lit(0)) + 1).alias("place"),
+        (F.col("games") / F.sum(F.col("games") * F.col("handles")).over(total)).alias("share"),
+    )
+    return games.join(F.broadcast(places), "games").select("player", "games", "share", "place")
+
+
+def upset_rates(games: DataFrame, width: int = 50) -> DataFrame:
+    """How often the lower-rated player wins, per band of ``width`` points of rating gap.
+
+    ``games`` carry their ``Event``. Casual games and games between equal ratings are left out.
+    """
+    ahead = F.col("WhiteElo").cast("bigint") - F.col("BlackElo")
+    rated = games.where(ahead.isNotNull() & (ahead != 0) & ~F.col("Event").startswith("Casual"))
+    upset = F.col("Result") == F.when(ahead < 0, "1-0").otherwise("0-1")
+    counted = rated.groupBy((F.floor(F.abs(ahead) / width) * width).alias("ratingGap")).agg(
+        F.count(F.lit(1)).alias("total_games"), F.count_if(upset).alias("total_upsets"))
+    return counted.withColumn("upsetRate", F.col("total_upsets") / F.col("total_games"))
+
+
+def rating_pools(player_games: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``player``, ``pool`` and ``pool_size``: players linked by games, directly or through others.
+
+    A pool is named after its smallest handle in code-point order. An empty handle
+    is nobody. ``save`` stores intermediate tables (``connected_components``).
+    """
+    games = save(player_games.select("White", "Black").distinct(), "pairings")
+    players = games.select(F.explode(F.array("White", "Black")).alias("player")).where("player != ''").distinct()
+    links = games.where("White != '' and Black != ''").select(F.col("White").alias("u"), F.col("Black").alias("v"))
+    roots = connected_components(links, save).withColumnRenamed("node", "player")
+    pooled = save(players.join(roots, "player", "left").select("player", F.coalesce("root", "player").alias("pool")), "pools")
+    sizes = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_size"))
+    return pooled.join(sizes, "pool").select("player", "pool", "pool_size")

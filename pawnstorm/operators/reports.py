@@ -77,6 +77,17 @@ def games_by_time_control(games: DataFrame) -> DataFrame:
     )
 
 
+def termination_by_speed_class(games: DataFrame) -> DataFrame:
+    """Records per way of ending and speed class; ``games`` carry their ``Termination``.
+
+    The class is NULL where the time control is not base+increment, and '' for
+    other bases than those of a class.
+    """
+    base = F.coalesce(T.speed_class(T.starting_time("TimeControl")), F.lit(""))
+    kind = F.when(T.is_parsed_time_control("TimeControl"), base)
+    return games.groupBy("Termination", kind.alias("Type")).agg(F.count(F.lit(1)).alias("games"))
+
+
 def daily_distinct_players(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-empty handles per UTC day of the games in ``records``.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATS_KEYS = ("MoveNumber", "MoveColor", "StartingTime")
@@ -124,3 +125,19 @@ def gain_by_thinking_time(moves: DataFrame, bounds: Sequence[int] = THINKING_BAN
     and the share of moves that lose at least ``loss`` pawns.
     """
     return gain_by_band(moves, time_band(bounds=bounds), "ThinkingBand", loss)
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Exact percentiles of ``value`` per group, and its number of ``rows``.
+
+    A percentile is the smallest value that at least its share of the rows does not
+    exceed. Rows are first counted per distinct value, so what is sorted is
+    bounded by the number of distinct values of a group, however many rows it has.
+    NULL values do not count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(*keys, value, so_far.alias("_to"), F.sum("_n").over(group).alias("rows"))
+    least = lambda p: F.min(F.when(F.col("_to") >= F.ceil(F.col("rows") * F.lit(Decimal(str(p)))), F.col(value)))
+    return placed.groupBy(*keys, "rows").agg(*[least(p).alias(name) for name, p in shares.items()])

@@ -14,11 +14,14 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pawnstorm import schemas
 from pawnstorm.operators import clustering as C
+from pawnstorm.operators.cluster_counts import compare_cluster_counts
 from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_table
+from pawnstorm.plans.move_job import moves_from_records
 from pawnstorm.plans.workspace import input_key, output_dir, table_path
 from pawnstorm.sinks import exists, mark, replace_table
+from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
 
 SAMPLE_FRACTION = 0.001
@@ -67,6 +70,18 @@ def fit_move_clustering(moves: DataFrame, features: Sequence[str] = C.FEATURES,
     return MoveClustering(model=model, ranges=ranges, features=tuple(features))
 
 
+def label_moves(fit: MoveClustering, moves: DataFrame) -> DataFrame:
+    """``moves`` with scaled features and the nearest centre of an earlier ``fit``.
+
+    The ranges are those of the moves it was fitted on, so a new move may be scaled
+    below 0 or above 1, and its label does not depend on other new moves. A move
+    without one of the features has no label.
+    """
+    labelled = C.with_nearest_centre(fit.prepare(moves), fit.scaled_cols, C.centers_of(fit.model))
+    return labelled.select("ID", "MoveNumber", "MoveColor", *fit.features,
+                           *[F.col(c).cast("float").alias(c) for c in fit.scaled_cols], "prediction")
+
+
 RANGES = StructType([
     StructField("feature", StringType(), False),
     StructField("lo", DoubleType(), True),
@@ -260,3 +275,16 @@ def validate_moves(spark: SparkSession, folder: str) -> DataFrame:
 def moves_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per game and colour: do thinking times add up to the clock used?"""
     return Q.clock_audit(_moves(spark, folder))
+
+
+def label_new_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of the game feed, labelled with the saved clustering of the per-move table."""
+    _fit(spark, folder)  # fits and saves if there is no saved fit yet
+    saved = _fit(spark, folder)
+    return label_moves(saved, moves_from_records(read_pgn_games(spark, table_path(folder, "pgn_games"))))
+
+
+def choose_cluster_count(spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 17, 2)) -> DataFrame:
+    """Centres, sizes and costs of the moves' clusterings into 2 to 16 groups."""
+    scaled = C.scale_features(_moves(spark, folder))
+    return compare_cluster_counts(scaled.select(*[F.col("scaled_" + c).alias(c) for c in C.FEATURES]), counts)

@@ -477,3 +477,123 @@ WITH m AS (
 SELECT CAST(PressureBand AS INTEGER) AS PressureBand, MoveColor, count(*) AS moves,
        avg(g) AS AverageMoverGain, avg(CASE WHEN g <= -1.0 THEN 1.0 ELSE 0.0 END) AS LossShare
 FROM m GROUP BY PressureBand, MoveColor"""
+
+# ---------------------------------------------------------------- openings, histories and ratings
+
+OPENING_WIN_RATES_SQL = "WITH " + _FEED_GAMES + "," + _PLAYER_COHORT + f""",
+opened AS (SELECT game_key, {_tag('ECO')} AS ECO, Result FROM player_games)
+SELECT ECO, eloRange, count(*) AS total_games, CAST(sum(win) AS BIGINT) AS total_wins,
+       count(*) FILTER (WHERE Result = '1/2-1/2') AS total_draws, avg(win) AS winRate,
+       avg(CASE WHEN Result = '1/2-1/2' THEN 1 ELSE 0 END) AS drawRate,
+       avg(win) FILTER (WHERE color = 'White') AS whiteWinRate, avg(win) FILTER (WHERE color = 'Black') AS blackWinRate
+FROM plays JOIN opened USING (game_key) GROUP BY ECO, eloRange"""
+
+BUSIEST_PLAYERS_SQL = "WITH " + _FEED_GAMES + "," + _PLAYER_COHORT + """
+SELECT player, count(*) AS games, count(*) / sum(count(*)) OVER () AS share,
+       rank() OVER (ORDER BY count(*) DESC) AS place
+FROM plays GROUP BY player"""
+
+TERMINATION_BY_SPEED_CLASS_SQL = "WITH " + _FEED_GAMES + f""",
+ended AS (
+  SELECT {_tag('Termination')} AS Termination, TimeControl, TRY_CAST(split_part(TimeControl, '+', 1) AS INTEGER) AS base
+  FROM tagged
+)
+SELECT Termination,
+       CASE WHEN regexp_full_match(TimeControl, '[0-9]+\\+[0-9]+') THEN
+         CASE WHEN base IN (600, 900) THEN 'Rapid' WHEN base = 1800 THEN 'Classical' ELSE '' END END AS Type,
+       count(*) AS games
+FROM ended GROUP BY ALL"""
+
+UPSET_RATE_BY_GAP_SQL = "WITH " + _FEED_GAMES + f"""
+SELECT CAST(abs(WhiteElo - BlackElo) // 50 * 50 AS BIGINT) AS ratingGap, count(*) AS total_games,
+       count(*) FILTER (WHERE Result = CASE WHEN WhiteElo < BlackElo THEN '1-0' ELSE '0-1' END) AS total_upsets,
+       avg(CASE WHEN Result = CASE WHEN WhiteElo < BlackElo THEN '1-0' ELSE '0-1' END THEN 1 ELSE 0 END) AS upsetRate
+FROM games WHERE WhiteElo <> BlackElo AND NOT starts_with({_tag('Event')}, 'Casual')
+GROUP BY 1"""
+
+PLAYER_ACCURACY_SQL = "WITH p AS (" + ANNOTATED_PLIES_SQL + "), " + _FEED_GAMES + """,
+lagged AS (
+  SELECT *, lag(MoveNumber) OVER w AS number, lag(MoveColor) OVER w AS color, lag(Centipawns) OVER w AS eval
+  FROM p WINDOW w AS (PARTITION BY game_seq ORDER BY ply_index)
+),
+scored AS (
+  SELECT game_seq, CASE WHEN l.MoveColor = 'White' THEN White ELSE Black END AS player,
+         greatest(CASE WHEN l.MoveColor = 'White' THEN eval - Centipawns ELSE Centipawns - eval END, 0) AS loss
+  FROM lagged l JOIN games USING (game_seq)
+  WHERE (l.MoveColor = 'White' AND color = 'Black' AND number = l.MoveNumber - 1)
+     OR (l.MoveColor = 'Black' AND color = 'White' AND number = l.MoveNumber)
+)
+SELECT player, count(DISTINCT game_seq) AS games, count(*) AS scored_moves, avg(loss) AS average_loss
+FROM scored GROUP BY player"""
+
+RATING_POOLS_SQL = "WITH RECURSIVE " + _FEED_GAMES + "," + _PLAYER_COHORT + """,
+handles AS (SELECT DISTINCT player FROM plays WHERE player <> ''),
+links AS (
+  SELECT White AS a, Black AS b FROM player_games WHERE White <> '' AND Black <> ''
+  UNION SELECT Black, White FROM player_games WHERE White <> '' AND Black <> ''
+),
+reach AS (
+  SELECT player AS a, player AS b FROM handles
+  UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+)
+SELECT a AS player, min(b) AS pool, count(*) AS pool_size FROM reach GROUP BY a"""
+
+_TIMED_PLAYS = f""",
+latest AS (
+  SELECT *, try_strptime({_tag('UTCDate')} || ' ' || {_tag('UTCTime')}, '%Y.%m.%d %H:%M:%S') AS t
+  FROM games WHERE ID <> ''
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY arrived_at DESC NULLS LAST, game_seq DESC) = 1
+),
+history AS (
+  SELECT ID, t, 0 AS side, White AS handle, WhiteElo AS elo, WhiteRatingDiff AS diff, WhiteElo, BlackElo,
+         CASE Result WHEN '1-0' THEN 'win' WHEN '0-1' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' ELSE 'other' END AS outcome
+  FROM latest WHERE t IS NOT NULL AND White <> ''
+  UNION ALL
+  SELECT ID, t, 1, Black, BlackElo, BlackRatingDiff, WhiteElo, BlackElo,
+         CASE Result WHEN '0-1' THEN 'win' WHEN '1-0' THEN 'loss' WHEN '1/2-1/2' THEN 'draw' ELSE 'other' END
+  FROM latest WHERE t IS NOT NULL AND Black <> ''
+)"""
+
+WIN_RATE_AFTER_RESULT_SQL = "WITH " + _FEED_GAMES + _TIMED_PLAYS + """,
+followed AS (
+  SELECT *, coalesce(lag(outcome) OVER (PARTITION BY handle ORDER BY t, ID, side), 'first') AS previous FROM history
+)
+SELECT CAST(floor(elo / 100) AS INTEGER) AS eloRange, previous, count(*) AS total_games,
+       count(*) FILTER (WHERE outcome = 'win') AS total_wins,
+       count(*) FILTER (WHERE outcome = 'win') / count(*) AS winRate
+FROM followed
+WHERE abs(floor(WhiteElo / 100) - floor(BlackElo / 100)) <= 2
+  AND floor((floor(WhiteElo / 100) + floor(BlackElo / 100)) / 2) BETWEEN 8 AND 22
+GROUP BY ALL"""
+
+PLAYING_SESSIONS_SQL = "WITH " + _FEED_GAMES + _TIMED_PLAYS + """,
+gaps AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM history WINDOW w AS (PARTITION BY handle ORDER BY t, ID, side)
+),
+sittings AS (SELECT *, sum(opens) OVER (PARTITION BY handle ORDER BY t, ID, side) AS sitting FROM gaps),
+placed AS (SELECT *, row_number() OVER (PARTITION BY handle, sitting ORDER BY t, ID, side) AS place FROM sittings)
+SELECT place, count(*) AS total_games, count(*) FILTER (WHERE outcome = 'win') AS total_wins,
+       count(*) FILTER (WHERE outcome = 'win') / count(*) AS winRate, avg(diff) AS average_rating_diff
+FROM placed GROUP BY place"""
+
+OPENING_TREE_SQL = "WITH " + _FEED_GAMES + _TIMED_PLAYS + """,
+split AS (
+  SELECT Result, regexp_split_to_array(regexp_replace(Movetext, '\\{[^}]*\\}?', '', 'g'), '[ \\t]') AS tokens FROM latest
+),
+played AS (
+  SELECT Result, list_filter(list_transform(list_filter(tokens, lambda t: t NOT IN ('1-0', '0-1', '1/2-1/2', '*')),
+         lambda t: regexp_replace(regexp_replace(t, '^[0-9]+\\.+', ''), '[!?]+$', '')), lambda t: t <> '') AS m
+  FROM split
+),
+begun AS (SELECT Result, unnest(range(1, len(m) + 1)) AS ply, m FROM played)
+SELECT array_to_string(m[1:ply], ' ') AS moves, CAST(ply AS INTEGER) AS ply, count(*) AS total_games,
+       avg(CASE WHEN Result = '1-0' THEN 1 ELSE 0 END) AS whiteWinRate,
+       avg(CASE WHEN Result = '0-1' THEN 1 ELSE 0 END) AS blackWinRate,
+       avg(CASE WHEN Result = '1/2-1/2' THEN 1 ELSE 0 END) AS drawRate
+FROM begun GROUP BY 1, 2 HAVING count(*) > 1"""
+
+EXACT_THINKING_TIME_PERCENTILES_SQL = f"""
+SELECT {_STATS_KEYS}, count(ThinkingTime) AS rows, {_pct('ThinkingTime', 0.1)} AS p10,
+       {_pct('ThinkingTime', 0.5)} AS p50, {_pct('ThinkingTime', 0.9)} AS p90
+FROM moves GROUP BY {_STATS_KEYS}"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,18 @@ def recency() -> F.Column:
     return F.struct(F.col("arrived_at").isNotNull(), F.col("arrived_at"), F.col("game_seq"))
 
 
-def newest_per_id(games: DataFrame) -> DataFrame:
-    """One row per non-empty ID, from its newest record.
+def newest_per_id(games: DataFrame, columns: Sequence[str] = GAME_TABLE_COLUMNS) -> DataFrame:
+    """One row per non-empty ID with ``columns`` of its newest record.
 
     ``max_by`` aggregates partially on each task, so an ID repeated many
     times never gathers all its records in one place.
     """
-    payload = F.struct(*[F.col(c) for c in GAME_TABLE_COLUMNS if c != "ID"])
+    payload = F.struct(*[F.col(c) for c in columns if c != "ID"])
     return (
         games.filter(F.col("ID") != "")
         .groupBy("ID")
         .agg(F.max_by(payload, recency()).alias("_row"))
-        .select("ID", *[F.col("_row")[c].alias(c) for c in GAME_TABLE_COLUMNS if c != "ID"])
+        .select("ID", *[F.col("_row")[c].alias(c) for c in columns if c != "ID"])
     )
 
 

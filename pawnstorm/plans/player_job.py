@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawnstorm import schemas
-from pawnstorm.functions.cohorts import PlayerCohort
+from pawnstorm.functions.cohorts import PlayerCohort, apply_cohort
+from pawnstorm.functions.pgn import start_time
+from pawnstorm.functions.timing import rating_bucket
 from pawnstorm.operators import games as G
+from pawnstorm.operators import history as H
+from pawnstorm.operators import moves as M
+from pawnstorm.operators import openings as O
 from pawnstorm.operators import players as PL
 from pawnstorm.operators import reports as R
+from pawnstorm.plans.incremental import newest_per_id
 from pawnstorm.plans.move_job import framed_records
 from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.scratch import Scratch
 from pawnstorm.sinks import replace_table
 from pawnstorm.sources.pgn import read_pgn_games
 
@@ -138,3 +145,82 @@ def pgn_lines_to_rating_progress(spark: SparkSession, folder: str) -> DataFrame:
     out = output_dir(spark, "pgn_lines_to_rating_progress", input_key(folder))
     records = framed_records(spark, table_path(folder, "pgn_lines"))
     return run_player_job(spark, records, out).rating_progress
+
+
+def opening_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Win and draw rates per opening code and rating bucket, over the player cohort."""
+    kept = ("ECO", "Result")
+    games = PL.build_player_games(G.extract_games(_records(spark, folder), tags=("ECO",)), keep=("ECO",))
+    return PL.opening_win_rates(PL.appearances(games, keep=kept))
+
+
+def busiest_players_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Every handle's games, share of all appearances and place among the busiest."""
+    return PL.busiest_players(appearances_from_records(_records(spark, folder)))
+
+
+def termination_by_speed_class(spark: SparkSession, folder: str) -> DataFrame:
+    """How the feed's records ended per speed class, with or without moves."""
+    games = G.extract_games(_records(spark, folder), drop_without_movetext=False, tags=("Termination",))
+    return R.termination_by_speed_class(games)
+
+
+def upset_rate_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the lower-rated player wins, per 50 points of rating gap, over all rated games."""
+    return PL.upset_rates(G.extract_games(_records(spark, folder), tags=("Event",)))
+
+
+def player_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How much evaluation each player gives away per move, over all games with evaluations."""
+    return M.player_accuracy(G.extract_games(_records(spark, folder)))
+
+
+def rating_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """Which players are linked by cohort games, since ratings compare only within such a pool."""
+    out = output_dir(spark, "rating_pools", input_key(folder), "pools")
+    with Scratch(spark) as scratch:
+        replace_table(PL.rating_pools(player_games(spark, folder), scratch.save), out)
+    return spark.read.parquet(out)
+
+
+STARTED_GAMES = ["ID", "game_seq", "arrived_at", "White", "Black", "Result", "WhiteElo", "BlackElo",
+                 "WhiteRatingDiff", "BlackRatingDiff", "UTCDate", "UTCTime"]
+
+
+def _timed_appearances(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Both sides of every game's newest record, in a table that ``job`` replaces on each run."""
+    records = G.extract_games(_records(spark, folder), keep=("game_seq", "arrived_at"), tags=("UTCDate", "UTCTime"))
+    games = newest_per_id(records, STARTED_GAMES).withColumn("start", start_time())
+    out = output_dir(spark, job, input_key(folder), "appearances")
+    replace_table(H.timed_appearances(games), out)
+    return spark.read.parquet(out)
+
+
+def win_rate_after_result(spark: SparkSession, folder: str, cohort: PlayerCohort = PlayerCohort()) -> DataFrame:
+    """Win rate per rating bucket by the outcome of the player's game before.
+
+    The game before can be any; only then are games outside the player cohort left out.
+    """
+    plays = H.with_previous_outcome(_timed_appearances(spark, folder, "win_rate_after_result"))
+    kept = apply_cohort(PL.with_buckets(plays), cohort.predicates())
+    won = kept.select(rating_bucket("elo").alias("eloRange"), "previous", (F.col("outcome") == "win").cast("int").alias("win"))
+    return PL.win_rates(won, by=("eloRange", "previous"))
+
+
+def playing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rate and mean rating change by a game's place in the player's unbroken sitting."""
+    plays = H.with_place_in_sitting(_timed_appearances(spark, folder, "playing_sessions"))
+    rated = plays.withColumn("win", (F.col("outcome") == "win").cast("int"))
+    changes = rated.groupBy("place").agg(F.avg("ratingDiff").alias("average_rating_diff"), F.count(F.lit(1)).alias("total_games"),
+                                         F.sum("win").cast("bigint").alias("total_wins"))
+    return changes.select("place", "total_games", "total_wins", (F.col("total_wins") / F.col("total_games")).alias("winRate"),
+                          "average_rating_diff")
+
+
+def opening_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sequence of first moves that two games or more share, and how each side scored."""
+    games = newest_per_id(G.extract_games(_records(spark, folder), keep=("game_seq", "arrived_at")))
+    out = output_dir(spark, "opening_tree", input_key(folder), "tree")
+    with Scratch(spark) as scratch:
+        replace_table(O.opening_tree(games, scratch.save), out)
+    return spark.read.parquet(out)

@@ -73,3 +73,9 @@ def gain_by_thinking_time(spark: SparkSession, folder: str) -> DataFrame:
 def gain_by_time_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluation change from the mover's side per band of clock left and colour."""
     return TT.gain_by_time_pressure(_moves(spark, folder))
+
+
+def exact_thinking_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile of thinking time per move number, colour and base time."""
+    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return TT.exact_percentiles(_moves(spark, folder), TT.STATS_KEYS, "ThinkingTime", shares)

@@ -58,6 +58,16 @@ CASES = {
     "monthly_batch_run": (monthly.monthly_batch_run, S.MONTHLY_BATCH_RUN_SQL),
     "gain_by_thinking_time": (timing_job.gain_by_thinking_time, S.GAIN_BY_THINKING_TIME_SQL),
     "gain_by_time_pressure": (timing_job.gain_by_time_pressure, S.GAIN_BY_TIME_PRESSURE_SQL),
+    "exact_thinking_time_percentiles": (timing_job.exact_thinking_time_percentiles, S.EXACT_THINKING_TIME_PERCENTILES_SQL),
+    "opening_win_rates": (player_job.opening_win_rates, S.OPENING_WIN_RATES_SQL),
+    "busiest_players_head": (player_job.busiest_players_head, S.BUSIEST_PLAYERS_SQL),
+    "termination_by_speed_class": (player_job.termination_by_speed_class, S.TERMINATION_BY_SPEED_CLASS_SQL),
+    "upset_rate_by_gap": (player_job.upset_rate_by_gap, S.UPSET_RATE_BY_GAP_SQL),
+    "player_accuracy": (player_job.player_accuracy, S.PLAYER_ACCURACY_SQL),
+    "rating_pools": (player_job.rating_pools, S.RATING_POOLS_SQL),
+    "win_rate_after_result": (player_job.win_rate_after_result, S.WIN_RATE_AFTER_RESULT_SQL),
+    "playing_sessions": (player_job.playing_sessions, S.PLAYING_SESSIONS_SQL),
+    "opening_tree": (player_job.opening_tree, S.OPENING_TREE_SQL),
 }
 
 
