@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from pawnstorm.llm.components import connected_components
 from pawnstorm.llm.storage import save
+from pawnstorm.operators.components import connected_components
 
 BITS = 64
 HASH_SEED = 42
@@ -125,7 +125,7 @@ def fingerprint_classes(prints: DataFrame, radius: int = 4, block: int = BLOCK)
     rows = rows.select("bucket", "fingerprint", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     rows = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     links = rows.mapInPandas(lambda batches: _links_in_buckets(batches, radius), "u long, v long")
-    return connected_components(save(links.distinct(), "simhash-links")).toDF("fingerprint", "class")
+    return connected_components(save(links.distinct(), "simhash-links"), save).toDF("fingerprint", "class")
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:

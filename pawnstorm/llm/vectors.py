@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawnstorm.llm.components import connected_components
 from pawnstorm.llm.storage import save
+from pawnstorm.operators.components import connected_components
 
 # Vectors per cluster that are aimed at, and the most that one graph holds.
 CLUSTER = 600
@@ -316,7 +316,7 @@ def near_duplicate_vectors(vectors: DataFrame, radius: float = 0.93) -> DataFram
     nodes = distinct_vectors(vectors)
     found = save(linked_nodes(nodes, radius), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select(F.col("node").alias("u"), F.col("other").alias("v")))
+    roots = connected_components(found.select(F.col("node").alias("u"), F.col("other").alias("v")), save)
     rooted = nodes.join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(lowest, "root").select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")

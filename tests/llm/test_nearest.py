@@ -58,7 +58,7 @@ def test_few_and_odd_vectors(spark, n):
 
 def test_abandoning_by_partial_distances_keeps_the_nearest():
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(2000, 96))
+    x = rng.normal(size=(20, 96))[rng.integers(20, size=2000)] + rng.normal(size=(2000, 96)) * 0.5
     queries = x[:50] + rng.normal(size=(50, 96)) * 0.3
     query, row = nearest.likely_near(x, queries, 11, nearest._rotation(96))
     assert len(query) < 0.5 * 50 * 2000

@@ -11,7 +11,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import components, decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, suffixes, tool_calls, toxicity, vectors
+from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, suffixes, tool_calls, toxicity, vectors
+from pawnstorm.llm.storage import save
+from pawnstorm.operators import components
 
 DOCS = "doc_id long, text string, source string"
 WORDS = "river stone lantern quiet morning garden window harbour silver meadow winter candle forest bridge paper cloud".split()
@@ -42,9 +44,9 @@ def docs(spark, texts):
 
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 150)] + [(200, 201), (201, 202), (202, 200), (5, 5), (None, 3)]
-    found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
+    found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "u long, v long"), save).collect()}
     assert found == {i: 0 for i in range(1, 31)} | {i: 100 for i in range(101, 150)} | {201: 200, 202: 200}
-    assert components.connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
+    assert components.connected_components(spark.createDataFrame([], "u long, v long"), save).count() == 0
 
 
 def test_shards_are_even_gapless_and_rebalance_moves_little(docs, texts):
