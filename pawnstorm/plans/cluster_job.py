@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_table
 from pawnstorm.plans.move_job import moves_from_records
-from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.plans.workspace import input_fingerprint, input_key, output_dir, table_path
 from pawnstorm.sinks import exists, mark, replace_table
 from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.sources.tables import read_csv, read_moves, read_moves_csv, write_csv
@@ -89,38 +88,6 @@ RANGES = StructType([
 ])
 
 
-def _local_form(name: str) -> str:
-    """One spelling of a local file URI ('file:///x' and 'file:/x' are the same file)."""
-    return re.sub(r"^file:/+", "file:/", name)
-
-
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Hash of the names, sizes and modification times of the files ``df`` reads.
-
-    Each folder holding input files is listed once (a listing returns sizes and
-    times in bulk), so the cost grows with the number of folders, not of files.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = sorted(_local_form(f) for f in df.inputFiles())
-    wanted = set(files)
-    entries = []
-    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        for status in path.getFileSystem(conf).listStatus(path):
-            name = _local_form(status.getPath().toString())
-            if name in wanted:
-                entries.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    if len(entries) != len(files):
-        # Names that a listing spells differently: fall back to one lookup per file.
-        entries = []
-        for name in files:
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            entries.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
-
 def stored_clustering(spark: SparkSession, path: str, store: str,
                       features: Sequence[str] = C.FEATURES,
                       derived: Mapping[str, Column] | None = None, k: int = 10,

@@ -13,7 +13,7 @@ from pawnstorm import schemas
 
 from pawnstorm.operators import games as G
 from pawnstorm.operators import players as PL
-from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.plans.workspace import input_fingerprint, input_key, output_dir, table_path
 from pawnstorm.sinks import read_keyed, upsert
 from pawnstorm.sources.pgn import read_pgn_games
 
@@ -92,15 +92,16 @@ def upsert_games(spark: SparkSession, folder: str) -> DataFrame:
 
     Batch one is every record that arrived before the split (or has no
     arrival time); batch two is the rest. The merge is keyed by ID and the
-    newest record wins. Both merges are logged, so running this again (or
-    merging batch two twice) changes nothing.
+    newest record wins. Both merges are logged under the state of the feed's files, so
+    running this again changes nothing, and a feed that has grown is merged again.
     """
     table = output_dir(spark, "upsert_games", input_key(folder), "games")
     records = _records(spark, folder)
+    state = input_fingerprint(spark, records)
     parsed = lambda some: G.extract_games(some, keep=("game_seq", "arrived_at"))
     first = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.lit(SPLIT_AT))
-    merge_games(spark, table, parsed(records.filter(first)), "batch-1")
-    merge_games(spark, table, parsed(records.filter(~first)), "batch-2")
+    merge_games(spark, table, parsed(records.filter(first)), f"batch-1-{state}")
+    merge_games(spark, table, parsed(records.filter(~first)), f"batch-2-{state}")
     return read_keyed(spark, table, GAMES_TABLE)
 
 
@@ -121,10 +122,11 @@ def incremental_player_stats(spark: SparkSession, folder: str, n_buckets: int =
     Appearances are written once, partitioned by arrival day (records without
     an arrival time come before the first day). Each day's partition is then
     merged into a stored totals table in day order; a day already merged is
-    skipped, so a rerun is a no-op.
+    skipped, so a rerun is a no-op. Sums cannot take back a day that has gained
+    records since, so a feed whose files have changed gets a new table.
     """
-    work = output_dir(spark, "incremental_player_stats", input_key(folder))
     records = read_pgn_games(spark, table_path(folder, "pgn_games"))
+    work = output_dir(spark, "incremental_player_stats", input_key(folder), input_fingerprint(spark, records))
     plays_path = f"{work}/appearances"
     daily_appearances(records).write.mode("overwrite").partitionBy("day").parquet(plays_path)
     plays = spark.read.parquet(plays_path)

@@ -68,7 +68,7 @@ _WRITTEN: set[str] = set()
 def replace_table(df: DataFrame, path: str, format: str = "parquet", **options) -> None:
     """Write ``df`` beside ``path`` and put it there only once it is complete.
 
-    If the write fails, the earlier table stays as it was. A version written by
+    If the write or the move fails, the earlier table stays as it was. A version written by
     an earlier run is kept next to the new one, under a name with ``_replaced``.
     """
     spark = df.sparkSession
@@ -77,8 +77,12 @@ def replace_table(df: DataFrame, path: str, format: str = "parquet", **options)
     aside, _ = _hadoop_path(spark, f"{path}_replaced-{mine}")
     target, _ = _hadoop_path(spark, path)
     df.write.format(format).options(**options).save(fresh.toString())
-    replaced = fs.exists(target) and fs.rename(target, aside)
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, aside):
+        raise OSError(f"cannot move the earlier table away from {path}")
     if not fs.rename(fresh, target):
+        if replaced:
+            fs.rename(aside, target)
         raise OSError(f"cannot move the new table to {path}")
     if replaced and path in _WRITTEN:
         fs.delete(aside, True)

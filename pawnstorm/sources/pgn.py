@@ -37,14 +37,15 @@ def read_pgn_text(spark: SparkSession, path: str) -> DataFrame:
     A game starts at each line that begins with ``[Event "``, whatever comments
     hold. The text reader splits on that line start itself, so a game is never
     cut where a file is split. The separator is put back so each record reads like
-    a feed record. Text before a file's first game is dropped unless its first
-    line could be an event name. Columns: ``source_file``, ``pgn``.
+    a feed record. Text before a file's first game is dropped, unless it reads like a
+    game itself, with a closed first line, tags or moves. Columns: ``source_file``, ``pgn``.
     """
     raw = spark.read.option("lineSep", "\n" + EVENT_PREFIX).text(path)
     # Only a file's first game still has its own prefix.
     record = F.when(F.col("value").startswith(EVENT_PREFIX), F.col("value")).otherwise(F.concat(F.lit(EVENT_PREFIX), F.col("value")))
     named = raw.select(F.col("_metadata.file_name").alias("source_file"), record.alias("pgn"))
-    return named.filter(F.col("pgn").rlike(r'^\[Event "[^\n]*"'))
+    game = F.col("pgn").rlike(r'^\[Event "[^\n]*"|\n(\[|1\.)')
+    return named.filter(game)
 
 
 def frame_pgn_lines(lines: DataFrame, bucket_lines: int = 1 << 16) -> DataFrame:

@@ -7,9 +7,12 @@ a float widens to double).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from pawnstorm import schemas
 from pawnstorm.sinks import replace_table
@@ -22,6 +25,21 @@ PART_FILE_GLOB = "*part*.csv"
 # apart, so '' reads back as '' and NULL as NULL.
 NULL_MARKER = "\u0000"
 
+# A string's line ends would cut its row in two. They are written as two characters,
+# and so is the character that these begin with.
+ESCAPES = (("\u001b", "\u001be"), ("\n", "\u001bn"), ("\r", "\u001br"))
+
+
+def _with_strings(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """``df`` with each pair's first text replaced by its second in all string columns."""
+    pairs = list(pairs)
+    replaced = lambda name: reduce(lambda c, p: F.replace(c, F.lit(p[0]), F.lit(p[1])), pairs, F.col(f"`{name}`")).alias(name)
+    return df.select(*[replaced(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def _restored(df: DataFrame) -> DataFrame:
+    return _with_strings(df, [(written, text) for text, written in reversed(ESCAPES)])
+
 
 def _typed_reader(spark: SparkSession, schema: StructType):
     return (
@@ -35,16 +53,17 @@ def _typed_reader(spark: SparkSession, schema: StructType):
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a headed CSV table, with ``schema`` or, if none is given, inferred types."""
     if schema is None:
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return _typed_reader(spark, schema).csv(path)
+        return _restored(spark.read.option("header", True).option("inferSchema", True).csv(path))
+    return _restored(_typed_reader(spark, schema).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder, replacing earlier output at ``path``.
 
-    Strings keep their outer white space.
+    Strings keep their outer white space. Line ends within strings are written as an
+    escape character and a letter, which the readers of this module undo.
     """
-    replace_table(df, path, "csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    replace_table(_with_strings(df, ESCAPES), path, "csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +73,7 @@ def read_result_parts(spark: SparkSession, path: str, schema: StructType) -> Dat
     markers, checksums and other files are skipped, and an empty part adds no
     rows. A folder without part files gives an empty table with ``schema``.
     """
-    return _typed_reader(spark, schema).option("pathGlobFilter", PART_FILE_GLOB).csv(path)
+    return _restored(_typed_reader(spark, schema).option("pathGlobFilter", PART_FILE_GLOB).csv(path))
 
 
 def read_moves(spark: SparkSession, path: str) -> DataFrame:

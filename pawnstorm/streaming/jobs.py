@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -300,109 +300,83 @@ HOURLY = StructType([
     StructField("games", LongType()),
     StructField("late", LongType()),
 ])
-_COUNTS = StructType([
-    StructField("games", LongType()),
-    StructField("late", LongType()),
-    StructField("window_end", TimestampType()),
-    StructField("deadline_ms", LongType()),
-])
+# Counts of one batch or of open windows; ``seen`` is the latest arrival read so far, in microseconds.
+_COUNTED = StructType([*HOURLY.fields, StructField("seen", LongType())])
 WINDOW = dt.timedelta(hours=1)
 LATENESS = dt.timedelta(hours=6)
 
 
-def _count_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count one hour's records; emit the hour once the watermark passes its deadline."""
+def _after(time: Column, span: dt.timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + int(span.total_seconds() * 1_000_000))
 
-    def row(games: int, late: int, end) -> pd.DataFrame:
-        return pd.DataFrame({"window_start": [key[0]], "window_end": [end],
-                             "games": [games], "late": [late]})
 
-    if state.hasTimedOut:
-        games, late, end, _ = state.get
-        state.remove()
-        yield row(games, late, end)
-        return
-    games, late, end, deadline = state.get if state.exists else (0, 0, None, None)
-    for pdf in batches:
-        n_late = int(pdf["late"].sum())
-        games += len(pdf) - n_late
-        late += n_late
-        end, deadline = pdf["window_end"].iloc[0], int(pdf["deadline_ms"].iloc[0])
-    if deadline > state.getCurrentWatermarkMs():
-        # Still open: on-time records can arrive until the deadline.
-        state.update((games, late, end, deadline))
-        state.setTimeoutTimestamp(deadline)
-    else:
-        # Closed already: pass these late records on now, keep no state.
-        if state.exists:
-            state.remove()
-        yield row(games, late, end)
+def count_hours(records: DataFrame, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """Records per start hour, those that arrived after the hour's end + ``lateness`` apart.
+
+    ``seen`` is the latest arrival of an hour. Records without a valid start or an
+    arrival time are left out.
+    """
+    tags = P.tag_region("pgn")
+    started = records.select(P.start_time(P.tag_value(tags, "UTCDate"), P.tag_value(tags, "UTCTime")).alias("start"), "arrived_at")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("start") / 3600) * 3600)
+    dated = started.where("start is not null and arrived_at is not null").select(hour.alias("window_start"), "arrived_at")
+    late = F.col("arrived_at") > _after(_after(F.col("window_start"), WINDOW), lateness)
+    counted = dated.groupBy("window_start").agg(F.count_if(~late).alias("games"), F.count_if(late).alias("late"), F.max(F.unix_micros("arrived_at")).alias("seen"))
+    return counted.select("window_start", _after(F.col("window_start"), WINDOW).alias("window_end"), "games", "late", "seen")
+
+
+def _epoch(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    """Rows that one micro-batch wrote; none if there is no such batch."""
+    if not exists(spark, f"{path}/epoch={epoch}"):
+        return spark.createDataFrame([], _COUNTED)
+    return spark.read.schema(_COUNTED).parquet(f"{path}/epoch={epoch}")
 
 
 def start_hourly_games(stream: DataFrame, out: str, checkpoint: str,
                        lateness: dt.timedelta = LATENESS, available_now: bool = True) -> StreamingQuery:
     """Count games per start hour; a record arriving after its hour's end + lateness is late.
 
-    The watermark follows arrival time. A window's counts sit in the state
-    store until the watermark passes its end + lateness; then its row is
-    emitted once and its state dropped. A late record for a closed window is
-    never dropped: it is emitted as a row of late counts for that window.
+    Each micro-batch counts its own records, adds them to the windows still open and
+    emits those whose lateness has passed by the latest arrival read so far. A record
+    of an emitted window is emitted as an addition to it, so records count in any
+    order of reading. What is open is a few rows per batch; a repeated batch writes
+    the same folders again.
     """
-    tags = P.tag_region("pgn")
-    ev = F.try_to_timestamp(
-        F.concat_ws(" ", P.tag_value(tags, "UTCDate"), P.tag_value(tags, "UTCTime"), F.lit("+0000")),
-        F.lit("yyyy.MM.dd HH:mm:ss Z"),
-    )
-    start = F.timestamp_seconds(F.floor(F.unix_seconds(ev) / 3600) * 3600)
-    end = start + F.expr(f"INTERVAL {int(WINDOW.total_seconds())} SECONDS")
-    deadline = end + F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
-    rows = (
-        stream.select(start.alias("window_start"), end.alias("window_end"), "arrived_at",
-                      deadline.alias("_deadline"))
-        .filter(F.col("window_start").isNotNull() & F.col("arrived_at").isNotNull())
-        .select(
-            "window_start", "window_end", "arrived_at",
-            F.floor(F.unix_micros("_deadline") / 1000).cast("bigint").alias("deadline_ms"),
-            (F.col("arrived_at") > F.col("_deadline")).cast("int").alias("late"),
-        )
-        .withWatermark("arrived_at", "0 seconds")
-    )
-    counted = rows.groupBy("window_start").applyInPandasWithState(
-        _count_hour, HOURLY, _COUNTS, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = counted.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(out)
-
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of the windows still open, read from the job's state store; none before its first batch."""
-    if not exists(spark, checkpoint + "/commits/0"):
-        return spark.createDataFrame([], HOURLY)
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
-        F.col("key.window_start").alias("window_start"),
-        F.col("value.groupState.window_end").alias("window_end"),
-        F.col("value.groupState.games").alias("games"),
-        F.col("value.groupState.late").alias("late"),
-    )
+    def merge(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        write_epoch(count_hours(batch, lateness), out + "/counted", epoch)
+        rows = _epoch(spark, out + "/open", epoch - 1).unionByName(_epoch(spark, out + "/counted", epoch))
+        latest = rows.agg(F.max("seen")).first()[0]
+        windows = rows.groupBy("window_start", "window_end").agg(F.sum("games").alias("games"), F.sum("late").alias("late"))
+        windows = windows.withColumn("seen", F.lit(latest).cast("bigint"))
+        passed = F.coalesce(F.unix_micros(_after(F.col("window_end"), lateness)) < F.col("seen"), F.lit(False))
+        # The latest arrival must outlive the last open window.
+        mark = spark.createDataFrame([(None, None, 0, 0, latest)], _COUNTED)
+        write_epoch(windows.where(passed & F.col("window_start").isNotNull()), out + "/emitted", epoch)
+        write_epoch(windows.where(~passed & F.col("window_start").isNotNull()).unionByName(mark).coalesce(1), out + "/open", epoch)
+
+    writer = stream.select("pgn", "arrived_at").writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, available_now).start()
 
 
-def hourly_result(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Emitted windows plus the windows still open, one row per window."""
+def hourly_result(spark: SparkSession, out: str) -> DataFrame:
+    """Emitted windows with their additions, and the windows still open, one row per window."""
+    full = StructType([*_COUNTED.fields, StructField("epoch", LongType())])
     try:
-        emitted = spark.read.schema(HOURLY).parquet(out)
+        opened = spark.read.schema(full).parquet(out + "/open")
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        emitted = spark.createDataFrame([], HOURLY)
-    both = emitted.unionByName(open_windows(spark, checkpoint))
-    return both.groupBy("window_start", "window_end").agg(
-        F.sum("games").cast("bigint").alias("games"), F.sum("late").cast("bigint").alias("late")
-    )
+        return spark.createDataFrame([], HOURLY)
+    last = opened.agg(F.max("epoch")).first()[0]
+    still_open = opened.where((F.col("epoch") == last) & F.col("window_start").isNotNull()).select(*HOURLY.fieldNames())
+    both = _read_epochs(spark, out + "/emitted", HOURLY).unionByName(still_open)
+    return both.groupBy("window_start", "window_end").agg(F.sum("games").alias("games"), F.sum("late").alias("late"))
 
 
 def hourly_games_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Games per start hour with late arrivals counted apart, as the feed streams in."""
     out, ckpt = _folders(spark, "hourly_games_with_lateness", folder)
     start_hourly_games(read_feed_stream(spark, folder), out, ckpt).awaitTermination()
-    return hourly_result(spark, out, ckpt)
+    return hourly_result(spark, out)

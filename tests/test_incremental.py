@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pawnstorm.operators import games as G
@@ -77,3 +78,15 @@ def test_utc_date_in_any_session_time_zone(spark):
         assert str(time.select(INC.utc_date("t")).first()[0]) == "2024-09-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_grown_feed_gives_the_same_tables_as_a_fresh_one(spark, sf001, tmp_path):
+    feed = pq.read_table(table_path(sf001, "pgn_games"))
+    grown = tmp_path / "grown"
+    grown.mkdir()
+    pq.write_table(feed.slice(0, 200), grown / "pgn_games.parquet")
+    jobs = INC.upsert_games, INC.incremental_player_stats
+    assert all(job(spark, str(grown)).count() > 0 for job in jobs)
+    pq.write_table(feed, grown / "pgn_games.parquet")
+    for job in jobs:
+        assert_same_rows(job(spark, str(grown)).toPandas(), job(spark, sf001).toPandas())

@@ -72,3 +72,19 @@ def test_csv_round_trip_keeps_types_and_empty_strings(spark, tmp_path):
     back = read_csv(spark, out, schemas.MOVES)
     assert back.schema == schemas.MOVES
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_csv_round_trip_keeps_line_ends_and_odd_strings(spark, tmp_path):
+    texts = ["a\nb", "c\r\nd\r", "\n", "\u001bn", "\u001b\ne", "\\n", 'say "x"\n, twice', " edge \n ", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    write_csv(df, str(tmp_path / "texts"))
+    assert {r.i: r.text for r in read_csv(spark, str(tmp_path / "texts"), df.schema).collect()} == dict(enumerate(texts))
+
+
+def test_a_game_with_an_unclosed_event_is_kept(spark, tmp_path):
+    games = ['[Event "A"]\n[White "ann"]\n\n1. e4 1-0\n\n', '[Event "B]\n[White "bob"]\n\n1. d4 1-0\n\n', '[Event "C"]\n[White "cy"]\n\n1. c4 1-0\n']
+    (tmp_path / "bare.pgn").write_text("".join(games))
+    (tmp_path / "headed.pgn").write_text("% exported in September\n\n" + "".join(games[1:]))
+    found = G.extract_games(read_pgn_text(spark, str(tmp_path)), keep=("source_file",))
+    assert sorted((r.source_file, r.White) for r in found.collect()) == [
+        ("bare.pgn", "ann"), ("bare.pgn", "bob"), ("bare.pgn", "cy"), ("headed.pgn", "bob"), ("headed.pgn", "cy")]

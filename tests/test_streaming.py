@@ -118,11 +118,11 @@ def test_stream_quarantine_records(spark, sf001, feed_parts, tmp_path):
     assert passed == G.extract_games(clean).count()
 
 
-def test_hourly_games_with_lateness(spark, sf001, feed_parts, tmp_path):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_games_with_lateness(spark, sf001, feed_parts, tmp_path, newest_first):
     out = str(tmp_path / "hourly")
-    ckpt = str(tmp_path / "checkpoint")
-    _run_twice(spark, feed_parts, tmp_path, lambda s, c: S.start_hourly_games(s, out, c))
-    got = S.hourly_result(spark, out, ckpt).toPandas()
+    _run_twice(spark, feed_parts[::-1] if newest_first else feed_parts, tmp_path, lambda s, c: S.start_hourly_games(s, out, c))
+    got = S.hourly_result(spark, out).toPandas()
     records = read_pgn_games(spark, table_path(sf001, "pgn_games")).toPandas()
     date = records["pgn"].str.extract(r'(?m)^\[UTCDate "([^"\r\n]*)"\]', expand=False)
     time = records["pgn"].str.extract(r'(?m)^\[UTCTime "([^"\r\n]*)"\]', expand=False)
