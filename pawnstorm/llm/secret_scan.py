@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,78 +22,66 @@ from pawnstorm.llm.storage import save
 CANDIDATE = re.compile(r"[A-Za-z0-9_\-+/=.~]{12,}")
 
 # Words that stand just before a secret in code and configuration.
-HINTS = ("key", "token", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential", "api", "private")
+HINTS = ("key", "apikey", "token", "secret", "password", "passphrase", "passwd", "pwd", "auth", "bearer", "credential", "api", "private")
+
+
+def _any(words: Iterable[str]) -> str:
+    return "(?:" + "|".join(words) + ")"
+
+
+# A hint counts as a word or as a part of a name, as in api_key, apiKey and API_KEY, but not within "author".
+_HINT = _any((
+    rf"(?<![a-z]){_any(HINTS)}s?(?![a-z])",
+    rf"{_any(h.capitalize() for h in HINTS)}s?(?![a-z])",
+    rf"(?<![A-Z]){_any(h.upper() for h in HINTS)}S?(?![A-Z])",
+))
+NAMED = re.compile(_HINT)
 
 # What is assigned to such a word or quoted behind it, with any characters: passwords
 # are often short or broken by signs.
-_EITHER_CASE = "|".join("".join(f"[{c.upper()}{c}]" for c in h) for h in HINTS)
 HINTED = re.compile(
-    rf"""(?:{_EITHER_CASE})[\w\-]{{0,25}}+["'`\])]{{0,3}}\s*+"""
+    rf"""{_HINT}[\w\-]{{0,25}}+["'`\])]{{0,3}}\s*+"""
     # A hint that is followed by another with its own value announces nothing itself.
     r"""(?:(?:[:=]+>?|,|\(|is\b)?+\s*+(?P<mark>["'`])(?P<quoted>(?:\\.|(?!(?P=mark))[^\\\n])+)(?P=mark)|"""
-    rf"""[:=]+>?[^\S\n]*+(?!(?:{_EITHER_CASE})[\w\-]{{0,25}}+["']?\s*+[:=])(?P<plain>[^\s"'`]\S+))"""
+    rf"""[:=]+>?[^\S\n]*+(?!{_HINT}[\w\-]{{0,25}}+["']?\s*+[:=])(?P<plain>[^\s"'`]\S+))"""
 )
 LEAST_HINTED = 6
 
-# A password by its form: assigned to a hint, unbroken, of letters, digits and signs.
-PASSWORD = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])(?=.*[!@#$%^&*?])[^\s(){}<>\[\]/;]{6,40}$"
-
-# Published forms of issued keys, and plain words: what a finding can be labelled by.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_\-]{35}|sk_live_[0-9A-Za-z]{24,}|[0-9a-f]{40})$"
-PLAIN = r"^([A-Za-z]?[a-z]+[.\-]*|[0-9.\-/+]+|[A-Z.\-]+|[a-z0-9.\-]+\.(com|org|net)[a-z0-9/.\-]*)$"
-
-DICTIONARY_WORDS = 20_000
-DICTIONARY_LENGTH = 6
-
-# Labelled findings per class that a fit uses at most.
-TRAINING_ROWS = 20_000
-
-FEATURES = ("length", "digits", "capitals", "changes", "surprise", "known", "hinted", "assigned", "quoted", "in_path", "word_after")
+# Frequent words of English, French, German and Spanish: what letters follow one another, and what is a word.
+COMMON = """
+the and that have for not with you this but his from they say her she will one all would there their what out about who get
+which when make can like time just him know take people into year your good some could them see other than then now look only
+come over think also back after use two how our work first well way even new want because any these give day most user name
+file data value test index page list type state number string error message default result system public main server
+les des est que une dans qui par pour plus avec sur pas tout fait sont nous vous mais comme cette bien sans entre
+der die und den von das mit sich ist dem nicht ein eine als auch auf nach wie noch werden aus hat dass sie einem
+los las del con para por una como pero sus hasta hay donde quien desde todo nos durante todos uno
+""".split()
+
+FEATURES = ("length", "digits", "capitals", "signs", "changes", "surprise", "known", "hinted", "assigned", "quoted", "in_path", "word_after")
 _WORD = re.compile(r"[A-Za-z]{2,}")
 
-
-def corpus_statistics(docs: DataFrame) -> DataFrame:
-    """``(kind, item, n)``: how often each letter pair and each short word occurs in all texts.
-
-    Each task sums its own counts first, so what is shuffled follows the number
-    of different words, not of words.
-    """
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, words = np.zeros(1 << 16, np.int64), Counter()
-        for b in batches:
-            for text in b["text"]:
-                raw = (text or "").encode("utf-8", "surrogatepass").lower()
-                data = np.frombuffer(raw, np.uint8).astype(np.uint16)
-                if len(data) > 1:
-                    pairs += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
-                words.update(w for w in raw.split() if 1 < len(w) <= DICTIONARY_LENGTH and w.isalpha())
-        some = np.flatnonzero(pairs)
-        if len(some):
-            yield pd.DataFrame({"kind": "pair", "item": [str(i) for i in some], "n": pairs[some]})
-        if words:
-            yield pd.DataFrame({"kind": "word", "item": [w.decode() for w in words], "n": list(words.values())})
-
-    return docs.select("text").mapInPandas(counted, "kind string, item string, n long").groupBy("kind", "item").agg(F.sum("n").alias("n"))
+# Made-up findings of each class that the filter is trained on if no labelled ones are given.
+EXAMPLES = 4000
 
 
 class Surroundings:
-    """Measures a candidate against the corpus: usual letter pairs and a bounded dictionary."""
-
-    def __init__(self, statistics: DataFrame, words: int = DICTIONARY_WORDS):
-        pairs = statistics.where("kind = 'pair'").toPandas()  # at most 65,536 rows
-        counts = np.ones(1 << 16)
-        counts[pairs["item"].astype(int)] += pairs["n"]
-        counts = counts.reshape(256, 256)
+    """Measures a candidate and its neighbourhood against the usual letter pairs and words of a language."""
+
+    def __init__(self, words: Iterable[str] = COMMON):
+        self.words = frozenset(words)
+        self.longest = max(map(len, self.words))
+        counts = np.full((256, 256), 0.02)
+        for word in self.words:
+            letters = np.frombuffer(f" {word} ".encode(), np.uint8)
+            np.add.at(counts, (letters[:-1], letters[1:]), 1)
         self.surprise = -np.log2(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        top = statistics.where("kind = 'word'").orderBy(F.desc("n"), "item").limit(words)
-        self.words = frozenset(r["item"] for r in top.select("item").collect())
 
     def _known(self, word: str) -> int:
         """Letters of ``word`` covered by dictionary words, taken greedily from the left."""
         at = covered = 0
         while at < len(word):
-            size = next((k for k in range(min(DICTIONARY_LENGTH, len(word) - at), 1, -1) if word[at : at + k] in self.words), 0)
+            size = next((k for k in range(min(self.longest, len(word) - at), 1, -1) if word[at : at + k] in self.words), 0)
             covered += size
             at += size or 1
         return covered
@@ -103,18 +92,19 @@ class Surroundings:
         low = np.frombuffer(found.lower().encode(), np.uint8)
         kinds = [c.isdigit() + 2 * c.isupper() + 4 * c.islower() for c in found]
         before, after = text[max(0, start - 40) : start], text[end : end + 20]
-        line = text[max(text.rfind("\n", 0, start), start - 200) + 1 : start]
+        line = text[max(start - 60, 0) : start].rpartition("\n")[2]
         return [
             float(len(found)),
             sum(k == 1 for k in kinds) / len(found),
             sum(k == 2 for k in kinds) / len(found),
+            sum(k == 0 for k in kinds) / len(found),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / len(found),
             float(self.surprise[low[:-1], low[1:]].mean()),
             sum(self._known(w) for w in _WORD.findall(found.lower())) / len(found),
-            float(any(h in before.lower()[-25:] for h in HINTS)),
+            float(bool(NAMED.search(text[max(0, start - 30) : start]))),
             float(bool(re.search(r"[=:]\s*[\"']?$", before))),
             float(before[-1:] in ("'", '"')),
-            float("/" in found or "://" in line[-60:]),
+            float("/" in found or "://" in line),
             float(bool(re.match(r"\W*[a-z]{2,}", after))),
         ]
 
@@ -150,35 +140,84 @@ def findings(docs: DataFrame, surroundings: Surroundings) -> DataFrame:
     return docs.select("key", "text").mapInPandas(scanned, "key long, start long, found string, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
-def label_by_form(found: DataFrame) -> DataFrame:
-    """Findings whose form settles the matter: issued keys and assigned passwords get ``label`` 1, plain words and numbers 0."""
-    password = F.col("found").rlike(PASSWORD) & (F.col("hinted") == 1) & (F.col("assigned") == 1)
-    label = F.when(F.col("found").rlike(ISSUED) | password, 1.0).when(F.col("found").rlike(PLAIN), 0.0)
-    return found.withColumn("label", label).where("label is not null")
-
-
-def train_filter(labelled: DataFrame, rows_per_class: int = TRAINING_ROWS) -> PipelineModel | None:
-    """Random forest on labelled findings, each distinct string once; None if a class is missing."""
-    once = labelled.dropDuplicates(["found"]).withColumn("order", F.xxhash64("found"))
-    some = [once.where(F.col("label") == c).orderBy("order", "found").limit(rows_per_class) for c in (0.0, 1.0)]
-    sample = save(some[0].union(some[1]).select("label", *FEATURES), "secret-sample")
+def made_findings(surroundings: Surroundings, rows: int = EXAMPLES, seed: int = 5) -> list[tuple]:
+    """``(label, measures...)`` of made-up secrets and harmless strings in made-up lines, always the same ones."""
+    rng = random.Random(seed)
+    hexadecimal, letters = "0123456789abcdef", string.ascii_letters + string.digits
+    drawn = lambda alphabet, least, most: "".join(rng.choice(alphabet) for _ in range(rng.randint(least, most)))
+    # Words that are not common ones are put together from pieces of these.
+    piece = lambda common: common[(at := rng.randrange(len(common) - 1)) : at + rng.randint(2, 3)]
+    word = lambda: "".join(rng.choice([str, piece, piece])(rng.choice(COMMON)) for _ in range(rng.randint(1, 6)))
+    words = lambda by, n: by.join(word() for _ in range(n))
+
+    def issued() -> str:
+        # Published forms of issued keys.
+        upper = string.ascii_uppercase + string.digits
+        return rng.choice([
+            lambda: "AKIA" + drawn(upper, 16, 16), lambda: f"gh{rng.choice('pousr')}_" + drawn(letters, 36, 36), lambda: "AIza" + drawn(letters + "_-", 35, 35),
+            lambda: "xoxb-" + drawn(string.digits, 11, 12) + "-" + drawn(letters, 24, 24), lambda: "sk_live_" + drawn(letters, 24, 32),
+        ])()
+
+    def password() -> str:
+        return rng.choice([
+            lambda: drawn(hexadecimal, 12, 64), lambda: drawn(letters, 8, 40), lambda: drawn(letters + "+/", 20, 60) + rng.choice(["", "=", "=="]),
+            lambda: drawn(letters + "!@#$%^&*?", 7, 20), lambda: rng.choice(COMMON).capitalize() + drawn("!@#$%&*?", 1, 1) + drawn(letters + "!@#$%", 3, 8),
+            lambda: rng.choice(COMMON).capitalize() + drawn(string.digits, 2, 4) + drawn("!@#$%&*?", 1, 1),
+            lambda: "".join(rng.choice([c, c.upper(), rng.choice(string.digits + "&$!")]) for c in rng.choice(COMMON) + rng.choice(COMMON)) + drawn(string.digits, 1, 2),
+        ])()
+
+    def harmless() -> str:
+        return rng.choice([
+            word, word, lambda: word().capitalize(), lambda: word().capitalize(), lambda: word().upper(), lambda: words("-", 3),
+            lambda: word().capitalize() + "-" + word().capitalize() + drawn(string.digits, 0, 4), lambda: word() + drawn(string.digits, 1, 4), lambda: words("_", 3), lambda: words(".", 3),
+            lambda: words("_", 3).upper(), lambda: words("/", 4), lambda: word() + word().capitalize() + word().capitalize() + "()", lambda: drawn(string.digits, 6, 19),
+            lambda: words("_", 2) + "(" + word() + ")", lambda: word() + ".com/" + words("/", 2), lambda: word().upper() + "." + word().upper(), lambda: drawn(string.digits + ".-/", 8, 16),
+        ])()
+
+    def line(found: str, announced: bool) -> tuple[str, int]:
+        sign = rng.choice(["=", " = ", ": ", "': '", '="', ' = "', '": "'])
+        name = rng.choice([rng.choice(HINTS), word() + "_" + rng.choice(HINTS), rng.choice(HINTS).upper(), word() + rng.choice(HINTS).capitalize()])
+        before = words(" ", rng.randint(0, 6)) + rng.choice([" ", "\n", ". "]) + (name + sign if announced else rng.choice(["", "", '"', "(", word() + "="]))
+        close = sign[-1] if announced and sign[-1] in "'\"" else ""
+        return before + found + close + rng.choice([" ", "\n", ", ", ""]) + words(" ", rng.randint(0, 4)), len(before)
+
+    out = []
+    for i in range(rows):
+        # Hexadecimal strings that nothing announces are mostly checksums.
+        bare = lambda: drawn(hexadecimal, 16, 64)
+        for label, found, announced in ((1.0, issued(), i % 2 == 0) if i % 3 == 0 else (1.0, password(), True), (0.0, bare(), False) if i % 10 == 0 else (0.0, harmless(), i % 3 == 0)):
+            text, start = line(found, announced)
+            out.append((label, *surroundings.measure(text, start, start + len(found))))
+    return out
+
+
+def train_filter(labelled: DataFrame) -> PipelineModel | None:
+    """Random forest on labelled findings; None if a class is missing.
+
+    ``labelled`` has a ``label`` of 0 or 1 and the :data:`FEATURES`. It is read in one
+    fixed order, so the same findings always give the same forest.
+    """
+    sample = save(labelled.select("label", *FEATURES).coalesce(1).sortWithinPartitions("label", *FEATURES), "secret-sample")
     if sample.select("label").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(featuresCol="features", numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=5)
+    forest = RandomForestClassifier(featuresCol="features", numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=5)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(sample)
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``(key, start, found, score)``: the candidates of ``docs(key, text)`` that the forest confirms.
 
-    ``labelled`` has findings with a ``label`` of 0 or 1; without it the corpus's
-    own findings are labelled by their form, and the forest carries that over to
-    those whose form says nothing. With no forest to fit, only issued keys count.
+    The forest is trained on ``labelled`` findings (:func:`findings` and a ``label``), or
+    on :func:`made_findings` if there are none. Neither depends on ``docs``, so a text has
+    the same findings in any corpus. Labelled findings of one class confirm nothing.
     """
-    found = save(findings(docs, Surroundings(save(corpus_statistics(docs), "corpus-statistics"))), "secret-candidates")
-    model = train_filter(label_by_form(found) if labelled is None else labelled)
+    surroundings = Surroundings()
+    if labelled is None:
+        columns = ", ".join(f"{name} double" for name in ("label", *FEATURES))
+        labelled = docs.sparkSession.createDataFrame(made_findings(surroundings), columns)
+    found, model = findings(docs, surroundings), train_filter(labelled)
     if model is None:
-        return found.where(F.col("found").rlike(ISSUED)).select("key", "start", "found", F.lit(1.0).alias("score"))
+        return found.select("key", "start", "found", F.lit(0.0).alias("score")).where("false")
     scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.where("score >= 0.5").select("key", "start", "found", "score")
 

@@ -217,6 +217,17 @@ def test_short_passwords_and_those_with_signs_are_masked(spark):
     assert all(masked[100 + i] == rows[60 + i][1] for i in range(60))
 
 
+def test_findings_of_a_text_do_not_depend_on_the_corpus(spark):
+    rng = random.Random(4)
+    key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    # Made-up secrets and harmless lines.
+    own = [f"{prose(rng, 9)} password={key(18)} {prose(rng, 9)}", f'token = "{key(40)}"', "author: O'Brien-Smith2020 " + prose(rng, 5), f"monkey=banana{key(4)}"]
+    others = [prose(rng, 50) + f" commit {key(40)}" for _ in range(300)] + [f'api_key: "{key(32)}"' for _ in range(200)]
+    found = lambda texts: {(r.key, r.start, r.found, round(r.score, 9)) for r in secret_scan.secrets(spark.createDataFrame(list(enumerate(texts)), "key long, text string")).collect() if r.key < len(own)}
+    alone = found(own)
+    assert {k for k, *_ in alone} == {0, 1} and alone == found(own + others[:250]) == found(own + others)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = spark.createDataFrame([("add", "a", "number", True), ("add", "b", "number", False)], "name string, parameter string, type string, required boolean")
     call = lambda turn, name, arguments, conv=1, tool="add": (conv, turn, "call", name, tool, arguments, None)
