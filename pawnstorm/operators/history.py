@@ -77,3 +77,44 @@ def with_place_in_sitting(plays: DataFrame, pause_seconds: int = 3600) -> DataFr
     sat = _with_earlier(numbered, {"last_opened": (F.max("opened"), F.max)})
     opened = F.coalesce(F.max("opened").over(_in_block().rowsBetween(Window.unboundedPreceding, 0)), F.col("last_opened"))
     return sat.withColumn("place", F.col("number") - opened + 1).select(*plays.columns, "place")
+
+
+def clock_time_used(movetext: Column | str, base: Column, increment: Column) -> Column:
+    """Seconds that both sides used by their clocks, NULL without a reading.
+
+    Readings belong to White and Black in turn. A side without one used no time.
+    """
+    readings = F.regexp_extract_all(movetext, F.lit(r"\[%clk ([0-9]+:[0-9]+:[0-9]+)\]"), 1)
+    n = F.size(readings)
+
+    def used(count: Column, last: Column) -> Column:
+        at = F.split(F.get(readings, last), ":")
+        left = sum((at[i].try_cast("bigint") * s for i, s in enumerate((3600, 60, 1))), F.lit(0))
+        return F.when(count > 0, base + increment * count - left).otherwise(0)
+
+    white = F.floor((n + 1) / 2)
+    black = F.floor(n / 2)
+    return F.when(n > 0, used(white, (2 * white - 2).cast("int")) + used(black, (2 * black - 1).cast("int")))
+
+
+def parallel_games(games: DataFrame) -> DataFrame:
+    """``ID``, ``color``, ``player``, ``seconds`` and the player's number of other games at the same time.
+
+    ``games`` have a ``start`` and a duration in ``seconds``. Others overlap if they
+    started before the game's end, less those that had ended by its start. Both are
+    running counts over a player's starts and ends, carried over from hour to hour.
+    """
+    sides = F.array(*[F.struct(F.lit(c).alias("color"), F.col(c).alias("player")) for c in ("White", "Black")])
+    begun = F.unix_seconds("start")
+    rows = games.where("seconds > 0 and start is not null").select("ID", "seconds", begun.alias("from"), (begun + F.col("seconds")).alias("to"), F.inline(sides)).where("player != ''")
+    # A game against oneself is one game.
+    once = rows.groupBy("player", "ID").agg(F.first("from").alias("from"), F.first("to").alias("to"))
+    ends = F.array(F.struct(F.col("from").alias("time"), F.lit(1).alias("starts")), F.struct(F.col("to").alias("time"), F.lit(0).alias("starts")))
+    events = once.select("player", "ID", F.inline(ends)).withColumn("block", F.floor(F.col("time") / BLOCK_SECONDS))
+    carried = _with_earlier(events, {"started": (F.sum("starts"), F.sum), "ended": (F.sum(1 - F.col("starts")), F.sum)})
+    block = Window.partitionBy("player", "block").orderBy("time")
+    running = lambda amount, until, earlier: F.coalesce(F.sum(amount).over(block.rangeBetween(Window.unboundedPreceding, until)), F.lit(0)) + F.coalesce(earlier, F.lit(0))
+    counted = carried.select("player", "ID", "starts", running(F.col("starts"), -1, "started").alias("started"), running(1 - F.col("starts"), 0, "ended").alias("ended"))
+    at = lambda starts, n: F.max(F.when(F.col("starts") == starts, F.col(n)))
+    overlaps = counted.groupBy("player", "ID").agg((at(0, "started") - at(1, "ended") - 1).alias("parallel_games"))
+    return rows.join(overlaps, ["player", "ID"]).select("ID", "color", "player", "seconds", "parallel_games")

@@ -597,3 +597,24 @@ EXACT_THINKING_TIME_PERCENTILES_SQL = f"""
 SELECT {_STATS_KEYS}, count(ThinkingTime) AS rows, {_pct('ThinkingTime', 0.1)} AS p10,
        {_pct('ThinkingTime', 0.5)} AS p50, {_pct('ThinkingTime', 0.9)} AS p90
 FROM moves GROUP BY {_STATS_KEYS}"""
+
+PARALLEL_GAMES_SQL = "WITH " + _FEED_GAMES + _TIMED_PLAYS + """,
+clocks AS (
+  SELECT ID, t, White, Black, TRY_CAST(split_part(TimeControl, '+', 1) AS BIGINT) AS base, TRY_CAST(split_part(TimeControl, '+', 2) AS BIGINT) AS inc,
+         list_transform(regexp_extract_all(Movetext, '\\[%clk ([0-9]+:[0-9]+:[0-9]+)\\]', 1), lambda c:
+           CAST(split_part(c, ':', 1) AS BIGINT) * 3600 + CAST(split_part(c, ':', 2) AS BIGINT) * 60 + CAST(split_part(c, ':', 3) AS BIGINT)) AS r
+  FROM latest WHERE t IS NOT NULL AND regexp_full_match(TimeControl, '[0-9]+\\+[0-9]+')
+),
+used AS (
+  SELECT ID, t, White, Black,
+         base + inc * ((len(r) + 1) // 2) - r[(len(r) + 1) // 2 * 2 - 1]
+         + CASE WHEN len(r) > 1 THEN base + inc * (len(r) // 2) - r[len(r) // 2 * 2] ELSE 0 END AS seconds
+  FROM clocks WHERE len(r) > 0
+),
+sides AS (
+  SELECT ID, 'White' AS color, White AS player, seconds, t, t + to_seconds(seconds) AS e FROM used WHERE White <> '' AND seconds > 0
+  UNION ALL SELECT ID, 'Black', Black, seconds, t, t + to_seconds(seconds) FROM used WHERE Black <> '' AND seconds > 0
+)
+SELECT a.ID, a.color, a.player, a.seconds,
+       (SELECT count(DISTINCT b.ID) FROM sides b WHERE b.player = a.player AND b.ID <> a.ID AND b.t < a.e AND b.e > a.t) AS parallel_games
+FROM sides a"""

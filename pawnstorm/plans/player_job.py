@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pawnstorm import schemas
 from pawnstorm.functions.cohorts import PlayerCohort, apply_cohort
 from pawnstorm.functions.pgn import start_time
-from pawnstorm.functions.timing import rating_bucket
+from pawnstorm.functions.timing import is_parsed_time_control, rating_bucket
 from pawnstorm.operators import games as G
 from pawnstorm.operators import history as H
 from pawnstorm.operators import moves as M
 from pawnstorm.operators import openings as O
 from pawnstorm.operators import players as PL
 from pawnstorm.operators import reports as R
+from pawnstorm.operators.strengths import fitted_strengths as fit_strengths
 from pawnstorm.plans.incremental import newest_per_id
 from pawnstorm.plans.move_job import framed_records
 from pawnstorm.plans.workspace import input_key, output_dir, table_path
@@ -224,3 +225,23 @@ def opening_tree(spark: SparkSession, folder: str) -> DataFrame:
     with Scratch(spark) as scratch:
         replace_table(O.opening_tree(games, scratch.save), out)
     return spark.read.parquet(out)
+
+
+def fitted_strengths(spark: SparkSession, folder: str, cohort: PlayerCohort = PlayerCohort()) -> DataFrame:
+    """Every player's strength by the results of all cohort games together, beside the published rating."""
+    games = newest_per_id(G.extract_games(_records(spark, folder), keep=("game_seq", "arrived_at")))
+    out = output_dir(spark, "fitted_strengths", input_key(folder), "strengths")
+    with Scratch(spark) as scratch:
+        replace_table(fit_strengths(apply_cohort(PL.with_buckets(games), cohort.predicates()), scratch.save), out)
+    return spark.read.parquet(out)
+
+
+def parallel_games(spark: SparkSession, folder: str) -> DataFrame:
+    """For each side of every timed game, how many other games its player had running."""
+    records = G.extract_games(_records(spark, folder), keep=("game_seq", "arrived_at"), tags=("UTCDate", "UTCTime"))
+    games = newest_per_id(records, [*STARTED_GAMES, "TimeControl", "Movetext"]).where(is_parsed_time_control("TimeControl"))
+    base, increment = (F.substring_index("TimeControl", "+", side).try_cast("bigint") for side in (1, -1))
+    timed = games.select("ID", "White", "Black", start_time().alias("start"), H.clock_time_used("Movetext", base, increment).alias("seconds"))
+    out = output_dir(spark, "parallel_games", input_key(folder), "timed_games")
+    replace_table(timed, out)
+    return H.parallel_games(spark.read.parquet(out))

@@ -67,6 +67,7 @@ CASES = {
     "rating_pools": (player_job.rating_pools, S.RATING_POOLS_SQL),
     "win_rate_after_result": (player_job.win_rate_after_result, S.WIN_RATE_AFTER_RESULT_SQL),
     "playing_sessions": (player_job.playing_sessions, S.PLAYING_SESSIONS_SQL),
+    "parallel_games": (player_job.parallel_games, S.PARALLEL_GAMES_SQL),
     "opening_tree": (player_job.opening_tree, S.OPENING_TREE_SQL),
 }
 

@@ -14,7 +14,8 @@ from pawnstorm.operators import openings as O
 from pawnstorm.operators import players as PL
 from pawnstorm.operators import timing as TT
 from pawnstorm.operators.cluster_counts import compare_cluster_counts
-from pawnstorm.plans import cluster_job
+from pawnstorm.operators.strengths import fitted_strengths
+from pawnstorm.plans import cluster_job, player_job
 from pawnstorm.scratch import Scratch
 from pawnstorm.sinks import exists
 
@@ -134,3 +135,40 @@ def test_cluster_counts_of_few_points(spark):
     found = compare_cluster_counts(points, [2, 4]).toPandas()
     assert list(found.groupby("k")["points"].sum()) == [3, 3] and found["cost"].sum() == 0
     assert compare_cluster_counts(points.limit(0), [2]).count() == 0
+
+
+def strength_gaps(games: list[tuple], found: dict) -> list[float]:
+    """By how much each player's score and its expected score differ."""
+    expected = lambda a, b: 1 / (1 + 10 ** ((b - a) / 400))
+    out = []
+    for player, (_, score, rating, strength) in found.items():
+        met = [b if player == a else a for a, b in games if player in (a, b)]
+        out.append(score + 1 - sum(expected(strength, found[o][3]) for o in met) - 2 * expected(strength, rating))
+    return out
+
+
+def test_strengths_answer_all_results(spark):
+    # A chain of 16 players in which each beats the next one four times out of five, and a pair that only wins and loses.
+    games = [(f"p{i:02}", f"p{i + 1:02}", "1-0" if j else "1/2-1/2", 1500, 1500) for i in range(15) for j in range(5)]
+    games += [("x", "y", "1-0", 1800, 1200)] * 30 + [("x", "", "1-0", 1, 1), ("x", "x", "1-0", 1, 1), ("x", "y", "*", 1, 1)]
+    table = spark.createDataFrame(games, "White string, Black string, Result string, WhiteElo int, BlackElo int")
+    with Scratch(spark) as scratch:
+        found = {r.player: tuple(r)[1:] for r in fitted_strengths(table, scratch.save).collect()}
+    assert found["x"][:3] == (30, 30.0, 1800.0) and found["p01"][:3] == (10, 5.0, 1500.0)
+    assert max(map(abs, strength_gaps([g[:2] for g in games[:-3]], found))) < 1e-3
+    strengths = [found[f"p{i:02}"][3] for i in range(16)]
+    assert strengths == sorted(strengths, reverse=True) and abs(strengths[7] + strengths[8] - 3000) < 1
+
+
+def test_strengths_of_the_feed_answer_its_results(spark, sf001):
+    found = {r.player: tuple(r)[1:] for r in player_job.fitted_strengths(spark, sf001).collect()}
+    assert sum(v[1] for v in found.values()) * 2 == sum(v[0] for v in found.values())
+
+
+def test_games_that_only_touch_are_not_parallel(spark):
+    games = [("a", "2024-09-01 10:50:00", "ann", "bob", 1200), ("b", "2024-09-01 11:10:00", "ann", "cy", 60), ("c", "2024-09-01 11:09:59", "dee", "ann", 2),
+             ("d", "2024-09-01 09:00:00", "ann", "ann", 20_000), ("e", "2024-09-01 11:00:00", "bob", "", 0)]
+    made = spark.createDataFrame(games, "ID string, start string, White string, Black string, seconds long")
+    found = H.parallel_games(made.withColumn("start", made.start.cast("timestamp"))).select("ID", "color", "parallel_games")
+    assert rows(found) == {("a", "White", 2), ("a", "Black", 0), ("b", "White", 2), ("b", "Black", 0), ("c", "White", 0), ("c", "Black", 3),
+                           ("d", "White", 3), ("d", "Black", 3)}
