@@ -19,26 +19,25 @@ ATTENTION_LENGTH = 32_768
 # Pieces packed together. More fill sequences a little better and take more memory.
 PIECES_PER_GROUP = 200_000
 
+# Classes of piece sizes that costs are learned for, and how often a group is packed.
+SIZE_CLASSES, TRIALS = 64, 8
+
 
 def sequence_cost(capacity: int) -> float:
     """Cost of training on one sequence of ``capacity``, filled or not."""
     return SEQUENCE_COST + capacity * (1 + capacity / ATTENTION_LENGTH)
 
 
-def pack(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = sequence_cost) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence number, offset and sequence capacity of each size, given largest first.
+def _filled(sizes: Sequence[int], caps: list[int], unit_cost: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence and offset of each size, and the opened capacity and contents of each sequence.
 
-    A piece goes to the open sequence with the least room that still holds it.
-    If none does, a new one opens with the capacity that costs least per unit,
-    counting as filled what the pieces still to come could fill. At the end each
-    sequence shrinks to the smallest permitted capacity that holds its contents.
+    A piece goes to the open sequence with the least room that still holds it. If
+    none does, a new one opens with the capacity of the least ``unit_cost`` for it.
     """
-    caps = sorted(capacities)
     by_room: list[list[int]] = [[] for _ in range(caps[-1] + 1)]
     rooms = 0  # bit r is set while an open sequence has room r
-    used: list[int] = []
+    used, opened = [], []
     seq, offset = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
-    left = int(sum(sizes))
     for i, size in enumerate(sizes):
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -46,17 +45,51 @@ def pack(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES, cost: Cal
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in caps if c >= size), key=lambda c: (cost(c) / min(c, left), c))
+            prices = unit_cost[_size_class(size, caps)]
+            room = min((price, c) for price, c in zip(prices, caps) if c >= size)[1]
             b = len(used)
             used.append(0)
+            opened.append(room)
         seq[i], offset[i] = b, used[b]
         used[b] += size
-        left -= size
         if rest := room - size:
             by_room[rest].append(b)
             rooms |= 1 << rest
-    fitted = np.array(caps)[np.searchsorted(caps, used)] if used else np.empty(0, np.int64)
-    return seq, offset, fitted[seq] if len(seq) else seq
+    return seq, offset, np.array(opened, np.int64), np.array(used, np.int64)
+
+
+def _size_class(size: int | np.ndarray, caps: list[int]) -> int | np.ndarray:
+    return (size - 1) * SIZE_CLASSES // caps[-1]
+
+
+def pack(sizes: Sequence[int], capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = sequence_cost) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence number, offset, capacity and first opened capacity of each size, given largest first.
+
+    At the end each sequence shrinks to the smallest permitted capacity that holds
+    its contents. What a capacity costs in the end depends on how well later pieces
+    fill it. This is learned by packing several times: first as if all sequences got
+    full, then by what those opened for pieces of about this size came to per
+    unit of contents. The cheapest packing counts.
+    """
+    caps = sorted(capacities)
+    if not len(sizes):
+        return (np.empty(0, np.int64),) * 4
+    prices = np.array([cost(c) for c in caps])
+    unit_cost = np.tile(prices / caps, (SIZE_CLASSES, 1))
+    best = None
+    for _ in range(TRIALS):
+        seq, offset, opened, used = _filled(sizes, caps, unit_cost)
+        fitted = np.searchsorted(caps, used)
+        total = prices[fitted].sum()
+        if best is None or total < best[0]:
+            best = total, seq, offset, np.array(caps)[fitted][seq], opened[seq]
+        # A sequence's first piece has offset 0, and sequences are numbered as they open.
+        kind = _size_class(np.asarray(sizes)[offset == 0], caps), np.searchsorted(caps, opened)
+        spent, held = np.zeros_like(unit_cost), np.zeros_like(unit_cost)
+        np.add.at(spent, kind, prices[fitted])
+        np.add.at(held, kind, used)
+        unit_cost = np.where(held > 0, spent / np.maximum(held, 1), unit_cost)
+    return best[1:]
 
 
 def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Sequence[int] = CAPACITIES, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
@@ -82,7 +115,7 @@ def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Se
         if not got:
             return
         rows = pd.concat(got).sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-        seq, offset, capacity = pack(rows["length"].tolist(), capacities)
+        seq, offset, capacity, _ = pack(rows["length"].tolist(), capacities)
         yield rows.assign(sequence=seq, offset=offset, capacity=capacity)
 
     schema = "doc_id long, start long, length int, sequence long, offset int, capacity int"
