@@ -65,7 +65,8 @@ def template_windows(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray,
     """Per block of texts: the text, first token and hash of each window, and its fillings.
 
     ``fillings`` has one column per token, 0 where the token is no placeholder.
-    A name is a capitalised word inside a sentence. A unit follows a number.
+    A name is any capitalised word. At the start of a sentence that may be another
+    word, but then it stands for itself in every copy. A unit follows a number.
     """
     units = _unit_hashes()
     for first, data, text_starts in blocks(texts, 1):
@@ -86,7 +87,7 @@ def template_windows(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray,
         at = data[starts]
         capital = ((at >= 65) & (at <= 90)) | ((at == 0xC3) & (data[starts + 1] <= 0x9E))
         unit = np.append(False, number[:-1]) & inside & (units[np.minimum(np.searchsorted(units, value), len(units) - 1)] == value)
-        name = capital & inside & ~number & ~unit
+        name = capital & ~number & ~unit
         slot = number | unit | name
         token = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, value)))
         n = len(token) - WINDOW + 1

@@ -157,6 +157,35 @@ def test_decontamination_sees_through_new_numbers_and_names(spark):
     assert sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
 
 
+def test_packing_opens_larger_lengths_where_they_cost_less():
+    cost = lambda seq, capacity: sum(packing.sequence_cost(c) for _, c in set(zip(seq.tolist(), capacity.tolist())))
+    rng = np.random.default_rng(2)
+    sizes = np.sort(np.clip(rng.lognormal(7.4, 0.4, 20_000).astype(int), 1, 8192))[::-1].tolist()
+    seq, _, capacity, opened = packing.pack(sizes)
+    assert set(opened) == set(packing.CAPACITIES)
+    # Always opening the smallest length that fits costs more.
+    by_length = np.tile(np.arange(3.0), (packing.SIZE_CLASSES, 1))
+    plain, _, _, used = packing._filled(sizes, list(packing.CAPACITIES), by_length)
+    smallest = np.array(packing.CAPACITIES)[np.searchsorted(packing.CAPACITIES, used)]
+    assert cost(seq, capacity) < 0.96 * cost(plain, smallest[plain])
+
+
+def test_packing_shrinks_what_stays_empty():
+    # Three pieces fill a sequence of 4096, and the last piece is left alone in one.
+    seq, _, capacity, opened = packing.pack([1100] * 301)
+    assert set(opened) == {4096} and [c for c, s in zip(capacity, seq) if s == seq.max()] == [2048]
+    assert (np.delete(capacity, np.flatnonzero(seq == seq.max())) == 4096).all()
+
+
+def test_decontamination_finds_names_at_the_start_of_sentences(spark):
+    item = "Natalia sold clips to 48 of her friends in April. Natalia then sold half as many clips in May. How many clips did Natalia sell altogether in April and May?"
+    renamed = item.replace("Natalia", "Sofia").replace("48", "62")
+    mixed = renamed.replace("Sofia then", "Maria then")
+    rows = [(1, "Before it. " + renamed + " After it."), (2, "some words before " + item), (3, "Natalia sold her house in April. How many friends came to see it is not known to us."), (4, mixed)]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "key long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.key for r in found.collect()} == {1, 2}
+
+
 def test_decontamination_lets_different_values_become_equal(spark):
     item = "Anna packs 3 boxes with 5 balls each and then gives 2 of the boxes away to her friends"
     rows = [(1, item.replace("3", "4").replace("5", "4")), (2, item.replace("boxes", "crates"))]
