@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawnstorm.llm import decontamination, nearest, packing, quality, repeated_passages, secret_scan, sharding, simhash, toxicity, vectors
-from pawnstorm.plans.workspace import table_path
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.sinks import exists
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def slot_map_path(spark: SparkSession, folder: str) -> str:
+    """Where all versions of the folder's slot map are kept."""
+    return output_dir(spark, "slot_maps", input_key(folder))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes.
 
     ``slot`` numbers the rows of a shard from 0. ``virtual_slot`` is the fixed
     slot that the shard map places. The map may move slots when sizes change,
     so growing by a shard is not decided by the key alone: ``grown_shard`` is null.
+    A later run finds the stored map, moves as few slots as balance needs and adds
+    the result as a new version.
     """
-    placed, _ = sharding.shard_documents(_read(spark, folder, "documents"), shards=16)
+    store = slot_map_path(spark, folder)
+    previous = spark.read.parquet(store) if exists(spark, store) else None
+    placed, slots = sharding.shard_documents(_read(spark, folder, "documents"), shards=16, previous=previous)
+    slots.write.mode("append").parquet(store)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 

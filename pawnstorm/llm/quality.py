@@ -83,16 +83,21 @@ def document_evidence(measured: DataFrame, labels: DataFrame, rows_per_class: in
     return scored.withColumn("evidence", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def _pull(sites: DataFrame, prior: float) -> float:
-    """Documents' worth of weight that the level above has, by the method of moments.
+def _pull(sites: DataFrame) -> float:
+    """Documents' worth of weight that the level above has: how much documents vary within a site, against how much sites differ.
 
-    Sites that differ no more than chance makes them get a very strong prior.
+    ``sites`` has the number, sum and sum of squares of each site's evidence and the
+    share ``above`` it. Sites that differ no more than their documents make them
+    get a very strong prior.
     """
-    got = sites.where("n > 1").agg(F.count("*").alias("sites"), F.avg(F.pow(F.col("good") / F.col("n") - prior, 2)).alias("spread"), F.avg(F.lit(prior * (1 - prior)) / F.col("n")).alias("chance")).first()
-    if not got["sites"]:
+    mean = F.col("good") / F.col("n")
+    spread = F.col("squares") - F.col("good") * mean
+    got = sites.where("n > 1").agg(F.sum(spread).alias("within"), F.sum(F.col("n") - 1).alias("free"), F.avg(F.pow(mean - F.col("above"), 2)).alias("apart"), F.avg(1 / F.col("n")).alias("share")).first()
+    if not got["free"]:
         return 1.0
-    between = max(got["spread"] - got["chance"], 1e-6)
-    return float(min(max(prior * (1 - prior) / between - 1, 1.0), 1e4))
+    within = max(got["within"] / got["free"], 1e-9)
+    between = max(got["apart"] - within * got["share"], 1e-9)
+    return float(min(max(within / between, 0.01), 1e4))
 
 
 def _log_odds(p: Column) -> Column:
@@ -106,18 +111,20 @@ def combine_with_sites(scored: DataFrame) -> DataFrame:
     site of its own kind. ``score`` is the probability of quality 1 from both.
     """
     rows = scored.withColumn("evidence", F.greatest(F.lit(CERTAIN), F.least(F.lit(1 - CERTAIN), F.col("evidence")))).withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("host", "path")})
-    paths = save(rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "quality-sites")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    paths = save(rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"), F.sum(F.pow("evidence", F.lit(2))).alias("squares")), "quality-sites")
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("squares").alias("squares"))
     total = paths.agg(F.sum("good"), F.sum("n")).first()
     prior = (total[0] or 0.0) / total[1] if total[1] else 0.5
-    host_pull, path_pull = _pull(hosts, prior), _pull(paths, prior)
     both = paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host")
+    host_pull = _pull(hosts.withColumn("above", F.lit(prior)))
+    # Only hosts with several paths tell how much these differ.
+    path_pull = _pull(both.where("n < host_n").withColumn("above", F.col("host_good") / F.col("host_n")))
     joined = rows.join(both, ["host", "path"])
     host_share = (F.col("host_good") - F.col("evidence") + host_pull * prior) / (F.col("host_n") - 1 + host_pull)
     site_share = (F.col("good") - F.col("evidence") + path_pull * host_share) / (F.col("n") - 1 + path_pull)
     joined = joined.withColumn("site_share", F.greatest(F.lit(CERTAIN), F.least(F.lit(1 - CERTAIN), site_share)))
     odds = _log_odds(F.col("evidence")) + _log_odds(F.col("site_share")) - _log_odds(F.lit(prior))
-    return joined.withColumn("score", 1 / (1 + F.exp(-odds))).drop("n", "good", "host_n", "host_good")
+    return joined.withColumn("score", 1 / (1 + F.exp(-odds))).drop("n", "good", "squares", "host_n", "host_good")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pawnstorm.llm import decontamination, packing, quality, repeated_passages, secret_scan, sharding, simhash, suffixes, tool_calls, toxicity, vectors
+from pawnstorm.llm import decontamination, jobs, packing, quality, repeated_passages, secret_scan, sharding, simhash, suffixes, tool_calls, toxicity, vectors
 from pawnstorm.llm.storage import save
 from pawnstorm.operators import components
 
@@ -171,10 +171,10 @@ def test_packing_opens_larger_lengths_where_they_cost_less():
 
 
 def test_packing_shrinks_what_stays_empty():
-    # Three pieces fill a sequence of 4096, and the last piece is left alone in one.
-    seq, _, capacity, opened = packing.pack([1100] * 301)
-    assert set(opened) == {4096} and [c for c, s in zip(capacity, seq) if s == seq.max()] == [2048]
-    assert (np.delete(capacity, np.flatnonzero(seq == seq.max())) == 4096).all()
+    # Seven pieces fill a sequence of 8192, and the last two pieces are left alone in one.
+    seq, _, capacity, opened = packing.pack([1100] * 296)
+    assert set(opened) == {8192} and [c for c, s in zip(capacity, seq) if s == seq.max()] == [4096, 4096]
+    assert sum(capacity == 8192) == 294
 
 
 def test_decontamination_finds_names_at_the_start_of_sentences(spark):
@@ -218,6 +218,24 @@ def test_quality_leans_on_the_site_where_text_says_little(spark):
     assert len(score) == len(rows) and score[900] > 0.8 and score[901] < 0.2 and 0.3 < score[902] < 0.7
 
 
+def test_quality_follows_sites_that_clearly_differ(spark):
+    rng = random.Random(8)
+    # 40 hosts whose documents score about 0.4 or 0.6, and one host whose paths do.
+    rows = [(h * 10 + i, 0.4 + 0.2 * (h % 2) + rng.uniform(-0.05, 0.05), f"h{h}", "a") for h in range(40) for i in range(10)]
+    rows += [(1000 + p * 10 + i, 0.4 + 0.2 * (p % 2) + rng.uniform(-0.05, 0.05), "mixed", f"p{p}") for p in range(20) for i in range(10)]
+    shares = {r.doc_id: r.site_share for r in quality.combine_with_sites(spark.createDataFrame(rows, "doc_id long, evidence double, host string, path string")).collect()}
+    assert all(abs(shares[i] - (0.4 + 0.2 * (i // 10 % 2))) < 0.04 for i in shares)
+
+
+def test_a_second_run_edits_the_stored_slot_map(spark, tmp_path):
+    documents = spark.range(500).selectExpr("id doc_id", "repeat('x', cast(id as int)) text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = (jobs.balanced_shards(spark, str(tmp_path)).toPandas() for _ in range(2))
+    stored = spark.read.parquet(jobs.slot_map_path(spark, str(tmp_path))).toPandas()
+    assert set(stored["version"]) == {1, 2} and (stored["version"].value_counts() == sharding.SLOTS).all()
+    assert (first.set_index("doc_id")["shard"] == second.set_index("doc_id")["shard"]).mean() > 0.95
+
+
 def test_secrets_are_found_and_masked(spark):
     rng = random.Random(6)
     secret = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))  # made-up keys
