@@ -17,6 +17,7 @@ from pawnstorm.operators.cluster_counts import compare_cluster_counts
 from pawnstorm.operators import quality as Q
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_table
+from pawnstorm.operators.win_chances import with_win_chances
 from pawnstorm.plans.move_job import moves_from_records
 from pawnstorm.plans.workspace import input_fingerprint, input_key, output_dir, table_path
 from pawnstorm.sinks import exists, mark, replace_table
@@ -255,3 +256,8 @@ def choose_cluster_count(spark: SparkSession, folder: str, counts: Sequence[int]
     """Centres, sizes and costs of the moves' clusterings into 2 to 16 groups."""
     scaled = C.scale_features(_moves(spark, folder))
     return compare_cluster_counts(scaled.select(*[F.col("scaled_" + c).alias(c) for c in C.FEATURES]), counts)
+
+
+def position_win_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """White's expected score after every move of a finished game, learned from the other games."""
+    return with_win_chances(_moves(spark, folder)).select("ID", "MoveNumber", "MoveColor", "Move", "Centipawns", "white_score")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from pawnstorm.operators import clustering as C
 from pawnstorm.operators import history as H
@@ -15,6 +16,7 @@ from pawnstorm.operators import players as PL
 from pawnstorm.operators import timing as TT
 from pawnstorm.operators.cluster_counts import compare_cluster_counts
 from pawnstorm.operators.strengths import fitted_strengths
+from pawnstorm.operators.win_chances import with_win_chances
 from pawnstorm.plans import cluster_job, player_job
 from pawnstorm.scratch import Scratch
 from pawnstorm.sinks import exists
@@ -172,3 +174,25 @@ def test_games_that_only_touch_are_not_parallel(spark):
     found = H.parallel_games(made.withColumn("start", made.start.cast("timestamp"))).select("ID", "color", "parallel_games")
     assert rows(found) == {("a", "White", 2), ("a", "Black", 0), ("b", "White", 2), ("b", "Black", 0), ("c", "White", 0), ("c", "Black", 3),
                            ("d", "White", 3), ("d", "Black", 3)}
+
+
+def test_win_chances_are_as_good_as_means_of_other_games(spark, sf001):
+    scored = with_win_chances(spark.read.parquet(f"{sf001}/moves.parquet")).toPandas()
+    points = scored["Result"].map({"1-0": 1.0, "0-1": 0.0, "1/2-1/2": 0.5})
+    game, pawn = scored["ID"].fillna("?"), np.floor(scored["Centipawns"])
+    # The simple forecast: the mean score of other games' moves with the same whole pawns.
+    total = lambda by: (points.groupby(by).transform("sum"), points.groupby(by).transform("size"))
+    (s, n), (own_s, own_n), (all_s, all_n) = total(pawn), total([game, pawn]), total(game)
+    rest = (points.sum() - all_s) / (len(points) - all_n)
+    simple = ((s - own_s) / (n - own_n).replace(0, np.nan)).fillna(rest)
+    assert scored["white_score"].between(0, 1).all()
+    assert ((scored["white_score"] - points) ** 2).mean() <= 1.02 * ((simple - points) ** 2).mean()
+
+
+def test_a_game_does_not_learn_from_its_own_result(spark, sf001):
+    moves = spark.read.parquet(f"{sf001}/moves.parquet")
+    game = moves.where("ID is not null and Result = '1-0'").first()["ID"]
+    changed = moves.withColumn("Result", F.when(F.col("ID") == game, "0-1").otherwise(F.col("Result")))
+    own = lambda table: sorted(r.white_score for r in with_win_chances(table).where(F.col("ID") == game).collect())
+    assert np.allclose(own(moves), own(changed), rtol=0, atol=1e-12)
+    assert {r.white_score for r in with_win_chances(moves.where(F.col("ID") == game)).collect()} == {0.5}
