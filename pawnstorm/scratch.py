@@ -9,6 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pawnstorm.plans.workspace import output_dir
 from pawnstorm.sinks import _hadoop_path
 
+# Spark's setting that frees the shuffle files of a query as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table at ``path`` and read it back.
+
+    The table takes the place of everything that led to it, so the shuffle files
+    of the write are freed at once and not only when the job ends.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 class Scratch:
     """Saves intermediate tables in a new folder of the shared root and deletes it at the end.
@@ -34,6 +53,4 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str = "table") -> DataFrame:
         """Write ``df`` to a new table of the folder and read it back."""
-        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return store(df, f"{self.folder}/{name}-{uuid.uuid4().hex}")
