@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pawnstorm.llm.storage import save
 from pawnstorm.llm.suffixes import common_prefixes, suffix_array
 from pawnstorm.llm.textbytes import blocks, byte_codes
+from pawnstorm.scratch import Scratch
 
 LENGTH = 50
 
@@ -100,7 +101,7 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.reshape(-1), dtype=np.uint32)
 
 
-def _shared_landmarks(texts: DataFrame, piece: int) -> np.ndarray:
+def _shared_landmarks(texts: DataFrame, piece: int, scratch: Scratch) -> np.ndarray:
     """Bit table of the landmarks that more than one of ``texts(text)`` has, of the same size for any corpus.
 
     Rows of packed hashes are shuffled by part. A hash that stands twice in a part
@@ -144,7 +145,7 @@ def _shared_landmarks(texts: DataFrame, piece: int) -> np.ndarray:
 
     parts = texts.mapInPandas(sent, "part int, marks binary").repartition("part").mapInPandas(marked, "part int, bits binary")
     out = np.zeros((PARTS, 1 << (width - 3)), np.uint8)
-    for row in parts.toLocalIterator():
+    for row in scratch.save(parts, "shared-landmarks").toLocalIterator():
         out[row["part"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
     return out.reshape(-1)
 
@@ -285,25 +286,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     is the text's checksum, which tells rows with one ID apart. Documents without
     repeats or without an ID have no row.
     """
-    known = docs.where("doc_id is not null")
-    segments = save(_segments(known, _shared_landmarks(known.select("text"), RARE)), "segments")
-    firsts = save(segments.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("segment").alias("segment")), "first-segments")
-
-    # A segment's first holder may still repeat parts of other segments.
-    slices = _slices(firsts, _shared_landmarks(firsts.select(F.col("segment").alias("text")), STRICT))
-    # Dealt by landmark before the grouping, so that the bytes are shuffled once.
-    dealt = slices.select("mark", "part", "first", "slice").repartition("mark")
-    by_mark = dealt.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("first").alias("last"), F.max("slice").alias("slice")).sortWithinPartitions("mark")
-    holders = by_mark.mapInPandas(_first_holders, "part long, `from` long, `to` long, holder long")
-    earlier = slices.drop("mark", "slice").join(holders, "part").where("holder < first")
-    ends = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))
-    inner = earlier.groupBy("name").agg(F.collect_list(ends).alias("inner"))
-
-    found = segments.drop("segment").join(firsts.select("name", "first").join(inner, "name", "left"), "name").where("doc_id > first or inner is not null")
-    whole = F.array(F.struct(F.col("at").alias("from"), (F.col("at") + F.col("strings") + LENGTH - 1).alias("to")))
-    parts = F.transform("inner", lambda s: F.struct((F.col("at") + s["from"]).alias("from"), (F.col("at") + s["to"]).alias("to")))
-    spans = found.select("doc_id", "crc", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(parts)).alias("span"))
-    return spans.groupBy("doc_id", "crc").agg(F.collect_list("span").alias("spans"))
+    with Scratch(docs.sparkSession) as scratch:
+        known = docs.where("doc_id is not null")
+        segments = scratch.save(_segments(known, _shared_landmarks(known.select("text"), RARE, scratch)), "segments")
+        firsts = scratch.save(segments.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("segment").alias("segment")), "first-segments")
+
+        # A segment's first holder may still repeat parts of other segments.
+        slices = _slices(firsts, _shared_landmarks(firsts.select(F.col("segment").alias("text")), STRICT, scratch))
+        # Dealt by landmark before the grouping, so that the bytes are shuffled once.
+        dealt = slices.select("mark", "part", "first", "slice").repartition("mark")
+        by_mark = dealt.groupBy("mark", "part").agg(F.min("first").alias("first"), F.max("first").alias("last"), F.max("slice").alias("slice")).sortWithinPartitions("mark")
+        holders = by_mark.mapInPandas(_first_holders, "part long, `from` long, `to` long, holder long")
+        earlier = slices.drop("mark", "slice").join(holders, "part").where("holder < first")
+        ends = F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to") + LENGTH - 1).alias("to"))
+        inner = earlier.groupBy("name").agg(F.collect_list(ends).alias("inner"))
+
+        found = segments.drop("segment").join(firsts.select("name", "first").join(inner, "name", "left"), "name").where("doc_id > first or inner is not null")
+        whole = F.array(F.struct(F.col("at").alias("from"), (F.col("at") + F.col("strings") + LENGTH - 1).alias("to")))
+        parts = F.transform("inner", lambda s: F.struct((F.col("at") + s["from"]).alias("from"), (F.col("at") + s["to"]).alias("to")))
+        spans = found.select("doc_id", "crc", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(parts)).alias("span"))
+        return save(spans.groupBy("doc_id", "crc").agg(F.collect_list("span").alias("spans")), "repeated-spans")
 
 
 def _remainder(raw: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from pawnstorm.plans.workspace import output_dir
+from pawnstorm.scratch import store
 
 
 def save(df: DataFrame, name: str) -> DataFrame:
@@ -15,6 +16,4 @@ def save(df: DataFrame, name: str) -> DataFrame:
     Later steps then read the table instead of computing ``df`` again, also
     after executors were lost. Every call makes a folder of its own.
     """
-    path = output_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store(df, output_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
