@@ -40,8 +40,10 @@ FILTER_BITS = 27
 # Landmarks sent together: the more, the smaller the steps between sorted ones.
 SENT_MARKS = 1 << 22
 
-# Bytes of slices sorted at once, short of one landmark with more.
-SORTED_BYTES = 1 << 21
+# Bytes hashed at once, short of one longer text, and bytes of slices sorted at once,
+# short of one landmark with more. Both keep NumPy's arrays within a core's cache.
+HASHED_BYTES = 1 << 17
+SORTED_BYTES = 1 << 18
 
 # Landmarks per segment, on average.
 SEGMENT_RUNS = 10
@@ -77,7 +79,7 @@ def _landmarks(data: np.ndarray, piece: int) -> np.ndarray:
 
 def _runs(texts: pd.Series, piece: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block: its first text, bytes and text starts, and each run's first string, count and landmark."""
-    for first, data, starts in blocks(texts, LENGTH):
+    for first, data, starts in blocks(texts, LENGTH, HASHED_BYTES):
         marks = _landmarks(data, piece)
         ends = np.append(starts[1:] - LENGTH, len(data) - LENGTH)
         text = np.repeat(np.arange(len(starts)), np.maximum(ends - starts - LENGTH + 1, 0))
@@ -90,6 +92,11 @@ def _runs(texts: pd.Series, piece: int) -> Iterator[tuple[int, np.ndarray, np.nd
         yield first, data, starts, at[new], np.diff(np.append(new, len(at))), marks[new], text[new]
 
 
+def _at_most_twice(marks: np.ndarray) -> np.ndarray:
+    """Sorted ``marks`` without the third and later copies of one."""
+    return marks[np.append([True] * min(2, len(marks)), marks[2:] != marks[:-2])]
+
+
 def _packed(marks: np.ndarray) -> bytes:
     """Sorted 32-bit ``marks`` as the steps between them, high bytes first, which are mostly zero."""
     steps = np.diff(marks, prepend=np.uint32(0)).astype(">u4")
@@ -109,7 +116,7 @@ def _shared_landmarks(texts: DataFrame, piece: int, scratch: Scratch) -> np.ndar
     """
 
     def parted(held: list[np.ndarray]) -> pd.DataFrame:
-        marks = np.sort(np.concatenate(held))
+        marks = _at_most_twice(np.sort(np.concatenate(held)))
         cuts = np.searchsorted(marks, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56))
         low = (marks >> np.uint64(24)).astype(np.uint32)
         return pd.DataFrame({"part": np.arange(PARTS, dtype=np.int32), "marks": [_packed(low[a:z]) for a, z in zip([0, *cuts], [*cuts, len(marks)])]})
@@ -121,8 +128,7 @@ def _shared_landmarks(texts: DataFrame, piece: int, scratch: Scratch) -> np.ndar
                 order = np.argsort(marks, kind="stable")  # texts stay in order
                 marks, text = marks[order], text[order]
                 once = np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]))
-                marks = marks[once]
-                held.append(marks[np.append([True] * min(2, len(marks)), marks[2:] != marks[:-2])])
+                held.append(_at_most_twice(marks[once]))
                 size += len(held[-1])
                 if size >= SENT_MARKS:
                     yield parted(held)
@@ -166,12 +172,12 @@ def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
     """Stretches of strings whose landmarks are in ``shared``, cut where a landmark says so.
 
     Copied text is thus cut alike in every document. ``segment`` has the bytes of
-    the stretch, only once for equal ones of a block.
+    the stretch, only once for equal ones of a batch.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            ids, texts = b["doc_id"].to_numpy(), b["text"]
+            ids, texts, sent = b["doc_id"].to_numpy(), b["text"], set()
             for first, data, starts, at, count, marks, text in _runs(texts, RARE):
                 hit = _in_table(marks, shared)
                 if not len(hit):
@@ -181,22 +187,22 @@ def _segments(docs: DataFrame, shared: np.ndarray) -> DataFrame:
                 new = np.flatnonzero(np.append(True, ~joined))
                 at, text = at[new], text[new]
                 strings = np.add.reduceat(count, new)
-                name, piece = _named(data.tobytes(), at, strings)
+                name, piece = _named(data.tobytes(), at, strings, sent)
                 crc = np.array([zlib.crc32((texts.iloc[first + i] or "").encode("utf-8", "surrogatepass")) for i in range(len(starts))], np.int64)
                 yield pd.DataFrame({"name": name, "doc_id": ids[first + text], "crc": crc[text], "at": at - starts[text], "strings": strings, "segment": piece})
 
     return docs.select("doc_id", "text").mapInPandas(cut, "name long, doc_id long, crc long, at long, strings long, segment binary")
 
 
-def _named(raw: bytes, at: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, list[bytes | None]]:
-    """Hash of the bytes of each stretch, and the bytes where the hash is new."""
-    seen, name, piece = set(), [], []
+def _named(raw: bytes, at: np.ndarray, strings: np.ndarray, sent: set[int]) -> tuple[np.ndarray, list[bytes | None]]:
+    """Hash of the bytes of each stretch, and the bytes where the hash is not yet in ``sent``."""
+    name, piece = [], []
     for a, z in zip(at.tolist(), (at + strings + LENGTH - 1).tolist()):
         part = raw[a:z]
         key = xxhash.xxh64_intdigest(part)
         name.append(key)
-        piece.append(None if key in seen else part)
-        seen.add(key)
+        piece.append(None if key in sent else part)
+        sent.add(key)
     return np.array(name, np.uint64).view(np.int64), piece
 
 
@@ -204,12 +210,12 @@ def _slices(segments: DataFrame, shared: np.ndarray) -> DataFrame:
     """A row for each landmark's strings in ``segments(name, segment, first)``.
 
     Strings whose longer landmark is not in ``shared`` are left out.
-    ``slice`` has their bytes, only once for equal ones of a block.
+    ``slice`` has their bytes, only once for equal ones of a batch.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            names, firsts = b["name"].to_numpy(), b["first"].to_numpy()
+            names, firsts, sent = b["name"].to_numpy(), b["first"].to_numpy(), set()
             strict = (_strings(at, count, _in_table(marks, shared), len(data)) for _, data, _, at, count, marks, _ in _runs(b["segment"], STRICT))
             for kept, (first, data, starts, at, count, marks, text) in zip(strict, _runs(b["segment"], WIDE)):
                 run = np.repeat(np.arange(len(at)), count)
@@ -219,7 +225,7 @@ def _slices(segments: DataFrame, shared: np.ndarray) -> DataFrame:
                     continue
                 new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (place[1:] != place[:-1] + 1)))
                 at, count, marks, text = place[new], np.diff(np.append(new, len(run))), marks[run[new]], text[run[new]]
-                part, piece = _named(data.tobytes(), at, count)
+                part, piece = _named(data.tobytes(), at, count, sent)
                 row = first + text
                 yield pd.DataFrame({"mark": (marks >> np.uint64(40)).astype(np.int32), "part": part, "name": names[row], "first": firsts[row], "at": at - starts[text], "slice": piece})
 
