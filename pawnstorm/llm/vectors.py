@@ -5,6 +5,8 @@ cluster part gets its own pruned graph, the neighbour lists of a vector from all
 of them are united, and every vector then searches its home cluster from the
 medoid and from the dense groups closest to it, widening the search while it
 finds vectors in range. Cosines of what is found are checked in double precision.
+A sample of vectors is then compared with all others. If too many of its links
+are missing, everything is searched again with more overlap and wider beams.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pawnstorm.llm.storage import save
 from pawnstorm.operators.components import connected_components
+from pawnstorm.scratch import Scratch
 
 # Vectors per cluster that are aimed at, and the most that one graph holds.
 CLUSTER = 600
@@ -38,6 +41,9 @@ OUTSIDE = 5
 # Vectors in range from which a group counts as dense, and dense groups a search starts from.
 CROWD, STARTS = 8, 8
 
+# Share of the true links to be found, and vectors compared with all others to measure it.
+RECALL, AUDITED = 0.9, 2000
+
 
 def _units(embedding: pd.Series) -> np.ndarray:
     rows = np.stack(embedding.to_numpy()).astype(np.float64)
@@ -72,8 +78,8 @@ def _centres(nodes: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     return out
 
 
-def _assigned(nodes: DataFrame) -> DataFrame:
-    """A row for each cluster that a node belongs to; ``home`` marks the closest."""
+def _assigned(nodes: DataFrame, overlap: float) -> DataFrame:
+    """A row for each cluster whose centre is within ``overlap`` of a node's closest one, its ``home``."""
     centres = _centres(nodes)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +87,7 @@ def _assigned(nodes: DataFrame) -> DataFrame:
             for key, rows in b.groupby([b["label"], b["embedding"].str.len()]):
                 near = _units(rows["embedding"]) @ centres.get(key, np.zeros((1, key[1]))).T
                 home = near.argmax(axis=1)
-                row, cluster = np.nonzero(near >= near.max(axis=1, keepdims=True) - OVERLAP)
+                row, cluster = np.nonzero(near >= near.max(axis=1, keepdims=True) - overlap)
                 out = rows.iloc[row][["node", "label", "embedding", "copies"]]
                 yield out.assign(width=key[1], cluster=cluster, home=home[row] == cluster)
 
@@ -157,20 +163,21 @@ def dense_starts(units: np.ndarray, radius: float) -> np.ndarray:
     return np.array(out, np.int64)
 
 
-def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: float, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: float, known: np.ndarray, effort: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(query, member)`` with a cosine of at least ``radius``.
 
     A beam of the best members moves from the medoid and the closest
     :func:`dense_starts` through ``graph`` until it has nothing new to look at. A
-    query that is itself member ``known`` (else -1) starts from there as well. From there on, the neighbours of everything in
-    range are looked at too, as long as that brings more.
+    query that is itself member ``known`` (else -1) starts from there as well. From
+    there on, the neighbours of everything in range are looked at too, as long as
+    that brings more. ``effort`` widens the beam and adds starts.
     """
     single, asked = units.astype(np.float32), queries.astype(np.float32)
     n, q, rows = len(units), len(queries), np.arange(len(queries))
     seen = np.zeros((q, n), bool)
     start = int((units @ units.sum(axis=0)).argmax())
     seen[:, start] = True
-    width = min(max(BEAM, 2), n)
+    width = min(max(BEAM * effort, 2), n)
     beam, score = np.full((q, width), start), np.full((q, width), -2, np.float32)
     score[:, 0] = asked @ single[start]
     fresh = np.zeros((q, width), bool)
@@ -184,7 +191,7 @@ def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: fl
     dense = dense_starts(units, radius)
     if len(dense):
         close = asked @ single[dense].T
-        top = np.argsort(-close, axis=1, kind="stable")[:, : min(STARTS, width - 2)]
+        top = np.argsort(-close, axis=1, kind="stable")[:, : min(STARTS * effort, width - 2)]
         for j in range(top.shape[1]):
             at = dense[top[:, j]]
             new = np.flatnonzero(~seen[rows, at])
@@ -251,7 +258,7 @@ def _lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _found_in(rows: pd.DataFrame, radius: float) -> pd.DataFrame:
+def _found_in(rows: pd.DataFrame, radius: float, effort: int) -> pd.DataFrame:
     """Links of the queries of one task: their number, and what connects the vectors."""
     members, asked = rows[~rows["asks"]].reset_index(drop=True), rows[rows["asks"]].reset_index(drop=True)
     if not len(members) or not len(asked):
@@ -267,7 +274,7 @@ def _found_in(rows: pd.DataFrame, radius: float) -> pd.DataFrame:
         graph[i, : len(at)] = at
     own = asked["node"].to_numpy()
     known = by[np.minimum(np.searchsorted(nodes, own, sorter=by), len(nodes) - 1)]
-    query, member = search(units, graph, queries, radius, np.where(nodes[known] == own, known, -1))
+    query, member = search(units, graph, queries, radius, np.where(nodes[known] == own, known, -1), effort)
     other = own[query] != nodes[member]
     query, member = query[other], member[other]
     links = np.bincount(query, members["copies"].to_numpy()[member], len(asked)).astype(np.int64)
@@ -278,9 +285,9 @@ def _found_in(rows: pd.DataFrame, radius: float) -> pd.DataFrame:
     return out[(out["links"] > 0) | (out["node"] != out["other"])]
 
 
-def linked_nodes(nodes: DataFrame, radius: float) -> DataFrame:
+def linked_nodes(nodes: DataFrame, radius: float, scratch: Scratch, effort: int = 1) -> DataFrame:
     """``(node, links, other)`` rows: links to add up per node, and pairs that connect nodes."""
-    assigned = save(_assigned(nodes), "vector-clusters")
+    assigned = scratch.save(_assigned(nodes, OVERLAP * effort), "vector-clusters")
     key = ["label", "width", "cluster"]
     parts = assigned.groupBy(*key).agg(F.ceil(F.count("*") / F.lit(PART)).cast("int").alias("parts"))
     placed = assigned.join(parts, key).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
@@ -304,7 +311,44 @@ def linked_nodes(nodes: DataFrame, radius: float) -> DataFrame:
     columns = [*key, "node", "embedding", "copies"]
     members = placed.join(graph, "node").select(*columns, "near", F.col("part").alias("held"), F.explode(all_parts).alias("asking"), F.lit(False).alias("asks"))
     asked = placed.where("home").select(*columns, F.lit(None).cast("array<long>").alias("near"), F.explode(all_parts).alias("held"), F.col("part").alias("asking"), F.lit(True).alias("asks"))
-    return members.union(asked.select(members.columns)).groupBy(*key, "held", "asking").applyInPandas(lambda rows: _found_in(rows, radius), "node long, links long, other long")
+    return members.union(asked.select(members.columns)).groupBy(*key, "held", "asking").applyInPandas(lambda rows: _found_in(rows, radius, effort), "node long, links long, other long")
+
+
+def _all_links(nodes: DataFrame, asked: pd.DataFrame, radius: float) -> int:
+    """Number of vectors in range of those of ``asked(label, embedding)``, themselves and copies included."""
+    wanted = {key: _units(rows["embedding"]) for key, rows in asked.groupby([asked["label"], asked["embedding"].str.len()])}
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for b in batches:
+            for key, rows in b.groupby([b["label"], b["embedding"].str.len()]):
+                if key in wanted:
+                    total += int((_units(rows["embedding"]) @ wanted[key].T >= radius).sum(axis=1) @ rows["copies"].to_numpy())
+        yield pd.DataFrame({"links": [total]})
+
+    return nodes.select("label", "embedding", "copies").mapInPandas(counted, "links long").agg(F.sum("links")).first()[0] or 0
+
+
+def _recall(nodes: DataFrame, counts: DataFrame, radius: float) -> float:
+    """Share of the true links between different vectors that ``counts(node, links)`` has, for a sample of all nodes."""
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED)
+    asked = sample.join(counts, "node", "left").select("label", "embedding", "copies", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
+    true = _all_links(nodes, asked, radius) - int(asked["copies"].sum()) if len(asked) else 0
+    return float(asked["links"].sum() / true) if true else 1.0
+
+
+def _audited_links(nodes: DataFrame, radius: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """:func:`linked_nodes` and the links per node, searched again with more effort while recall is too low.
+
+    At the last effort every vector is in all clusters of its label.
+    """
+    effort = 1
+    while True:
+        found = scratch.save(linked_nodes(nodes, radius, scratch, effort), "vector-links")
+        counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+        if OVERLAP * effort > 2 or _recall(nodes, counts, radius) >= RECALL:
+            return found, counts
+        effort *= 4
 
 
 def near_duplicate_vectors(vectors: DataFrame, radius: float = 0.93) -> DataFrame:
@@ -314,30 +358,19 @@ def near_duplicate_vectors(vectors: DataFrame, radius: float = 0.93) -> DataFram
     Vectors that cannot be compared link with nothing and stand alone.
     """
     nodes = distinct_vectors(vectors)
-    found = save(linked_nodes(nodes, radius), "vector-links")
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select(F.col("node").alias("u"), F.col("other").alias("v")), save)
-    rooted = nodes.join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(lowest, "root").select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    with Scratch(vectors.sparkSession) as scratch:
+        found, counts = _audited_links(nodes, radius, scratch)
+        roots = connected_components(found.select(F.col("node").alias("u"), F.col("other").alias("v")), scratch.save)
+        rooted = nodes.drop("label", "embedding").join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+        links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        linked = save(rooted.join(lowest, "root").select("node", links, "component_id"), "linked-vectors")
+    named = nodes.select("node", "label", "embedding").join(linked, "node").drop("node")
     return vectors.join(named, ["label", "embedding"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def audited_recall(vectors: DataFrame, found: DataFrame, radius: float = 0.93, queries: int = 200) -> float:
     """Share of the true links of up to ``queries`` linked vectors that ``found`` has, by comparing with all."""
     asked = vectors.join(found.where("n_links > 0").orderBy(F.xxhash64("vec_id")).limit(queries), "vec_id").select("vec_id", "label", "embedding", "n_links").toPandas()
-    if not len(asked):
-        return 1.0
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for b in batches:
-            for key, rows in b.groupby([b["label"], b["embedding"].str.len()]):
-                mine = asked[(asked["label"] == key[0]) & (asked["embedding"].str.len() == key[1])]
-                if len(mine):
-                    total += int((_units(rows["embedding"]) @ _units(mine["embedding"]).T >= radius).sum())
-        yield pd.DataFrame({"links": [total]})
-
-    usable = distinct_vectors(vectors).select("label", F.explode(F.array_repeat("embedding", F.col("copies").cast("int"))).alias("embedding"))
-    true = usable.mapInPandas(counted, "links long").agg(F.sum("links")).first()[0] - len(asked)
+    true = _all_links(distinct_vectors(vectors), asked, radius) - len(asked) if len(asked) else 0
     return float(asked["n_links"].sum() / true) if true else 1.0

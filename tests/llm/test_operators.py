@@ -334,6 +334,22 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.audited_recall(table, found) >= 0.95
 
 
+def test_vector_links_are_searched_again_when_too_few_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(30, 16))
+    table = spark.createDataFrame([(i, (base[i % 30] + 0.02 * rng.normal(size=16)).tolist(), 1) for i in range(90)], "vec_id long, embedding array<float>, label int")
+    efforts, search = [], vectors.linked_nodes
+
+    def careless(nodes, radius, scratch, effort):
+        efforts.append(effort)
+        found = search(nodes, radius, scratch, effort)
+        return found if effort > 1 else found.where("node % 2 = 0")
+
+    monkeypatch.setattr(vectors, "linked_nodes", careless)
+    assert {(r.n_links, r.component_id == r.vec_id % 30) for r in vectors.near_duplicate_vectors(table).collect()} == {(2, True)}
+    assert efforts == [1, 4]
+
+
 def test_vector_links_between_parts_of_a_cluster_with_dense_groups(spark):
     rng = np.random.default_rng(3)
     # Groups that lie close enough to one another to share clusters of several parts.
