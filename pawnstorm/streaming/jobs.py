@@ -34,20 +34,26 @@ from pawnstorm.operators import timing as TT
 from pawnstorm.plans.incremental import PLAYER_TOTALS, merge_player_totals
 from pawnstorm.plans.move_job import moves_from_records
 from pawnstorm.plans.player_job import appearances_from_records
-from pawnstorm.plans.workspace import input_key, output_dir
-from pawnstorm.sinks import exists, is_missing, read_keyed, replace_table
+from pawnstorm.plans.workspace import input_key, output_dir, table_path
+from pawnstorm.sinks import exists, is_folder, is_missing, read_keyed, replace_table
 
-FEED_FILES = "pgn_games.parquet"
+FEED_FILE = "pgn_games.parquet"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = FEED_FILES,
+def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The game feed as a stream of the Parquet files in ``folder``.
+    """The game feed as a stream of Parquet files.
 
-    ``file_glob`` picks the feed's files among others in the folder; each
-    micro-batch takes at most ``max_files_per_trigger`` new files.
+    Without ``file_glob`` it is the table ``pgn_games`` of ``folder``, stored as one
+    file or as a folder of part files. Otherwise it is the files in ``folder`` itself
+    that match. Each micro-batch takes at most ``max_files_per_trigger`` new files.
     """
     reader = spark.readStream.schema(schemas.PGN_GAMES)
+    if file_glob is None:
+        if is_folder(spark, table_path(folder, "pgn_games")):
+            folder = table_path(folder, "pgn_games")
+        else:
+            file_glob = FEED_FILE
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -138,3 +138,12 @@ def test_hourly_games_with_lateness(spark, sf001, feed_parts, tmp_path, newest_f
                                                late=("late", lambda x: int(x.sum()))).reset_index()
     want.columns = ["window_start", "window_end", "games", "late"]
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("job, batch", [(S.stream_thinking_time_stats, timing_job.pgn_to_thinking_time_stats)])
+def test_feed_stored_as_part_files(spark, sf001, feed_parts, tmp_path, job, batch):
+    parts = tmp_path / "pgn_games.parquet"
+    parts.mkdir()
+    for i, path in enumerate(feed_parts):
+        shutil.copy(path, parts / f"part-{i}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)).toPandas(), batch(spark, sf001).toPandas())
