@@ -15,7 +15,7 @@ import pytest
 
 from pawnstorm.operators import games as G
 from pawnstorm.operators import players as PL
-from pawnstorm.plans import move_job, timing_job
+from pawnstorm.plans import move_job, player_job, timing_job
 from pawnstorm.plans.workspace import table_path
 from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.streaming import jobs as S
@@ -140,7 +140,8 @@ def test_hourly_games_with_lateness(spark, sf001, feed_parts, tmp_path, newest_f
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("job, batch", [(S.stream_thinking_time_stats, timing_job.pgn_to_thinking_time_stats)])
+@pytest.mark.parametrize("job, batch", [(S.stream_win_rates, player_job.pgn_to_win_rates),
+                                        (S.stream_thinking_time_stats, timing_job.pgn_to_thinking_time_stats)])
 def test_feed_stored_as_part_files(spark, sf001, feed_parts, tmp_path, job, batch):
     parts = tmp_path / "pgn_games.parquet"
     parts.mkdir()
