@@ -72,6 +72,14 @@ def _simhash(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprint_buckets_are_never_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(simhash, "save", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df, name))
+    simhash.fingerprint_classes(spark.range(100).toDF("fingerprint")).collect()
+    assert "SortMergeJoin" in plans[0]
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_simhash_components_equal_brute_force(docs, texts):
     prints = [(i, _simhash(t)) for i, t, _ in texts if i is not None]
     lowest = {p: p for _, p in prints}
