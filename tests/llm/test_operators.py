@@ -72,6 +72,16 @@ def _simhash(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("shared", [100, 3_000, 200_000])
+def test_landmark_table_grows_with_what_it_marks(shared):
+    marks = np.random.default_rng(shared).integers(0, 1 << 56, 2 * shared, np.uint64)  # all of part 0
+    low = (marks[:shared] >> np.uint64(24)).astype(np.uint32)
+    table = repeated_passages._marked(low, repeated_passages._table_width(shared))[None]
+    found = repeated_passages._in_table(marks, table)
+    assert set(range(shared)) <= set(found.tolist())
+    assert len(found) - shared < 0.06 * shared
+
+
 def test_fingerprint_buckets_are_never_broadcast(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(simhash, "save", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df, name))
