@@ -34,8 +34,15 @@ def validate_moves(moves: DataFrame) -> DataFrame:
 
 
 def dedupe_moves(moves: DataFrame) -> DataFrame:
-    """Each distinct row once; NULL equals NULL, any other difference keeps both."""
-    return moves.select(*MOVES_COLUMNS).distinct()
+    """Each distinct row once; NULL equals NULL, any other difference keeps both.
+
+    Rows are dealt to tasks by game, since a game's rows are much alike and shrink to
+    a fraction when sent together. Those without an ID are dealt one by one.
+    """
+    alone = F.xxhash64(*[c for c in MOVES_COLUMNS if c not in ("Centipawns", "CentipawnsGain")])
+    game = F.xxhash64("ID", "White", "Black", "Result", "WhiteElo", "BlackElo", "StartingTime", "Increment")
+    dealt = F.when(F.coalesce("ID", F.lit("")) == "", alone).otherwise(game)
+    return moves.select(*MOVES_COLUMNS, dealt.alias("_dealt")).repartition("_dealt").distinct().drop("_dealt")
 
 
 def clock_audit(moves: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from pawnstorm.operators import games as G
 from pawnstorm.operators import timing as TT
+from pawnstorm.plans import cluster_job
 from pawnstorm.plans.workspace import table_path
 from pawnstorm.sources.pgn import read_pgn_games
 from pawnstorm.sources.tables import read_moves
@@ -41,3 +42,10 @@ def test_parsing_reads_only_the_record_text(spark, sf001):
 def test_scans_are_never_shuffled_by_size(spark, sf001):
     assert "Exchange" not in _plan(read_pgn_games(spark, table_path(sf001, "pgn_games")))
     assert "Exchange" not in _plan(read_moves(spark, table_path(sf001, "moves")))
+
+
+def test_repeats_are_counted_after_the_shuffle(spark, sf001):
+    """Rows travel together with their game, once, and are not grouped before."""
+    plan = cluster_job.dedupe_moves(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
