@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from pawnstorm.operators.spreading import spread_rows
+
 FEATURES = ("WhiteElo", "Centipawns", "ThinkingTime")
 
 
@@ -76,12 +78,13 @@ def fit_clusters(df: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 1,
 
     A NULL feature is an error, as in MLlib. Fewer than ``k`` distinct points
     give fewer centres. The fitted model assembles the vector itself, so it
-    applies to any frame with ``cols``.
+    applies to any frame with ``cols``. However large the table is, each task
+    holds a bounded number of points.
     """
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                     predictionCol="prediction")
-    return Pipeline(stages=[assembler, kmeans]).fit(df)
+    return Pipeline(stages=[assembler, kmeans]).fit(spread_rows(df.select(*cols)))
 
 
 def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pawnstorm.operators import clustering as C
 from pawnstorm.operators import games as G
 from pawnstorm.operators import reports as R
 from pawnstorm.operators.sampling import sample_table
+from pawnstorm.operators.spreading import spread_rows
 from pawnstorm.plans import cluster_job, move_job
 from pawnstorm.plans.workspace import table_path
 from pawnstorm.sources.pgn import read_pgn_games
@@ -195,3 +196,20 @@ def test_input_fingerprint_follows_the_files(spark, tmp_path):
     assert cluster_job.input_fingerprint(spark, spark.read.parquet(out)) == first
     spark.range(101).repartition(4).write.mode("overwrite").parquet(out)
     assert cluster_job.input_fingerprint(spark, spark.read.parquet(out)) != first
+
+
+def test_fits_deal_large_parts_to_more_tasks(spark):
+    points = spark.range(0, 1000, 1, 2).select((F.col("id") % 7).alias("x"), "id")
+    assert spread_rows(points, 500).rdd.getNumPartitions() == 2
+    spread = spread_rows(points, 100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110
+    assert sorted(spread.collect()) == sorted(points.collect())
+
+
+@pytest.mark.parametrize("job", [lambda m: C.fit_clusters(m.select("WhiteElo", "ThinkingTime"), ["WhiteElo", "ThinkingTime"], k=2, max_iter=1)])
+def test_fits_bound_the_rows_of_a_task(spark, sf001, monkeypatch, job):
+    asked = []
+    monkeypatch.setattr(C, "spread_rows", lambda df: asked.append(df) or spread_rows(df, 20_000))
+    job(read_moves(spark, table_path(sf001, "moves")))
+    assert len(asked) == 1
