@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawnstorm.operators.spreading import spread_rows
+
 FOLDS = 5
 
+# Columns that the measures of a position are made of.
+MEASURED = ("Centipawns", "MoveNumber", "MoveColor", "WhiteElo", "BlackElo", "TimePressure")
+
 
 def white_points() -> Column:
     """White's score by ``Result``, NULL for an unfinished game."""
@@ -42,10 +48,12 @@ def with_win_chances(moves: DataFrame) -> DataFrame:
     """
     known = moves.withColumn("_points", white_points()).where("_points is not null")
     known = known.withColumn("_fold", F.pmod(F.xxhash64(F.coalesce("ID", F.lit(""))), F.lit(FOLDS)).cast("int"))
-    filled = {r["_fold"] for r in known.select("_fold").distinct().collect()}
+    # What the fits read, dealt evenly to tasks and kept on disk until the last fit is done.
+    read = spread_rows(known.select("_fold", "_points", *MEASURED)).persist(StorageLevel.DISK_ONLY)
+    filled = {r["_fold"] for r in read.select("_fold").distinct().collect()}
     # A draw is half a win and half a loss.
     halves = F.array(F.struct(F.lit(1.0).alias("label"), F.col("_points").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("_points")).alias("weight")))
-    samples = known.select("_fold", array_to_vector(F.array(*position_measures())).alias("features"), F.inline(halves)).where("weight > 0")
+    samples = read.select("_fold", array_to_vector(F.array(*position_measures())).alias("features"), F.inline(halves)).where("weight > 0")
 
     def chance(fold: int) -> Column:
         if not filled - {fold}:
@@ -55,4 +63,5 @@ def with_win_chances(moves: DataFrame) -> DataFrame:
         return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(float(fit.intercept)))))
 
     score = reduce(lambda rest, fold: F.when(F.col("_fold") == fold, chance(fold)).otherwise(rest), sorted(filled), F.lit(None).cast("double"))
+    read.unpersist()
     return known.withColumn("white_score", score).drop("_points", "_fold")

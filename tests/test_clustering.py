@@ -20,8 +20,10 @@ from pawnstorm import schemas
 from pawnstorm.operators import clustering as C
 from pawnstorm.operators import games as G
 from pawnstorm.operators import reports as R
+from pawnstorm.operators import win_chances
 from pawnstorm.operators.sampling import sample_table
 from pawnstorm.operators.spreading import spread_rows
+from pawnstorm.operators.win_chances import with_win_chances
 from pawnstorm.plans import cluster_job, move_job
 from pawnstorm.plans.workspace import table_path
 from pawnstorm.sources.pgn import read_pgn_games
@@ -207,9 +209,10 @@ def test_fits_deal_large_parts_to_more_tasks(spark):
     assert sorted(spread.collect()) == sorted(points.collect())
 
 
-@pytest.mark.parametrize("job", [lambda m: C.fit_clusters(m.select("WhiteElo", "ThinkingTime"), ["WhiteElo", "ThinkingTime"], k=2, max_iter=1)])
+@pytest.mark.parametrize("job", [lambda m: C.fit_clusters(m.select("WhiteElo", "ThinkingTime"), ["WhiteElo", "ThinkingTime"], k=2, max_iter=1), with_win_chances])
 def test_fits_bound_the_rows_of_a_task(spark, sf001, monkeypatch, job):
     asked = []
-    monkeypatch.setattr(C, "spread_rows", lambda df: asked.append(df) or spread_rows(df, 20_000))
+    for module in (C, win_chances):
+        monkeypatch.setattr(module, "spread_rows", lambda df: asked.append(df) or spread_rows(df, 20_000))
     job(read_moves(spark, table_path(sf001, "moves")))
     assert len(asked) == 1
