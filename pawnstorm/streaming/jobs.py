@@ -95,6 +95,13 @@ def _folders(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     return base + "/output", base + "/checkpoint"
 
 
+def _published(spark: SparkSession, folder: str, path: str, schema: StructType) -> DataFrame:
+    """The result table that the last batch wrote; no rows if the feed has had no files yet."""
+    if not exists(spark, path) and exists(spark, table_path(folder, "pgn_games")):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 # ---------------------------------------------------------------- moves
 
 
@@ -143,7 +150,7 @@ def stream_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Win rates per bucket kept current as the feed streams in."""
     out, ckpt = _folders(spark, "stream_win_rates", folder)
     start_win_rates(read_feed_stream(spark, folder), out, ckpt).awaitTermination()
-    return spark.read.schema(schemas.WIN_RATES).parquet(out)
+    return _published(spark, folder, out, schemas.WIN_RATES)
 
 
 # ---------------------------------------------------------------- player stats
@@ -208,7 +215,7 @@ def stream_thinking_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Thinking-time statistics kept current as the feed streams in."""
     out, ckpt = _folders(spark, "stream_thinking_time_stats", folder)
     start_thinking_time_stats(read_feed_stream(spark, folder), out, ckpt).awaitTermination()
-    return spark.read.schema(schemas.THINKING_TIME_STATS).parquet(out)
+    return _published(spark, folder, out, schemas.THINKING_TIME_STATS)
 
 
 # ---------------------------------------------------------------- dedupe

@@ -148,3 +148,15 @@ def test_feed_stored_as_part_files(spark, sf001, feed_parts, tmp_path, job, batc
     for i, path in enumerate(feed_parts):
         shutil.copy(path, parts / f"part-{i}.parquet")
     assert_same_rows(job(spark, str(tmp_path)).toPandas(), batch(spark, sf001).toPandas())
+
+
+@pytest.mark.parametrize("job, batch", [(S.stream_win_rates, player_job.pgn_to_win_rates),
+                                        (S.stream_thinking_time_stats, timing_job.pgn_to_thinking_time_stats)])
+def test_feed_without_files_yet(spark, sf001, feed_parts, tmp_path, job, batch):
+    parts = tmp_path / "pgn_games.parquet"
+    parts.mkdir()
+    before = job(spark, str(tmp_path))
+    assert before.count() == 0 and before.columns == batch(spark, sf001).columns
+    for path in feed_parts:
+        shutil.copy(path, parts / path.name)
+    assert_same_rows(job(spark, str(tmp_path)).toPandas(), batch(spark, sf001).toPandas())
