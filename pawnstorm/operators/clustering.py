@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from pawnstorm.operators.spreading import spread_rows
+from pawnstorm.operators.spreading import small_file_parts, spread_rows
 
 FEATURES = ("WhiteElo", "Centipawns", "ThinkingTime")
 
@@ -84,7 +84,9 @@ def fit_clusters(df: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 1,
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                     predictionCol="prediction")
-    return Pipeline(stages=[assembler, kmeans]).fit(spread_rows(df.select(*cols)))
+    points = df.select(*cols)
+    with small_file_parts(points):
+        return Pipeline(stages=[assembler, kmeans]).fit(spread_rows(points))
 
 
 def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawnstorm.operators.spreading import spread_rows
+from pawnstorm.operators.spreading import small_file_parts, spread_rows
 
 FOLDS = 5
 
@@ -48,9 +48,11 @@ def with_win_chances(moves: DataFrame) -> DataFrame:
     """
     known = moves.withColumn("_points", white_points()).where("_points is not null")
     known = known.withColumn("_fold", F.pmod(F.xxhash64(F.coalesce("ID", F.lit(""))), F.lit(FOLDS)).cast("int"))
-    # What the fits read, dealt evenly to tasks and kept on disk until the last fit is done.
-    read = spread_rows(known.select("_fold", "_points", *MEASURED)).persist(StorageLevel.DISK_ONLY)
-    filled = {r["_fold"] for r in read.select("_fold").distinct().collect()}
+    # What the fits read, in parts of bounded size and kept on disk until the last fit is done.
+    needed = known.select("_fold", "_points", *MEASURED)
+    with small_file_parts(needed):
+        read = spread_rows(needed).persist(StorageLevel.DISK_ONLY)
+        filled = {r["_fold"] for r in read.select("_fold").distinct().collect()}
     # A draw is half a win and half a loss.
     halves = F.array(F.struct(F.lit(1.0).alias("label"), F.col("_points").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("_points")).alias("weight")))
     samples = read.select("_fold", array_to_vector(F.array(*position_measures())).alias("features"), F.inline(halves)).where("weight > 0")

@@ -22,7 +22,7 @@ from pawnstorm.operators import games as G
 from pawnstorm.operators import reports as R
 from pawnstorm.operators import win_chances
 from pawnstorm.operators.sampling import sample_table
-from pawnstorm.operators.spreading import spread_rows
+from pawnstorm.operators.spreading import FILE_PARTS, small_file_parts, spread_rows
 from pawnstorm.operators.win_chances import with_win_chances
 from pawnstorm.plans import cluster_job, move_job
 from pawnstorm.plans.workspace import table_path
@@ -216,3 +216,34 @@ def test_fits_bound_the_rows_of_a_task(spark, sf001, monkeypatch, job):
         monkeypatch.setattr(module, "spread_rows", lambda df: asked.append(df) or spread_rows(df, 20_000))
     job(read_moves(spark, table_path(sf001, "moves")))
     assert len(asked) == 1
+
+
+@pytest.fixture
+def few_file_parts(spark):
+    """Scans that put several files into one part."""
+    spark.conf.set(FILE_PARTS, "4")
+    yield
+    spark.conf.unset(FILE_PARTS)
+
+
+def _largest_part(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_files_are_read_in_small_parts_within_the_block(spark, tmp_path, few_file_parts):
+    spark.range(0, 2000, 1, 20).write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    assert _largest_part(rows) > 150
+    with small_file_parts(rows, 150):
+        assert _largest_part(rows) <= 150 and rows.count() == 2000
+    assert spark.conf.get(FILE_PARTS) == "4" and _largest_part(rows) > 150
+
+
+@pytest.mark.parametrize("query", [cluster_job.cluster_points_sample])
+def test_fits_read_small_parts_without_a_shuffle(spark, sf001, tmp_path, monkeypatch, few_file_parts, query):
+    read_moves(spark, table_path(sf001, "moves")).repartition(20).write.parquet(table_path(str(tmp_path), "moves"))
+    fitted = []
+    monkeypatch.setattr(C, "small_file_parts", lambda df: small_file_parts(df, 5000))
+    monkeypatch.setattr(C, "spread_rows", lambda df: fitted.append(_largest_part(df)) or spread_rows(df, 5000))
+    query(spark, str(tmp_path))
+    assert len(fitted) == 1 and fitted[0] <= 5000
