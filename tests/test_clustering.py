@@ -239,7 +239,8 @@ def test_files_are_read_in_small_parts_within_the_block(spark, tmp_path, few_fil
     assert spark.conf.get(FILE_PARTS) == "4" and _largest_part(rows) > 150
 
 
-@pytest.mark.parametrize("query", [cluster_job.cluster_points_sample, cluster_job.cluster_centers_unscaled])
+@pytest.mark.parametrize("query", [cluster_job.cluster_points_sample, cluster_job.cluster_centers_unscaled,
+                                   cluster_job.cluster_moves_by_mover_rating])
 def test_fits_read_small_parts_without_a_shuffle(spark, sf001, tmp_path, monkeypatch, few_file_parts, query):
     read_moves(spark, table_path(sf001, "moves")).repartition(20).write.parquet(table_path(str(tmp_path), "moves"))
     fitted = []
